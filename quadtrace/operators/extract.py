@@ -52,10 +52,15 @@ def acceleration_messages(entries: DataFrame, entry_name: str = "AccelSensor") -
     return df.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
 
 
+def keyed_acceleration(messages: DataFrame) -> DataFrame:
+    """One sample per key: latest receipt, then greatest (x, y, z)."""
+    xyz = ["x", "y", "z"]
+    return latest_per_key(messages, KEY, xyz, ["received_at", *xyz])
+
+
 def acceleration(entries: DataFrame, entry_name: str = "AccelSensor") -> DataFrame:
     """Keyed body-frame acceleration: drone_id, ts_ms, x, y, z (m/s^2)."""
-    xyz = ["x", "y", "z"]
-    return latest_per_key(acceleration_messages(entries, entry_name), KEY, xyz, ["received_at", *xyz])
+    return keyed_acceleration(acceleration_messages(entries, entry_name))
 
 
 def attitude_candidates(entries: DataFrame) -> DataFrame:
@@ -74,14 +79,23 @@ def attitude_candidates(entries: DataFrame) -> DataFrame:
     return df.where(F.col("roll").isNotNull() & F.col("pitch").isNotNull() & F.col("yaw").isNotNull())
 
 
-def attitude(entries: DataFrame) -> DataFrame:
-    """Keyed measured attitude in degrees: drone_id, ts_ms, pitch, roll, yaw."""
+def attitude_messages(entries: DataFrame) -> DataFrame:
+    """Per-message attitudes that pass every rule, range included."""
+    return attitude_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
+
+
+def keyed_angles(messages: DataFrame) -> DataFrame:
+    """One attitude row per key: latest receipt, then greatest (roll, pitch, yaw)."""
     rpy = ["roll", "pitch", "yaw"]
-    df = attitude_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
-    out = latest_per_key(df, KEY, rpy, ["received_at", *rpy])
+    out = latest_per_key(messages, KEY, rpy, ["received_at", *rpy])
     return out.select("drone_id", "ts_ms", "pitch", "roll", "yaw")
 
 
+def attitude(entries: DataFrame) -> DataFrame:
+    """Keyed measured attitude in degrees: drone_id, ts_ms, pitch, roll, yaw."""
+    return keyed_angles(attitude_messages(entries))
+
+
 def desired_candidates(entries: DataFrame) -> DataFrame:
     """ActuatorDesired messages with Roll, Pitch, Yaw and Thrust among non-empty '%' fields.
 
@@ -103,12 +117,14 @@ def desired_candidates(entries: DataFrame) -> DataFrame:
     )
 
 
+def desired_messages(entries: DataFrame) -> DataFrame:
+    """Per-message commands (degrees) that pass every rule, range included."""
+    return desired_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
+
+
 def desired_attitude(entries: DataFrame) -> DataFrame:
     """Keyed commanded attitude in degrees: drone_id, ts_ms, pitch, roll, yaw."""
-    rpy = ["roll", "pitch", "yaw"]
-    df = desired_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
-    out = latest_per_key(df, KEY, rpy, ["received_at", *rpy])
-    return out.select("drone_id", "ts_ms", "pitch", "roll", "yaw")
+    return keyed_angles(desired_messages(entries).drop("thrust"))
 
 
 def desired_thrust(entries: DataFrame) -> DataFrame:
@@ -130,8 +146,21 @@ def attitude_range_rejects(entries: DataFrame) -> DataFrame:
     return both.where(out_of_range).distinct()
 
 
+BATTERY_COLUMNS = ["instant_voltage", "instant_current", "average_current", "peak_current", "consumed_energy"]
+
+
+def keyed_battery(messages: DataFrame) -> DataFrame:
+    """One battery row per key: latest receipt, then greatest voltage."""
+    return latest_per_key(messages, KEY, BATTERY_COLUMNS, ["received_at", "instant_voltage"])
+
+
 def battery(entries: DataFrame) -> DataFrame:
     """Keyed battery state: voltage, currents and consumed energy (cell count checked, not output)."""
+    return keyed_battery(battery_messages(entries))
+
+
+def battery_messages(entries: DataFrame) -> DataFrame:
+    """Per-message battery readings with all required fields and a whole cell count."""
     cand = non_empty()
     pick = {n: F.expr(f"try_element_at(filter({cand}, f -> f.name = '{n}'), -1)") for n in BATTERY_NAMES + ["NbCells"]}
     cols = {}
@@ -153,9 +182,7 @@ def battery(entries: DataFrame) -> DataFrame:
             "consumed_energy": cols["ConsumedEnergy"],
         },
     )
-    df = df.where("_ok").drop("_ok", "fields")
-    vals = ["instant_voltage", "instant_current", "average_current", "peak_current", "consumed_energy"]
-    return latest_per_key(df, KEY, vals, ["received_at", "instant_voltage"])
+    return df.where("_ok").drop("_ok", "fields")
 
 
 def _named_triplet(entries: DataFrame, entry_name: str, spec: list[tuple[str, str, str]], tie: list[str]) -> DataFrame:

@@ -29,14 +29,24 @@ ROTATION_TYPES = ["AccelSensor", "AttitudeState"]
 
 
 def naive(entries: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
-    acc = extract.acceleration(entries)
+    return naive_of(extract.acceleration(entries), low, high)
+
+
+def naive_of(acc: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
+    """Fixed-band bumps from keyed samples: drone_id, ts_ms, axis_accel."""
     return detect.naive_bumps(acc, "z", low, high).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
 
 
 def outliers(
     entries: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, bucket_ms: int = 2000
 ) -> DataFrame:
-    acc = extract.acceleration(entries)
+    return outliers_of(extract.acceleration(entries), window_ms, threshold, n_stdev, bucket_ms)
+
+
+def outliers_of(
+    acc: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, bucket_ms: int = 2000
+) -> DataFrame:
+    """Strongest raw-z outlier per drone and bucket from keyed samples."""
     bumps = detect.outlier_bumps(acc, "z", window_ms, threshold, n_stdev)
     best = detect.strongest_per_bucket(bumps, "z", bucket_ms)
     return best.select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
@@ -48,6 +58,19 @@ def fleet_outliers(entries: DataFrame, window_ms: int = 2000, threshold: float =
     return bumps.select("drone_id", "ts_ms", "window_start_ms", F.col("z").alias("axis_accel"))
 
 
+def rotated_outliers_of(
+    acc: DataFrame,
+    att: DataFrame,
+    window_ms: int = 5000,
+    threshold: float = 0.75,
+    n_stdev: float = 2.5,
+    tail: str = align.NEAREST,
+) -> DataFrame:
+    """Earth-frame vertical outliers per drone and window from keyed samples and attitudes."""
+    rotated = align.earth_frame(acc, att, window_ms, tail)
+    return detect.outlier_bumps(rotated, "z", window_ms, threshold, n_stdev)
+
+
 def rotated_outliers(
     entries: DataFrame,
     window_ms: int = 5000,
@@ -56,8 +79,7 @@ def rotated_outliers(
     tail: str = align.NEAREST,
 ) -> DataFrame:
     """Earth-frame vertical outliers per drone and window (not bucketed)."""
-    rotated = align.earth_frame(extract.acceleration(entries), extract.attitude(entries), window_ms, tail)
-    return detect.outlier_bumps(rotated, "z", window_ms, threshold, n_stdev)
+    return rotated_outliers_of(extract.acceleration(entries), extract.attitude(entries), window_ms, threshold, n_stdev, tail)
 
 
 def normalized(
@@ -69,7 +91,20 @@ def normalized(
     tail: str = align.NEAREST,
 ) -> DataFrame:
     """Strongest earth-frame bump per drone and bucket: drone_id, ts_ms, axis_accel, attitude_ts_ms."""
-    bumps = rotated_outliers(entries, window_ms, threshold, n_stdev, tail)
+    return normalized_of(extract.acceleration(entries), extract.attitude(entries), window_ms, threshold, n_stdev, bucket_ms, tail)
+
+
+def normalized_of(
+    acc: DataFrame,
+    att: DataFrame,
+    window_ms: int = 5000,
+    threshold: float = 0.75,
+    n_stdev: float = 2.5,
+    bucket_ms: int = 2000,
+    tail: str = align.NEAREST,
+) -> DataFrame:
+    """As :func:`normalized`, from keyed samples and attitudes."""
+    bumps = rotated_outliers_of(acc, att, window_ms, threshold, n_stdev, tail)
     v = F.col("z")
     best = F.max_by(
         F.struct(F.col("ts_ms"), v.alias("axis_accel"), F.col("attitude_ts_ms")),
@@ -85,7 +120,11 @@ def normalized(
 
 def peaks(entries: DataFrame) -> DataFrame:
     """The peaks table: earth-frame outliers in 2 s windows, drone_id, ts_ms, axis_accel."""
-    return rotated_outliers(entries, window_ms=2000).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
+    return peaks_of(extract.acceleration(entries), extract.attitude(entries))
+
+
+def peaks_of(acc: DataFrame, att: DataFrame) -> DataFrame:
+    return rotated_outliers_of(acc, att, window_ms=2000).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
 
 
 def grouped_peaks(peak_rows: DataFrame, bucket_ms: int = 2000, floor_ms: int = 1500) -> DataFrame:

@@ -102,7 +102,14 @@ def open_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]:
 
 def build_outputs(entries: DataFrame) -> dict[str, DataFrame]:
     """The six tables, in stored shape, from decoded entries."""
-    peaks = bumps.peaks(entries)
+    return build_outputs_of(
+        extract.acceleration(entries), extract.attitude(entries), extract.desired_attitude(entries), extract.battery(entries)
+    )
+
+
+def build_outputs_of(acc: DataFrame, actual: DataFrame, desired: DataFrame, power: DataFrame) -> dict[str, DataFrame]:
+    """The six tables, in stored shape, from keyed samples, attitudes, commands and battery rows."""
+    peaks = bumps.peaks_of(acc, actual)
     kept = detect.strongest_per_bucket(peaks, "axis_accel", FLOW_WINDOW_MS)
     grouped = kept.select(
         "drone_id",
@@ -110,15 +117,13 @@ def build_outputs(entries: DataFrame) -> dict[str, DataFrame]:
         F.col("ts_ms").alias("source_ts_ms"),
         "axis_accel",
     )
-    desired = extract.desired_attitude(entries)
-    actual = extract.attitude(entries)
     return {
         "peaks": peaks,
         "groupedpeaks": grouped,
         "desiredattitude": desired,
         "actualattitude": actual,
         "desiredactualattitude": align.desired_vs_actual(desired, actual, 250),
-        "power": extract.battery(entries),
+        "power": power,
     }
 
 
