@@ -25,6 +25,33 @@ def _attitude_struct() -> F.Column:
     return F.struct(F.col("ts_ms"), F.col("roll"), F.col("pitch"), F.col("yaw")).cast(ATTITUDE)
 
 
+def _nearest_core(u: DataFrame, partition_cols: list[str], tail: str) -> DataFrame:
+    """As-of lookup on a union with ``_side`` (0 attitude, 1 sample), ``_att`` and ``_payload``.
+
+    Returns the sample rows with ``attitude`` (NULL rows dropped).
+    """
+    if tail not in (NEAREST, FIRST):
+        raise ValueError(f"tail must be '{NEAREST}' or '{FIRST}'")
+    part = Window.partitionBy(*partition_cols)
+    up = part.orderBy("ts_ms", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = part.orderBy(F.col("ts_ms").desc(), F.col("_side").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    u = u.withColumn("_prev", F.last("_att", ignorenulls=True).over(up))
+    u = u.withColumn("_next", F.last("_att", ignorenulls=True).over(down))
+    if tail == FIRST:
+        u = u.withColumn("_first", F.min_by("_att", F.col("_att.ts_ms")).over(part))
+    u = u.where(F.col("_side") == 1)
+    t, prev, nxt = F.col("ts_ms"), F.col("_prev"), F.col("_next")
+    nearer = F.when(t - prev["ts_ms"] <= nxt["ts_ms"] - t, prev).otherwise(nxt)
+    if tail == NEAREST:
+        chosen = F.when(prev.isNull(), nxt).when(nxt.isNull(), prev).otherwise(nearer)
+    else:
+        chosen = F.when(nxt.isNull(), F.col("_first")).when(prev.isNull(), nxt).otherwise(nearer)
+    out = u.withColumn("attitude", chosen).drop("_side", "_att", "_prev", "_next", "_first")
+    return out.where(F.col("attitude").isNotNull())
+
+
 def nearest_attitude(samples: DataFrame, attitudes: DataFrame, window_ms: int, tail: str = NEAREST) -> DataFrame:
     """Pairs each sample with an attitude of its drone in the same window.
 
@@ -37,8 +64,6 @@ def nearest_attitude(samples: DataFrame, attitudes: DataFrame, window_ms: int, t
     the window's first attitude instead.  Samples without an attitude in their
     window are dropped.
     """
-    if tail not in (NEAREST, FIRST):
-        raise ValueError(f"tail must be '{NEAREST}' or '{FIRST}'")
     payload = [c for c in samples.columns if c not in ("drone_id", "ts_ms")]
     s = samples.select(
         "drone_id",
@@ -56,31 +81,44 @@ def nearest_attitude(samples: DataFrame, attitudes: DataFrame, window_ms: int, t
         F.lit(None).cast(s.schema["_payload"].dataType).alias("_payload"),
         _attitude_struct().alias("_att"),
     )
-    u = s.unionByName(a)
-    part = Window.partitionBy("drone_id", "window_start_ms")
-    up = part.orderBy("ts_ms", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = part.orderBy(F.col("ts_ms").desc(), F.col("_side").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    u = u.withColumn("_prev", F.last("_att", ignorenulls=True).over(up))
-    u = u.withColumn("_next", F.last("_att", ignorenulls=True).over(down))
-    if tail == FIRST:
-        u = u.withColumn("_first", F.min_by("_att", F.col("_att.ts_ms")).over(part))
-    u = u.where(F.col("_side") == 1)
-    t, prev, nxt = F.col("ts_ms"), F.col("_prev"), F.col("_next")
-    nearer = F.when(t - prev["ts_ms"] <= nxt["ts_ms"] - t, prev).otherwise(nxt)
-    if tail == NEAREST:
-        chosen = F.when(prev.isNull(), nxt).when(nxt.isNull(), prev).otherwise(nearer)
-    else:
-        chosen = F.when(nxt.isNull(), F.col("_first")).when(prev.isNull(), nxt).otherwise(nearer)
-    out = u.select(
+    out = _nearest_core(s.unionByName(a), ["drone_id", "window_start_ms"], tail)
+    return out.select(
         "drone_id",
         "ts_ms",
         "window_start_ms",
         *([F.col(f"_payload.{c}").alias(c) for c in payload]),
-        chosen.alias("attitude"),
+        "attitude",
     )
-    return out.where(F.col("attitude").isNotNull())
+
+
+def nearest_of(
+    rows: DataFrame, sample_kind: str, attitude_kind: str, partition_cols: list[str], tail: str = NEAREST
+) -> DataFrame:
+    """The as-of lookup on keyed measure rows (drone_id, ts_ms, kind, v, partition columns).
+
+    ``partition_cols`` must start with ``drone_id`` and determine the window,
+    and the input should already be hash-partitioned on a subset of them, so
+    the lookup adds no shuffle.  Returns sample rows: partition columns,
+    ts_ms, v (sample values) and attitude.
+    """
+    att = F.struct(F.col("ts_ms"), F.col("v")[0].alias("roll"), F.col("v")[1].alias("pitch"), F.col("v")[2].alias("yaw"))
+    is_att = F.col("kind") == attitude_kind
+    u = rows.where(F.col("kind").isin(sample_kind, attitude_kind)).select(
+        *partition_cols,
+        "ts_ms",
+        F.when(is_att, F.lit(0)).otherwise(F.lit(1)).alias("_side"),
+        F.when(~is_att, F.col("v")).alias("_payload"),
+        F.when(is_att, att.cast(ATTITUDE)).alias("_att"),
+    )
+    return _nearest_core(u, partition_cols, tail).withColumnRenamed("_payload", "v")
+
+
+def rotate_sample(j: DataFrame) -> DataFrame:
+    """Rotates sample values v = (x, y, z) with the paired attitude into the earth frame."""
+    att = F.col("attitude")
+    x, y, z = rotate_euler_degrees(att["roll"], att["pitch"], att["yaw"], (F.col("v")[0], F.col("v")[1], F.col("v")[2]))
+    keep = [c for c in j.columns if c not in ("v", "attitude")]
+    return j.select(*keep, att["ts_ms"].alias("attitude_ts_ms"), x.alias("x"), y.alias("y"), z.alias("z"))
 
 
 def earth_frame(samples: DataFrame, attitudes: DataFrame, window_ms: int = 5000, tail: str = NEAREST) -> DataFrame:

@@ -22,6 +22,7 @@ from quadtrace.functions.fields import (
     within_attitude_range,
 )
 from quadtrace.functions.rows import with_columns_once
+from quadtrace.operators import measures
 from quadtrace.operators.messages import latest_per_key
 
 KEY = ["drone_id", "ts_ms"]
@@ -36,20 +37,14 @@ def _of_type(entries: DataFrame, name: str) -> DataFrame:
     return entries.where(F.col("name") == F.lit(name)).select("drone_id", "received_at", "ts_ms", "fields")
 
 
+def _messages(entries: DataFrame, kind: str, entry_name: str | None = None) -> DataFrame:
+    rows = measures.measure_rows(entries, {kind: entry_name or measures.DEFAULT_TYPES[kind]})
+    return measures.unpack(rows, kind, ["drone_id", "received_at", "ts_ms"])
+
+
 def acceleration_messages(entries: DataFrame, entry_name: str = "AccelSensor") -> DataFrame:
     """Per-message (x, y, z): exactly three non-empty m/s^2 fields, sorted by name."""
-    cand = non_empty(unit=ACCEL_UNIT)
-    s = sorted_by_name(cand)
-    df = with_columns_once(_of_type(entries, entry_name), {"_s": s})
-    df = df.where(F.size("_s") == 3).select(
-        "drone_id",
-        "received_at",
-        "ts_ms",
-        F.col("_s")[0]["value"].alias("x"),
-        F.col("_s")[1]["value"].alias("y"),
-        F.col("_s")[2]["value"].alias("z"),
-    )
-    return df.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
+    return _messages(entries, measures.ACC, entry_name)
 
 
 def keyed_acceleration(messages: DataFrame) -> DataFrame:
@@ -81,7 +76,7 @@ def attitude_candidates(entries: DataFrame) -> DataFrame:
 
 def attitude_messages(entries: DataFrame) -> DataFrame:
     """Per-message attitudes that pass every rule, range included."""
-    return attitude_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
+    return _messages(entries, measures.ATT)
 
 
 def keyed_angles(messages: DataFrame) -> DataFrame:
@@ -118,8 +113,8 @@ def desired_candidates(entries: DataFrame) -> DataFrame:
 
 
 def desired_messages(entries: DataFrame) -> DataFrame:
-    """Per-message commands (degrees) that pass every rule, range included."""
-    return desired_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
+    """Per-message commands (degrees) and thrust that pass every rule, range included."""
+    return _messages(entries, measures.DES)
 
 
 def desired_attitude(entries: DataFrame) -> DataFrame:
@@ -129,8 +124,7 @@ def desired_attitude(entries: DataFrame) -> DataFrame:
 
 def desired_thrust(entries: DataFrame) -> DataFrame:
     """Keyed commanded thrust (unscaled, -1 while disarmed): drone_id, ts_ms, thrust."""
-    df = desired_candidates(entries).where(within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw")))
-    return latest_per_key(df, KEY, ["thrust"], ["received_at", "thrust"])
+    return latest_per_key(desired_messages(entries), KEY, ["thrust"], ["received_at", "thrust"])
 
 
 def attitude_range_rejects(entries: DataFrame) -> DataFrame:
@@ -146,7 +140,7 @@ def attitude_range_rejects(entries: DataFrame) -> DataFrame:
     return both.where(out_of_range).distinct()
 
 
-BATTERY_COLUMNS = ["instant_voltage", "instant_current", "average_current", "peak_current", "consumed_energy"]
+BATTERY_COLUMNS = measures.VALUE_NAMES[measures.BAT]
 
 
 def keyed_battery(messages: DataFrame) -> DataFrame:
@@ -161,28 +155,7 @@ def battery(entries: DataFrame) -> DataFrame:
 
 def battery_messages(entries: DataFrame) -> DataFrame:
     """Per-message battery readings with all required fields and a whole cell count."""
-    cand = non_empty()
-    pick = {n: F.expr(f"try_element_at(filter({cand}, f -> f.name = '{n}'), -1)") for n in BATTERY_NAMES + ["NbCells"]}
-    cols = {}
-    ok = F.lit(True)
-    for n in BATTERY_NAMES:
-        f = pick[n]
-        ok = ok & f.isNotNull() & f["unit"].isin(BATTERY_UNITS) & F.get(f["values"], 0)["value"].isNotNull()
-        cols[n] = F.get(f["values"], 0)["value"]
-    cells = F.get(pick["NbCells"]["values"], 0)["value"]
-    ok = ok & pick["NbCells"].isNotNull() & (pick["NbCells"]["unit"] == F.lit("")) & cells.isNotNull() & (cells == F.floor(cells))
-    df = with_columns_once(
-        _of_type(entries, "FlightBatteryState"),
-        {
-            "_ok": ok,
-            "instant_voltage": cols["Voltage"],
-            "instant_current": cols["Current"],
-            "average_current": cols["AvgCurrent"],
-            "peak_current": cols["PeakCurrent"],
-            "consumed_energy": cols["ConsumedEnergy"],
-        },
-    )
-    return df.where("_ok").drop("_ok", "fields")
+    return _messages(entries, measures.BAT)
 
 
 def _named_triplet(entries: DataFrame, entry_name: str, spec: list[tuple[str, str, str]], tie: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadtrace.functions.text import event_line, shortest_decimal
 from quadtrace.functions.timeparts import window_start
-from quadtrace.operators import align, detect, extract
+from quadtrace.operators import align, detect, measures
 from quadtrace.plans.common import received_entries
 
 ACCEL_TYPES = ["AccelSensor"]
@@ -26,64 +26,73 @@ ROTATION_TYPES = ["AccelSensor", "AttitudeState"]
 
 
 # DataFrame-level building blocks ---------------------------------------------
+#
+# The ``*_rows`` functions start from per-message measure rows
+# (drone_id, received_at, ts_ms, kind, v), as both the batch jobs and the
+# closed windows of a stream provide them.
 
 
-def naive(entries: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
-    return naive_of(extract.acceleration(entries), low, high)
-
+def windowed_measures(rows: DataFrame, window_ms: int) -> DataFrame:
+    """Keyed measure rows with ``window_start_ms``, hash-partitioned on (drone_id, window).
 
-def naive_of(acc: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
-    """Fixed-band bumps from keyed samples: drone_id, ts_ms, axis_accel."""
-    return detect.naive_bumps(acc, "z", low, high).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
+    This is the job's one large shuffle: de-duplication per key, the
+    nearest-attitude scan and the window statistics all run on this
+    partitioning without another exchange.  The window key spreads a drone
+    with a large share of the rows over many tasks.
+    """
+    w = rows.withColumn("window_start_ms", window_start(F.col("ts_ms"), window_ms))
+    return measures.keyed(w.repartition("drone_id", "window_start_ms"), ["window_start_ms"])
 
 
-def outliers(
-    entries: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, bucket_ms: int = 2000
-) -> DataFrame:
-    return outliers_of(extract.acceleration(entries), window_ms, threshold, n_stdev, bucket_ms)
+def _bumps_per_bucket(bumps: DataFrame, value: str, bucket_ms: int, extra: list[str] | None = None) -> DataFrame:
+    """Strongest bump per drone and bucket: largest |value|, then earliest, then larger value."""
+    v = F.col(value)
+    keep = ["ts_ms", *(extra or [])]
+    best = F.max_by(F.struct(*[F.col(c) for c in keep], v.alias("axis_accel")), F.struct(F.abs(v), -F.col("ts_ms"), v))
+    return (
+        bumps.withColumn("_bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
+        .groupBy("drone_id", "_bucket")
+        .agg(best.alias("_b"))
+        .select("drone_id", "_b.ts_ms", "_b.axis_accel", *[f"_b.{c}" for c in extra or []])
+    )
 
 
-def outliers_of(
-    acc: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, bucket_ms: int = 2000
-) -> DataFrame:
-    """Strongest raw-z outlier per drone and bucket from keyed samples."""
-    bumps = detect.outlier_bumps(acc, "z", window_ms, threshold, n_stdev)
-    best = detect.strongest_per_bucket(bumps, "z", bucket_ms)
-    return best.select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
+def naive_rows(rows: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
+    """Fixed-band bumps on raw z: drone_id, ts_ms, axis_accel."""
+    acc = measures.unpack(measures.keyed(rows), measures.ACC, ["drone_id", "ts_ms"])
+    return detect.naive_bumps(acc, "z", low, high).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
 
 
-def fleet_outliers(entries: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0) -> DataFrame:
-    acc = extract.acceleration(entries)
-    bumps = detect.outlier_bumps(acc, "z", window_ms, threshold, n_stdev, scope=detect.FLEET)
-    return bumps.select("drone_id", "ts_ms", "window_start_ms", F.col("z").alias("axis_accel"))
+def outlier_samples_rows(
+    rows: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, scope: str = detect.DRONE
+) -> DataFrame:
+    """Raw-z outliers: drone_id, ts_ms, window_start_ms, z."""
+    if scope == detect.FLEET:
+        acc = measures.unpack(measures.keyed(rows), measures.ACC, ["drone_id", "ts_ms"])
+        return detect.outlier_bumps(acc, "z", window_ms, threshold, n_stdev, scope=detect.FLEET)
+    k = windowed_measures(rows, window_ms)
+    acc = measures.unpack(k, measures.ACC, ["drone_id", "window_start_ms", "ts_ms"])
+    return detect.outlier_bumps(acc, "z", window_ms, threshold, n_stdev)
 
 
-def rotated_outliers_of(
-    acc: DataFrame,
-    att: DataFrame,
-    window_ms: int = 5000,
-    threshold: float = 0.75,
-    n_stdev: float = 2.5,
-    tail: str = align.NEAREST,
+def outliers_rows(
+    rows: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0, bucket_ms: int = 2000
 ) -> DataFrame:
-    """Earth-frame vertical outliers per drone and window from keyed samples and attitudes."""
-    rotated = align.earth_frame(acc, att, window_ms, tail)
-    return detect.outlier_bumps(rotated, "z", window_ms, threshold, n_stdev)
+    """Strongest raw-z outlier per drone and bucket: drone_id, ts_ms, axis_accel."""
+    return _bumps_per_bucket(outlier_samples_rows(rows, window_ms, threshold, n_stdev), "z", bucket_ms)
 
 
-def rotated_outliers(
-    entries: DataFrame,
-    window_ms: int = 5000,
-    threshold: float = 0.75,
-    n_stdev: float = 2.5,
-    tail: str = align.NEAREST,
+def rotated_outliers_rows(
+    rows: DataFrame, window_ms: int = 5000, threshold: float = 0.75, n_stdev: float = 2.5, tail: str = align.NEAREST
 ) -> DataFrame:
-    """Earth-frame vertical outliers per drone and window (not bucketed)."""
-    return rotated_outliers_of(extract.acceleration(entries), extract.attitude(entries), window_ms, threshold, n_stdev, tail)
+    """Earth-frame z outliers per drone and window: drone_id, window_start_ms, ts_ms, attitude_ts_ms, x, y, z."""
+    k = windowed_measures(rows, window_ms)
+    rotated = align.rotate_sample(align.nearest_of(k, measures.ACC, measures.ATT, ["drone_id", "window_start_ms"], tail))
+    return detect.outlier_bumps(rotated, "z", window_ms, threshold, n_stdev)
 
 
-def normalized(
-    entries: DataFrame,
+def normalized_rows(
+    rows: DataFrame,
     window_ms: int = 5000,
     threshold: float = 0.75,
     n_stdev: float = 2.5,
@@ -91,40 +100,35 @@ def normalized(
     tail: str = align.NEAREST,
 ) -> DataFrame:
     """Strongest earth-frame bump per drone and bucket: drone_id, ts_ms, axis_accel, attitude_ts_ms."""
-    return normalized_of(extract.acceleration(entries), extract.attitude(entries), window_ms, threshold, n_stdev, bucket_ms, tail)
+    bumps = rotated_outliers_rows(rows, window_ms, threshold, n_stdev, tail)
+    return _bumps_per_bucket(bumps, "z", bucket_ms, ["attitude_ts_ms"])
 
 
-def normalized_of(
-    acc: DataFrame,
-    att: DataFrame,
-    window_ms: int = 5000,
-    threshold: float = 0.75,
-    n_stdev: float = 2.5,
-    bucket_ms: int = 2000,
-    tail: str = align.NEAREST,
-) -> DataFrame:
-    """As :func:`normalized`, from keyed samples and attitudes."""
-    bumps = rotated_outliers_of(acc, att, window_ms, threshold, n_stdev, tail)
-    v = F.col("z")
-    best = F.max_by(
-        F.struct(F.col("ts_ms"), v.alias("axis_accel"), F.col("attitude_ts_ms")),
-        F.struct(F.abs(v), -F.col("ts_ms"), v),
-    )
-    return (
-        bumps.withColumn("_bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
-        .groupBy("drone_id", "_bucket")
-        .agg(best.alias("_b"))
-        .select("drone_id", "_b.ts_ms", "_b.axis_accel", "_b.attitude_ts_ms")
-    )
+def peaks_rows(rows: DataFrame) -> DataFrame:
+    """The peaks table: earth-frame outliers in 2 s windows (0.75, 2.5): drone_id, ts_ms, axis_accel."""
+    return rotated_outliers_rows(rows, window_ms=2000).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
 
 
-def peaks(entries: DataFrame) -> DataFrame:
-    """The peaks table: earth-frame outliers in 2 s windows, drone_id, ts_ms, axis_accel."""
-    return peaks_of(extract.acceleration(entries), extract.attitude(entries))
+def naive(entries: DataFrame, low: float = -5.0, high: float = 5.0) -> DataFrame:
+    return naive_rows(measures.measure_rows(entries, [measures.ACC]), low, high)
+
+
+def outliers(entries: DataFrame, **kw) -> DataFrame:
+    return outliers_rows(measures.measure_rows(entries, [measures.ACC]), **kw)
+
+
+def fleet_outliers(entries: DataFrame, window_ms: int = 2000, threshold: float = 5.0, n_stdev: float = 1.0) -> DataFrame:
+    bumps = outlier_samples_rows(measures.measure_rows(entries, [measures.ACC]), window_ms, threshold, n_stdev, detect.FLEET)
+    return bumps.select("drone_id", "ts_ms", "window_start_ms", F.col("z").alias("axis_accel"))
 
 
-def peaks_of(acc: DataFrame, att: DataFrame) -> DataFrame:
-    return rotated_outliers_of(acc, att, window_ms=2000).select("drone_id", "ts_ms", F.col("z").alias("axis_accel"))
+def normalized(entries: DataFrame, **kw) -> DataFrame:
+    """Flagship bumps from decoded entries: drone_id, ts_ms, axis_accel, attitude_ts_ms."""
+    return normalized_rows(measures.measure_rows(entries, [measures.ACC, measures.ATT]), **kw)
+
+
+def peaks(entries: DataFrame) -> DataFrame:
+    return peaks_rows(measures.measure_rows(entries, [measures.ACC, measures.ATT]))
 
 
 def grouped_peaks(peak_rows: DataFrame, bucket_ms: int = 2000, floor_ms: int = 1500) -> DataFrame:
@@ -134,7 +138,7 @@ def grouped_peaks(peak_rows: DataFrame, bucket_ms: int = 2000, floor_ms: int = 1
     time, which is carried as ``source_ts_ms`` so later upserts can apply the
     same rule.
     """
-    best = detect.strongest_per_bucket(peak_rows, "axis_accel", bucket_ms)
+    best = _bumps_per_bucket(peak_rows, "axis_accel", bucket_ms)
     floored = best.withColumn("event_time", F.floor(F.col("ts_ms") / F.lit(floor_ms)).cast("bigint") * F.lit(floor_ms))
     return (
         floored.groupBy("drone_id", "event_time")

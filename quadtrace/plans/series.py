@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadtrace.functions.fields import degrees_to_command
-from quadtrace.operators import align, derive, detect, extract
+from quadtrace.operators import align, derive, detect, extract, measures
+from quadtrace.plans import bumps
 from quadtrace.plans.common import received_entries
 
 ATTITUDE = ["AttitudeState"]
@@ -121,15 +122,32 @@ def vertical_accel_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
 
 
 def earth_frame_acceleration(spark: SparkSession, folder: str, window_ms: int = 5000) -> DataFrame:
-    """Acceleration rotated into the earth frame with the nearest attitude in its window."""
+    """Acceleration rotated into the earth frame with the nearest attitude in its window.
+
+    One decode pass yields both kinds; one shuffle on (drone, window) serves
+    de-duplication and the as-of lookup.
+    """
     e = received_entries(spark, folder, ["AccelSensor", "AttitudeState"])
-    return align.earth_frame(extract.acceleration(e), extract.attitude(e), window_ms)
+    k = bumps.windowed_measures(measures.measure_rows(e, [measures.ACC, measures.ATT]), window_ms)
+    j = align.nearest_of(k, measures.ACC, measures.ATT, ["drone_id", "window_start_ms"])
+    return align.rotate_sample(j).select("drone_id", "ts_ms", "window_start_ms", "attitude_ts_ms", "x", "y", "z")
 
 
 def desired_actual_attitude_table(spark: SparkSession, folder: str, window_ms: int = 250) -> DataFrame:
     """Each commanded attitude paired with the nearest measured one in its 250 ms window."""
     e = received_entries(spark, folder, ATTITUDE + DESIRED)
-    return align.desired_vs_actual(extract.desired_attitude(e), extract.attitude(e), window_ms)
+    k = bumps.windowed_measures(measures.measure_rows(e, [measures.DES, measures.ATT]), window_ms)
+    j = align.nearest_of(k, measures.DES, measures.ATT, ["drone_id", "window_start_ms"])
+    return j.select(
+        "drone_id",
+        "ts_ms",
+        F.col("v")[1].alias("d_pitch"),
+        F.col("v")[0].alias("d_roll"),
+        F.col("v")[2].alias("d_yaw"),
+        F.col("attitude.pitch").alias("a_pitch"),
+        F.col("attitude.roll").alias("a_roll"),
+        F.col("attitude.yaw").alias("a_yaw"),
+    )
 
 
 def tracking_error(pairs: DataFrame, minute_ms: int = 60_000) -> DataFrame:

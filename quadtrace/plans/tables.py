@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadtrace.functions.timeparts import lateness_ms, window_start
-from quadtrace.operators import align, detect, extract
+from quadtrace.operators import align, detect, extract, measures
 from quadtrace.plans import bumps
 from quadtrace.session import scratch_folder
 from quadtrace.sinks.keyed import KeyedTable
 from quadtrace.sources import decode
 from quadtrace.sources.tables import attitude_store, telemetry_lines
 
+FLOW_KINDS = ["acc", "att", "des", "bat"]
 FLOW_TYPES = ["AccelSensor", "AttitudeState", "ActuatorDesired", "FlightBatteryState"]
 FLOW_WINDOW_MS = 2000
 GROUP_FLOOR_MS = 1500
@@ -102,27 +103,55 @@ def open_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]:
 
 def build_outputs(entries: DataFrame) -> dict[str, DataFrame]:
     """The six tables, in stored shape, from decoded entries."""
-    return build_outputs_of(
-        extract.acceleration(entries), extract.attitude(entries), extract.desired_attitude(entries), extract.battery(entries)
-    )
+    return flow_outputs_rows(measures.measure_rows(entries, FLOW_KINDS))
+
+
+def flow_outputs_rows(rows: DataFrame) -> dict[str, DataFrame]:
+    """The six tables from per-message measure rows (one shuffle, on drone and 2 s window)."""
+    return flow_outputs_keyed(bumps.windowed_measures(rows, FLOW_WINDOW_MS))
+
 
+def flow_outputs_keyed(k: DataFrame) -> dict[str, DataFrame]:
+    """The six tables, in stored shape, from keyed measure rows partitioned on (drone_id, 2 s window).
 
-def build_outputs_of(acc: DataFrame, actual: DataFrame, desired: DataFrame, power: DataFrame) -> dict[str, DataFrame]:
-    """The six tables, in stored shape, from keyed samples, attitudes, commands and battery rows."""
-    peaks = bumps.peaks_of(acc, actual)
-    kept = detect.strongest_per_bucket(peaks, "axis_accel", FLOW_WINDOW_MS)
+    Every table is computed inside that partitioning: 250 ms windows and 2 s
+    buckets nest in the 2 s window, so no further large shuffle is needed.
+    """
+    part = ["drone_id", "window_start_ms"]
+    rotated = align.rotate_sample(align.nearest_of(k, measures.ACC, measures.ATT, part))
+    peak_rows = detect.outlier_bumps(rotated, "z", FLOW_WINDOW_MS, 0.75, 2.5)
+    v = F.col("z")
+    kept = peak_rows.groupBy(*part).agg(
+        F.max_by(F.struct("ts_ms", v.alias("axis_accel")), F.struct(F.abs(v), -F.col("ts_ms"), v)).alias("_b")
+    )
     grouped = kept.select(
         "drone_id",
-        F.floor(F.col("ts_ms") / F.lit(FLOW_WINDOW_MS)).cast("bigint").alias("bucket"),
-        F.col("ts_ms").alias("source_ts_ms"),
-        "axis_accel",
+        F.floor(F.col("window_start_ms") / F.lit(FLOW_WINDOW_MS)).cast("bigint").alias("bucket"),
+        F.col("_b.ts_ms").alias("source_ts_ms"),
+        F.col("_b.axis_accel").alias("axis_accel"),
     )
+    angles = ["drone_id", "ts_ms", "pitch", "roll", "yaw"]
+    desired = measures.unpack(k, measures.DES, ["drone_id", "ts_ms"]).select(*angles)
+    actual = measures.unpack(k, measures.ATT, ["drone_id", "ts_ms"]).select(*angles)
+    k250 = k.withColumn("_w250", window_start(F.col("ts_ms"), 250))
+    pairs = align.nearest_of(k250, measures.DES, measures.ATT, [*part, "_w250"])
+    paired = pairs.select(
+        "drone_id",
+        "ts_ms",
+        F.col("v")[1].alias("d_pitch"),
+        F.col("v")[0].alias("d_roll"),
+        F.col("v")[2].alias("d_yaw"),
+        F.col("attitude.pitch").alias("a_pitch"),
+        F.col("attitude.roll").alias("a_roll"),
+        F.col("attitude.yaw").alias("a_yaw"),
+    )
+    power = measures.unpack(k, measures.BAT, ["drone_id", "ts_ms"])
     return {
-        "peaks": peaks,
+        "peaks": peak_rows.select("drone_id", "ts_ms", v.alias("axis_accel")),
         "groupedpeaks": grouped,
         "desiredattitude": desired,
         "actualattitude": actual,
-        "desiredactualattitude": align.desired_vs_actual(desired, actual, 250),
+        "desiredactualattitude": paired,
         "power": power,
     }
 
@@ -183,10 +212,21 @@ def run_complete_flow(spark: SparkSession, lines: DataFrame, folder: str) -> Dat
     entries = decode_and_stage(spark, lines, f"{folder}/staging")
     tables = open_tables(spark, f"{folder}/tables")
     batch = max(t.next_batch_id() for t in tables.values())
-    upsert_outputs(tables, build_outputs(entries), batch)
+    upsert_keyed(tables, entries, batch)
     return table_counts(spark, tables)
 
 
+def upsert_keyed(
+    tables: dict[str, KeyedTable], entries: DataFrame, batch: int, replaced_windows: DataFrame | None = None
+) -> None:
+    """Extracts the keyed measures once (kept for the six writes) and upserts the tables."""
+    k = bumps.windowed_measures(measures.measure_rows(entries, FLOW_KINDS), FLOW_WINDOW_MS).persist()
+    try:
+        upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows)
+    finally:
+        k.unpersist()
+
+
 def complete_flow(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The complete flow once over all received lines, into fresh tables."""
     out = out or scratch_folder(spark, "complete_flow")
@@ -215,7 +255,7 @@ def reconcile_late_lines(spark: SparkSession, entries: DataFrame, tables: dict[s
         touched, ["drone_id", "window_start_ms"], "left_semi"
     ).drop("window_start_ms")
     batch = max(t.next_batch_id() for t in tables.values())
-    upsert_outputs(tables, build_outputs(scoped), batch, replaced_windows=touched)
+    upsert_keyed(tables, scoped, batch, replaced_windows=touched)
 
 
 def on_time_lines(lines: DataFrame, limit_ms: int = 2000) -> DataFrame:

@@ -18,14 +18,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer tasks than the cluster has cores.
+
+    Decoding is CPU-bound per row; a small table stored as one Parquet row
+    group would otherwise decode in a single task.  Large inputs already scan
+    in many splits and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def telemetry_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every received line: drone_id, received_at, source, line."""
-    return read_table(spark, folder, "telemetry_lines")
+    return spread(read_table(spark, folder, "telemetry_lines"))
 
 
 def flight_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded flight logs: recording_id, drone_id, layout, uploaded_at, file_name, body."""
-    return read_table(spark, folder, "flight_recordings")
+    return spread(read_table(spark, folder, "flight_recordings"))
 
 
 def message_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,21 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadtrace.functions.timeparts import lateness_ms
-from quadtrace.operators import extract
+from quadtrace.operators import measures
 from quadtrace.plans import bumps, tables
 from quadtrace.schemas import TELEMETRY_LINES
 from quadtrace.sources import decode
 
 ON_TIME_LIMIT_MS = 2000
 
-ACC, ATT, DES, BAT = "acc", "att", "des", "bat"
-_VALUES = {
-    ACC: ["x", "y", "z"],
-    ATT: ["roll", "pitch", "yaw"],
-    DES: ["roll", "pitch", "yaw"],
-    BAT: extract.BATTERY_COLUMNS,
-}
-_TYPES = {ACC: "AccelSensor", ATT: "AttitudeState", DES: "ActuatorDesired", BAT: "FlightBatteryState"}
+ACC, ATT, DES, BAT = measures.ACC, measures.ATT, measures.DES, measures.BAT
 
 
 # Sources and sinks -------------------------------------------------------------
@@ -142,25 +135,10 @@ def start_quarantine(
 
 def measure_rows(lines: DataFrame, kinds: list[str], limit_ms: int = ON_TIME_LIMIT_MS) -> DataFrame:
     """On-time per-message measures: drone_id, received_at, ts_ms, kind, v (values in order)."""
-    decoded = decode.decode_lines(lines, [_TYPES[k] for k in kinds])
+    decoded = decode.decode_lines(lines, [measures.DEFAULT_TYPES[k] for k in kinds])
     late = lateness_ms(F.col("received_at"), F.col("ts_ms"))
     e = decode.entries(decoded).where((late >= -limit_ms) & (late <= limit_ms))
-    makers = {
-        ACC: extract.acceleration_messages,
-        ATT: extract.attitude_messages,
-        DES: extract.desired_messages,
-        BAT: extract.battery_messages,
-    }
-    parts = []
-    for k in kinds:
-        m = makers[k](e)
-        parts.append(
-            m.select("drone_id", "received_at", "ts_ms", F.lit(k).alias("kind"), F.array(*[F.col(c) for c in _VALUES[k]]).alias("v"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return measures.measure_rows(e, kinds)
 
 
 def close_windows(rows: DataFrame, window_ms: int, delay_ms: int) -> DataFrame:
@@ -173,22 +151,9 @@ def close_windows(rows: DataFrame, window_ms: int, delay_ms: int) -> DataFrame:
     )
 
 
-def keyed_measures(closed: DataFrame) -> dict[str, DataFrame]:
-    """Keyed frames (as the batch extractors give them) from a micro-batch of closed windows."""
-    items = closed.select("drone_id", F.inline("items"))
-
-    def of(kind: str) -> DataFrame:
-        cols = _VALUES[kind]
-        return items.where(F.col("kind") == kind).select(
-            "drone_id", "received_at", "ts_ms", *[F.col("v")[i].alias(c) for i, c in enumerate(cols)]
-        )
-
-    return {
-        ACC: extract.keyed_acceleration(of(ACC)),
-        ATT: extract.keyed_angles(of(ATT)),
-        DES: extract.keyed_angles(of(DES)),
-        BAT: extract.keyed_battery(of(BAT)),
-    }
+def window_rows(closed: DataFrame) -> DataFrame:
+    """Per-message measure rows of a micro-batch of closed windows."""
+    return closed.select("drone_id", F.inline("items"))
 
 
 def start_detector(
@@ -214,13 +179,13 @@ def start_detector(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            m = keyed_measures(batch)
+            rows = window_rows(batch)
             if kind == "naive":
-                found = bumps.naive_of(m[ACC])
+                found = bumps.naive_rows(rows)
             elif kind == "outliers":
-                found = bumps.outliers_of(m[ACC])
+                found = bumps.outliers_rows(rows)
             else:
-                found = bumps.normalized_of(m[ACC], m[ATT]).drop("attitude_ts_ms")
+                found = bumps.normalized_rows(rows).drop("attitude_ts_ms")
             write_batch(bumps.with_event_lines(found), events_path, batch_id)
         finally:
             batch.unpersist()
@@ -245,8 +210,7 @@ def start_complete_flow(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            m = keyed_measures(batch)
-            outputs = tables.build_outputs_of(m[ACC], m[ATT], m[DES], m[BAT])
+            outputs = tables.flow_outputs_rows(window_rows(batch))
             tables.upsert_outputs(keyed_tables, outputs, batch_id)
         finally:
             batch.unpersist()
