@@ -1,9 +1,4 @@
-"""Column functions that pick measures out of a message's ``fields`` array.
-
-They work inside each row with higher-order array functions, so extraction
-needs no explode and no shuffle.  Field names and units match exactly (case,
-white space and Unicode count).
-"""
+"""Column functions on attitude angles and command fractions."""
 
 from __future__ import annotations
 
@@ -11,51 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _quote(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def non_empty(fields: str = "fields", unit: str | None = None, units: list[str] | None = None) -> str:
-    """SQL for the fields that carry at least one value, optionally of given unit(s)."""
-    cond = "size(f.values) > 0"
-    if unit is not None:
-        cond += f" AND f.unit = {_quote(unit)}"
-    if units is not None:
-        cond += " AND f.unit IN (" + ", ".join(_quote(u) for u in units) + ")"
-    return f"filter({fields}, f -> {cond})"
-
-
-def last_named(candidates_sql: str, name: str) -> str:
-    """SQL for the last field called ``name`` among ``candidates_sql`` (NULL if none)."""
-    return f"try_element_at(filter({candidates_sql}, f -> f.name = {_quote(name)}), -1)"
-
-
-def first_value(field_sql: str) -> str:
-    """SQL for the numeric first value of a field (NULL when text or absent)."""
-    return f"get({field_sql}.values, 0).value"
-
-
-def named_values(candidates_sql: str, names: list[str]) -> dict[str, Column]:
-    """First numeric value of the last field of each name among the candidates."""
-    return {n: F.expr(first_value(last_named(candidates_sql, n))) for n in names}
-
-
-def name_set(candidates_sql: str) -> Column:
-    """Distinct names among the candidate fields."""
-    return F.expr(f"array_distinct(transform({candidates_sql}, f -> f.name))")
-
-
-def sorted_by_name(candidates_sql: str) -> Column:
-    """Candidates as (name, position, value) sorted by name, then message order.
-
-    Strings compare by UTF-8 bytes, which is code-point order.
-    """
-    return F.expr(
-        f"array_sort(transform({candidates_sql}, (f, i) -> "
-        f"named_struct('name', f.name, 'pos', i, 'value', get(f.values, 0).value)))"
-    )
-
-
 def command_to_degrees(command: Column) -> Column:
     """A command fraction as an angle: -90 degrees per unit; 0 stays 0.0, never -0.0."""
     return command * F.lit(-90.0) + F.lit(0.0)

@@ -1,8 +1,8 @@
 """Typed measure series from decoded entries.
 
-Each extractor filters one message type (the filter runs before any array
-work), picks fields with :mod:`quadtrace.functions.fields`, and reduces to one
-row per ``(drone_id, ts_ms)``: the copy received last wins, then the greatest
+Each extractor applies one rule of :mod:`quadtrace.operators.measures` (the
+message-type filter runs before any array work) and reduces to one row per
+``(drone_id, ts_ms)``: the copy received last wins, then the greatest
 values.  Taking the latest receipt over all copies equals taking the latest
 ``last_received_at`` over distinct messages, so the extractors read entries
 directly and shuffle only a few typed columns.
@@ -13,29 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadtrace.functions.fields import (
-    command_to_degrees,
-    name_set,
-    named_values,
-    non_empty,
-    sorted_by_name,
-    within_attitude_range,
-)
-from quadtrace.functions.rows import with_columns_once
+from quadtrace.functions.fields import within_attitude_range
 from quadtrace.operators import measures
 from quadtrace.operators.messages import latest_per_key
 
 KEY = ["drone_id", "ts_ms"]
 
-ACCEL_UNIT = "m/s^2"
-ATTITUDE_NAMES = ["Roll", "Pitch", "Yaw"]
-BATTERY_NAMES = ["Voltage", "Current", "AvgCurrent", "PeakCurrent", "ConsumedEnergy"]
-BATTERY_UNITS = ["A", "V", "mAh"]
-
-
-def _of_type(entries: DataFrame, name: str) -> DataFrame:
-    return entries.where(F.col("name") == F.lit(name)).select("drone_id", "received_at", "ts_ms", "fields")
-
 
 def _messages(entries: DataFrame, kind: str, entry_name: str | None = None) -> DataFrame:
     rows = measures.measure_rows(entries, {kind: entry_name or measures.DEFAULT_TYPES[kind]})
@@ -58,22 +41,6 @@ def acceleration(entries: DataFrame, entry_name: str = "AccelSensor") -> DataFra
     return keyed_acceleration(acceleration_messages(entries, entry_name))
 
 
-def attitude_candidates(entries: DataFrame) -> DataFrame:
-    """AttitudeState messages whose non-empty degree fields are exactly Roll, Pitch, Yaw.
-
-    Angles are the first values of the last field of each name; NULL when not
-    a number.  The range rule is applied by the callers.
-    """
-    cand = non_empty(unit="degrees")
-    names = name_set(cand)
-    exact = (F.size(names) == 3) & F.array_contains(names, "Roll") & F.array_contains(names, "Pitch") & F.array_contains(names, "Yaw")
-    v = named_values(cand, ATTITUDE_NAMES)
-    df = _of_type(entries, "AttitudeState")
-    df = with_columns_once(df, {"_exact": exact, "roll": v["Roll"], "pitch": v["Pitch"], "yaw": v["Yaw"]})
-    df = df.where("_exact").drop("_exact")
-    return df.where(F.col("roll").isNotNull() & F.col("pitch").isNotNull() & F.col("yaw").isNotNull())
-
-
 def attitude_messages(entries: DataFrame) -> DataFrame:
     """Per-message attitudes that pass every rule, range included."""
     return _messages(entries, measures.ATT)
@@ -91,27 +58,6 @@ def attitude(entries: DataFrame) -> DataFrame:
     return keyed_angles(attitude_messages(entries))
 
 
-def desired_candidates(entries: DataFrame) -> DataFrame:
-    """ActuatorDesired messages with Roll, Pitch, Yaw and Thrust among non-empty '%' fields.
-
-    Angles are converted from command fractions to degrees; thrust is kept as sent.
-    """
-    cand = non_empty(unit="%")
-    v = named_values(cand, ["Roll", "Pitch", "Yaw", "Thrust"])
-    df = with_columns_once(
-        _of_type(entries, "ActuatorDesired").select("drone_id", "received_at", "ts_ms", "fields"),
-        {
-            "roll": command_to_degrees(v["Roll"]),
-            "pitch": command_to_degrees(v["Pitch"]),
-            "yaw": command_to_degrees(v["Yaw"]),
-            "thrust": v["Thrust"],
-        },
-    ).drop("fields")
-    return df.where(
-        F.col("roll").isNotNull() & F.col("pitch").isNotNull() & F.col("yaw").isNotNull() & F.col("thrust").isNotNull()
-    )
-
-
 def desired_messages(entries: DataFrame) -> DataFrame:
     """Per-message commands (degrees) and thrust that pass every rule, range included."""
     return _messages(entries, measures.DES)
@@ -130,14 +76,18 @@ def desired_thrust(entries: DataFrame) -> DataFrame:
 def attitude_range_rejects(entries: DataFrame) -> DataFrame:
     """Attitude and command messages rejected only for an angle beyond +-180 degrees.
 
-    One row per distinct (drone_id, ts_ms, name, roll, pitch, yaw).
+    One row per distinct (drone_id, ts_ms, name, roll, pitch, yaw); one pass
+    over the entries finds both message types.
     """
-    out_of_range = ~within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw"))
-    actual = attitude_candidates(entries).withColumn("name", F.lit("AttitudeState"))
-    desired = desired_candidates(entries).withColumn("name", F.lit("ActuatorDesired"))
-    cols = ["drone_id", "ts_ms", "name", "roll", "pitch", "yaw"]
-    both = actual.select(*cols).unionByName(desired.select(*cols))
-    return both.where(out_of_range).distinct()
+    rows = measures.measure_rows(entries, [measures.ATT, measures.DES], in_range=False)
+    v = F.col("v")
+    out_of_range = ~within_attitude_range(v[0], v[1], v[2])
+    name = F.when(F.col("kind") == measures.ATT, F.lit(measures.DEFAULT_TYPES[measures.ATT])).otherwise(
+        F.lit(measures.DEFAULT_TYPES[measures.DES])
+    )
+    return rows.where(out_of_range).select(
+        "drone_id", "ts_ms", name.alias("name"), v[0].alias("roll"), v[1].alias("pitch"), v[2].alias("yaw")
+    ).distinct()
 
 
 BATTERY_COLUMNS = measures.VALUE_NAMES[measures.BAT]
@@ -158,26 +108,13 @@ def battery_messages(entries: DataFrame) -> DataFrame:
     return _messages(entries, measures.BAT)
 
 
-def _named_triplet(entries: DataFrame, entry_name: str, spec: list[tuple[str, str, str]], tie: list[str]) -> DataFrame:
-    """Messages with exact (name, unit) fields, each non-empty with a numeric first value."""
-    vals = {}
-    for field, unit, out in spec:
-        cand = non_empty(unit=unit)
-        vals[out] = F.expr(f"get(try_element_at(filter({cand}, f -> f.name = '{field}'), -1).values, 0).value")
-    outs = [o for _, _, o in spec]
-    df = with_columns_once(_of_type(entries, entry_name), {o: vals[o] for o in outs}).drop("fields")
-    for o in outs:
-        df = df.where(F.col(o).isNotNull())
-    return latest_per_key(df, KEY, outs, ["received_at", *tie])
-
-
 def barometer(entries: DataFrame) -> DataFrame:
     """Keyed barometer readings as sent: altitude_m, temperature_c, pressure_kpa."""
-    spec = [("Altitude", "m", "altitude_m"), ("Temperature", "C", "temperature_c"), ("Pressure", "kPa", "pressure_kpa")]
-    return _named_triplet(entries, "BaroSensor", spec, ["altitude_m"])
+    cols = measures.VALUE_NAMES[measures.BARO]
+    return latest_per_key(_messages(entries, measures.BARO), KEY, cols, ["received_at", "altitude_m"])
 
 
 def angular_velocity(entries: DataFrame) -> DataFrame:
     """Keyed body rates in deg/s: roll_rate (x), pitch_rate (y), yaw_rate (z)."""
-    spec = [("x", "deg/s", "roll_rate"), ("y", "deg/s", "pitch_rate"), ("z", "deg/s", "yaw_rate")]
-    return _named_triplet(entries, "GyroState", spec, ["roll_rate", "pitch_rate", "yaw_rate"])
+    cols = measures.VALUE_NAMES[measures.GYRO]
+    return latest_per_key(_messages(entries, measures.GYRO), KEY, cols, ["received_at", *cols])

@@ -19,6 +19,12 @@ Rules (field names and units match exactly):
   AvgCurrent, PeakCurrent and ConsumedEnergy with unit A, V or mAh and a
   numeric first value, and a unitless whole-number NbCells; values are
   voltage, current, average current, peak current, consumed energy.
+* ``gyro``: fields x, y, z with unit ``deg/s`` (last non-empty of each name),
+  numeric first values: roll, pitch and yaw rate.
+* ``baro``: Altitude ``m``, Temperature ``C``, Pressure ``kPa`` likewise.
+
+With ``in_range=False`` the attitude and command rules skip the +-180 degree
+test, which finds the messages rejected only for their range.
 """
 
 from __future__ import annotations
@@ -28,16 +34,31 @@ from pyspark.sql import functions as F
 
 from quadtrace.functions.rows import with_columns_once
 
-ACC, ATT, DES, BAT = "acc", "att", "des", "bat"
+ACC, ATT, DES, BAT, GYRO, BARO = "acc", "att", "des", "bat", "gyro", "baro"
 
 VALUE_NAMES = {
     ACC: ["x", "y", "z"],
     ATT: ["roll", "pitch", "yaw"],
     DES: ["roll", "pitch", "yaw", "thrust"],
     BAT: ["instant_voltage", "instant_current", "average_current", "peak_current", "consumed_energy"],
+    GYRO: ["roll_rate", "pitch_rate", "yaw_rate"],
+    BARO: ["altitude_m", "temperature_c", "pressure_kpa"],
+}
+
+# Exact (field name, unit) of each value of the named-field kinds.
+_NAMED = {
+    GYRO: [("x", "deg/s"), ("y", "deg/s"), ("z", "deg/s")],
+    BARO: [("Altitude", "m"), ("Temperature", "C"), ("Pressure", "kPa")],
 }
 
-DEFAULT_TYPES = {ACC: "AccelSensor", ATT: "AttitudeState", DES: "ActuatorDesired", BAT: "FlightBatteryState"}
+DEFAULT_TYPES = {
+    ACC: "AccelSensor",
+    ATT: "AttitudeState",
+    DES: "ActuatorDesired",
+    BAT: "FlightBatteryState",
+    GYRO: "GyroState",
+    BARO: "BaroSensor",
+}
 
 _CANDIDATES = {
     ACC: "array_sort(transform(filter(fields, f -> f.unit = 'm/s^2' AND size(f.values) > 0),"
@@ -45,6 +66,8 @@ _CANDIDATES = {
     ATT: "filter(fields, f -> f.unit = 'degrees' AND size(f.values) > 0)",
     DES: "filter(fields, f -> f.unit = '%' AND size(f.values) > 0)",
     BAT: "filter(fields, f -> size(f.values) > 0)",
+    GYRO: "filter(fields, f -> size(f.values) > 0)",
+    BARO: "filter(fields, f -> size(f.values) > 0)",
 }
 
 
@@ -56,8 +79,13 @@ def _first_value(c: str, name: str) -> str:
     return f"get({_last(c, name)}.values, 0).value"
 
 
-def _values_sql(kind: str, c: str) -> str:
+def _named_value(c: str, name: str, unit: str) -> str:
+    return f"get(try_element_at(filter({c}, f -> f.name = '{name}' AND f.unit = '{unit}'), -1).values, 0).value"
+
+
+def _values_sql(kind: str, c: str, in_range: bool = True) -> str:
     """SQL for the value array of one kind from its candidates column ``c`` (NULL if not qualifying)."""
+    limit = 180 if in_range else "double('inf')"
     if kind == ACC:
         vals = [f"get({c}, {i}).value" for i in range(3)]
         ok = f"size({c}) = 3 AND " + " AND ".join(f"{v} IS NOT NULL" for v in vals)
@@ -66,12 +94,12 @@ def _values_sql(kind: str, c: str) -> str:
         names = f"array_distinct(transform({c}, f -> f.name))"
         exact = f"size({names}) = 3 AND array_contains({names}, 'Roll') AND array_contains({names}, 'Pitch') AND array_contains({names}, 'Yaw')"
         vals = [_first_value(c, n) for n in ["Roll", "Pitch", "Yaw"]]
-        ok = exact + "".join(f" AND abs({v}) <= 180" for v in vals)
+        ok = exact + "".join(f" AND abs({v}) <= {limit}" for v in vals)
         return f"CASE WHEN {ok} THEN array({', '.join(vals)}) END"
     if kind == DES:
         angles = [f"({_first_value(c, n)}) * -90.0 + 0.0" for n in ["Roll", "Pitch", "Yaw"]]
         thrust = _first_value(c, "Thrust")
-        ok = " AND ".join(f"abs({a}) <= 180" for a in angles) + f" AND {thrust} IS NOT NULL"
+        ok = " AND ".join(f"abs({a}) <= {limit}" for a in angles) + f" AND {thrust} IS NOT NULL"
         return f"CASE WHEN {ok} THEN array({', '.join(angles)}, {thrust}) END"
     if kind == BAT:
         names = ["Voltage", "Current", "AvgCurrent", "PeakCurrent", "ConsumedEnergy"]
@@ -82,10 +110,14 @@ def _values_sql(kind: str, c: str) -> str:
         cells = _first_value(c, "NbCells")
         conds.append(f"{_last(c, 'NbCells')}.unit = '' AND {cells} IS NOT NULL AND {cells} = floor({cells})")
         return f"CASE WHEN {' AND '.join(conds)} THEN array({', '.join(vals)}) END"
+    if kind in _NAMED:
+        vals = [_named_value(c, n, u) for n, u in _NAMED[kind]]
+        ok = " AND ".join(f"{v} IS NOT NULL" for v in vals)
+        return f"CASE WHEN {ok} THEN array({', '.join(vals)}) END"
     raise ValueError(f"unknown measure kind {kind!r}")
 
 
-def measure_rows(entries: DataFrame, kinds: dict[str, str] | list[str]) -> DataFrame:
+def measure_rows(entries: DataFrame, kinds: dict[str, str] | list[str], in_range: bool = True) -> DataFrame:
     """Qualifying messages of the given kinds: drone_id, received_at, ts_ms, kind, v.
 
     ``kinds`` maps a kind to the message type it is read from (a list uses the
@@ -100,7 +132,7 @@ def measure_rows(entries: DataFrame, kinds: dict[str, str] | list[str]) -> DataF
     v: Column = F.lit(None).cast("array<double>")
     for k, t in types.items():
         kind = F.when(F.col("name") == t, F.lit(k)).otherwise(kind)
-        v = F.when(F.col("name") == t, F.expr(_values_sql(k, f"_c_{k}"))).otherwise(v)
+        v = F.when(F.col("name") == t, F.expr(_values_sql(k, f"_c_{k}", in_range))).otherwise(v)
     out = with_columns_once(staged.drop("fields"), {"kind": kind, "v": v})
     return out.where(F.col("v").isNotNull()).select("drone_id", "received_at", "ts_ms", "kind", "v")
 

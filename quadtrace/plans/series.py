@@ -66,16 +66,29 @@ def attitude_range_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def combined_state(spark: SparkSession, folder: str) -> DataFrame:
     """One state row per drone and sampled instant: attitude, angular velocity, acceleration.
 
-    A full outer join on the key of three keyed tables; no value is carried
-    over from other instants.
+    One decode pass extracts the three kinds; one aggregation on
+    (drone_id, ts_ms) de-duplicates each kind and lines them up, so no join is
+    needed.  No value is carried over from other instants.
     """
     e = received_entries(spark, folder, ["AttitudeState", "GyroState", "AccelSensor"])
-    att = extract.attitude(e).select("drone_id", "ts_ms", F.struct("roll", "pitch", "yaw").alias("attitude"))
-    gyro = extract.angular_velocity(e).select(
-        "drone_id", "ts_ms", F.struct("yaw_rate", "pitch_rate", "roll_rate").alias("angular_vel")
+    k = measures.keyed(measures.measure_rows(e, [measures.ATT, measures.GYRO, measures.ACC]))
+    v = F.col("v")
+
+    def of(kind: str, names: list[str], order: list[int]) -> F.Column:
+        part = F.struct(*[v[i].alias(n) for n, i in zip(names, order)])
+        return F.max(F.when(F.col("kind") == kind, part)).alias(kind)
+
+    return k.groupBy("drone_id", "ts_ms").agg(
+        of(measures.ATT, ["roll", "pitch", "yaw"], [0, 1, 2]),
+        of(measures.GYRO, ["yaw_rate", "pitch_rate", "roll_rate"], [2, 1, 0]),
+        of(measures.ACC, ["x", "y", "z"], [0, 1, 2]),
+    ).select(
+        "drone_id",
+        "ts_ms",
+        F.col(measures.ATT).alias("attitude"),
+        F.col(measures.GYRO).alias("angular_vel"),
+        F.col(measures.ACC).alias("acceleration"),
     )
-    acc = extract.acceleration(e).select("drone_id", "ts_ms", F.struct("x", "y", "z").alias("acceleration"))
-    return att.join(gyro, ["drone_id", "ts_ms"], "full").join(acc, ["drone_id", "ts_ms"], "full")
 
 
 def command_fraction_attitude(spark: SparkSession, folder: str) -> DataFrame:
