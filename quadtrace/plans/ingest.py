@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadtrace.functions.timeparts import lateness_ms, received_ms
+from quadtrace.operators.messages import MESSAGE_KEY
 from quadtrace.operators.messages import distinct_messages as distinct_of
 from quadtrace.sinks.sizing import broadcast_if_small
 from quadtrace.sources import decode
@@ -31,14 +32,14 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_decoded(decoded: DataFrame, entries_path: str, rejects_path: str) -> None:
-    """Writes entries and quarantine from one pass over the lines.
+    """Writes entries and quarantine (new tables) from one pass over the lines.
 
     The decoded rows are persisted so each line is parsed once for both outputs.
     """
     decoded = decoded.persist()
     try:
-        decode.entries(decoded).write.mode("overwrite").parquet(entries_path)
-        decode.rejects(decoded).write.mode("overwrite").parquet(rejects_path)
+        decode.entries(decoded).write.mode("errorifexists").parquet(entries_path)
+        decode.rejects(decoded).write.mode("errorifexists").parquet(rejects_path)
     finally:
         decoded.unpersist()
 
@@ -141,26 +142,36 @@ def out_of_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_summary(decoded: DataFrame, limit_ms: int = ON_TIME_LIMIT_MS) -> DataFrame:
-    """One row for a load: line counts by outcome, distinct drones, and pass/fail."""
-    valid = decode.entries(decoded)
+    """One row for a load: line counts by outcome, distinct drones, and pass/fail.
+
+    One pass: lines are grouped by message identity (invalid lines by drone
+    only), which yields the distinct-message count and, from per-group sums,
+    every other count; the final aggregate runs over those groups.
+    """
+    valid = F.col("reason").isNull()
     late = lateness_ms(F.col("received_at"), F.col("ts_ms"))
-    counts = decoded.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_lines"),
-        F.count(F.when(F.col("reason").isNull() & ((late > limit_ms) | (late < -limit_ms)), 1)).alias("off_time_lines"),
+    off = valid & ((late > limit_ms) | (late < -limit_ms))
+    keyed = decoded.withColumn("_valid", valid).withColumn("_off", off)
+    groups = keyed.groupBy("drone_id", "_valid", *[c for c in MESSAGE_KEY if c != "drone_id"]).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_off"), 1)).alias("_off_n")
+    )
+    total = groups.agg(
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(F.col("_valid"), F.col("_n")).otherwise(0)).alias("valid_lines"),
+        F.sum(F.when(~F.col("_valid"), F.col("_n")).otherwise(0)).alias("rejected_lines"),
+        F.count(F.when(F.col("_valid"), 1)).alias("distinct_messages"),
+        F.sum("_off_n").alias("off_time_lines"),
         F.count_distinct("drone_id").alias("drones"),
     )
-    distinct = distinct_of(valid).agg(F.count(F.lit(1)).alias("distinct_messages"))
-    return counts.crossJoin(distinct).select(
-        "lines",
-        "valid_lines",
-        "rejected_lines",
-        "distinct_messages",
-        (F.col("valid_lines") - F.col("distinct_messages")).alias("repeated_lines"),
-        "off_time_lines",
-        "drones",
-        (F.col("rejected_lines") == 0).alias("passed"),
+    return total.select(
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
+        F.coalesce("rejected_lines", F.lit(0)).cast("bigint").alias("rejected_lines"),
+        F.col("distinct_messages").cast("bigint").alias("distinct_messages"),
+        (F.coalesce("valid_lines", F.lit(0)) - F.col("distinct_messages")).cast("bigint").alias("repeated_lines"),
+        F.coalesce("off_time_lines", F.lit(0)).cast("bigint").alias("off_time_lines"),
+        F.col("drones").cast("bigint").alias("drones"),
+        (F.coalesce("rejected_lines", F.lit(0)) == 0).alias("passed"),
     )
 
 

@@ -20,6 +20,8 @@ late lines, is recomputed from its own rows and upserted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,18 +188,19 @@ def table_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFram
 
 
 def decode_and_stage(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Decodes lines once into ``entries`` and ``rejected_lines`` tables under ``folder``.
+    """Decodes lines once into new ``entries`` and ``rejected_lines`` tables under ``folder``.
 
+    Each run stages into its own sub-folder, so nothing earlier is replaced.
     Writing the decoded entries cuts the lineage: the six tables read the
     stored entries (filtered on the message type at the scan) instead of
     parsing the lines again.
     """
-    decoded = decode.decode_lines(lines)
-    entries_path, rejects_path = f"{folder}/entries", f"{folder}/rejected_lines"
-    decoded = decoded.persist()
+    run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    entries_path, rejects_path = f"{run}/entries", f"{run}/rejected_lines"
+    decoded = decode.decode_lines(lines).persist()
     try:
-        decode.entries(decoded).write.mode("overwrite").parquet(entries_path)
-        decode.rejects(decoded).write.mode("overwrite").parquet(rejects_path)
+        decode.entries(decoded).write.mode("errorifexists").parquet(entries_path)
+        decode.rejects(decoded).write.mode("errorifexists").parquet(rejects_path)
     finally:
         decoded.unpersist()
     return spark.read.parquet(entries_path).where(F.col("name").isin(FLOW_TYPES))
@@ -266,15 +269,21 @@ def on_time_lines(lines: DataFrame, limit_ms: int = 2000) -> DataFrame:
     return decoded.where(keep).select("drone_id", "received_at", "line")
 
 
-def late_data_reconcile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Builds the tables from on-time lines (what the stream keeps), then reconciles
-    the windows touched by late and early lines; returns the row counts."""
+def late_data_reconcile(
+    spark: SparkSession, folder: str, out: str | None = None, limit_ms: int = 2000
+) -> DataFrame:
+    """Builds the tables from on-time lines (what the streaming flow keeps), then
+    reconciles the windows touched by late and early lines; returns the row counts.
+
+    The lines are decoded once; both steps read the staged entries.
+    """
     out = out or scratch_folder(spark, "late_data_reconcile")
-    lines = telemetry_lines(spark, folder)
-    run_complete_flow(spark, on_time_lines(lines), out)
-    entries = decode_and_stage(spark, lines, f"{out}/staging_all")
+    entries = decode_and_stage(spark, telemetry_lines(spark, folder), f"{out}/staging")
+    late = lateness_ms(F.col("received_at"), F.col("ts_ms"))
     tables = open_tables(spark, f"{out}/tables")
-    reconcile_late_lines(spark, entries, tables)
+    on_time = entries.where((late >= -limit_ms) & (late <= limit_ms))
+    upsert_keyed(tables, on_time, max(t.next_batch_id() for t in tables.values()))
+    reconcile_late_lines(spark, entries, tables, limit_ms)
     return table_counts(spark, tables)
 
 

@@ -219,3 +219,52 @@ def normalized(ents, window_ms=5000, threshold=0.75, n_stdev=2.5, tail="nearest"
 def event_date(ts_ms):
     d = datetime.fromtimestamp(ts_ms // 1000, tz=timezone.utc)
     return d.strftime("%a %b %d %H:%M:%S UTC %Y")
+
+
+def desired(ents, in_range=True):
+    """(drone, ts) -> (roll, pitch, yaw, thrust) with angles in degrees."""
+    out = defaultdict(list)
+    for drone, rec, (ts, name, _i, _n, _s, fields) in ents:
+        if name != "ActuatorDesired":
+            continue
+        pct = [f for f in fields if f[2] == "%" and f[3]]
+        vals = [_last_named(pct, n) for n in ["Roll", "Pitch", "Yaw", "Thrust"]]
+        if any(v is None or _first(v) is None for v in vals):
+            continue
+        r, p, y, t = (_first(v) for v in vals)
+        angles = tuple(a * -90.0 + 0.0 for a in (r, p, y))
+        if in_range and any(abs(a) > 180 for a in angles):
+            continue
+        out[(drone, ts)].append(((rec, *angles, t), (*angles, t)))
+    return out
+
+
+def battery(ents):
+    out = defaultdict(list)
+    names = ["Voltage", "Current", "AvgCurrent", "PeakCurrent", "ConsumedEnergy"]
+    for drone, rec, (ts, name, _i, _n, _s, fields) in ents:
+        if name != "FlightBatteryState":
+            continue
+        picked = [_last_named(fields, n) for n in names]
+        if any(f is None or f[2] not in ("A", "V", "mAh") or _first(f) is None for f in picked):
+            continue
+        cells = _last_named(fields, "NbCells")
+        if cells is None or cells[2] != "" or _first(cells) is None or _first(cells) != math.floor(_first(cells)):
+            continue
+        vals = tuple(_first(f) for f in picked)
+        out[(drone, ts)].append(((rec, vals[0]), vals))
+    return {k: max(v)[1] for k, v in out.items()}
+
+
+def named(ents, entry_name, spec):
+    """spec: [(field name, unit)] -> (drone, ts) -> values, latest receipt then greatest values."""
+    out = defaultdict(list)
+    for drone, rec, (ts, name, _i, _n, _s, fields) in ents:
+        if name != entry_name:
+            continue
+        picked = [_last_named(fields, n, lambda f, u=u: f[2] == u) for n, u in spec]
+        if any(f is None or _first(f) is None for f in picked):
+            continue
+        vals = tuple(_first(f) for f in picked)
+        out[(drone, ts)].append(((rec, *vals), vals))
+    return _latest(out)

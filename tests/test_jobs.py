@@ -233,3 +233,51 @@ def test_flagship_decodes_each_line_once(spark, small_folder):
         decode_entries(lines_df(spark, [("d", BASE_MS, accel(BASE_MS, 0, 0, -9.8))]))
     )._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") == 1
+
+
+def test_other_series_match_brute_force(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    des = {k: max(v)[1] for k, v in bf.desired(ents).items()}
+    got = {(r.drone_id, r.ts_ms): (r.roll, r.pitch, r.yaw) for r in series.desired_attitude_table(spark, odd_folder).collect()}
+    assert got == {k: v[:3] for k, v in des.items()}
+    thrust = {k: max((rec, t) for rec, *_, t in [(x[0][0], *x[1]) for x in v])[1] for k, v in bf.desired(ents).items()}
+    got = {(r.drone_id, r.ts_ms): r.thrust for r in series.desired_thrust_series(spark, odd_folder).collect()}
+    assert got == thrust
+    got = {(r.drone_id, r.ts_ms): (r.instant_voltage, r.instant_current, r.average_current, r.peak_current, r.consumed_energy)
+           for r in series.power_table(spark, odd_folder).collect()}
+    assert got == bf.battery(ents)
+    baro = bf.named(ents, "BaroSensor", [("Altitude", "m"), ("Temperature", "C"), ("Pressure", "kPa")])
+    got = {(r.drone_id, r.ts_ms): (r.altitude_m, r.temperature_c, r.pressure_kpa) for r in series.barometer_series(spark, odd_folder).collect()}
+    assert got == baro
+    gyro = bf.named(ents, "GyroState", [("x", "deg/s"), ("y", "deg/s"), ("z", "deg/s")])
+    got = {(r.drone_id, r.ts_ms): (r.roll_rate, r.pitch_rate, r.yaw_rate) for r in series.angular_velocity_series(spark, odd_folder).collect()}
+    assert got == gyro
+    combined = {(r.drone_id, r.ts_ms): r for r in series.combined_state(spark, odd_folder).collect()}
+    att, acc = bf.attitude(ents), bf.acceleration(ents)
+    assert combined.keys() == att.keys() | gyro.keys() | acc.keys()
+    for k, r in combined.items():
+        assert (tuple(r.attitude) if r.attitude else None) == att.get(k)
+        assert (tuple(r.acceleration) if r.acceleration else None) == acc.get(k)
+        assert (tuple(r.angular_vel)[::-1] if r.angular_vel else None) == gyro.get(k)
+
+
+def test_range_rejects_and_pairs_match_brute_force(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    expected = set()
+    for (drone, ts), items in bf.desired(ents, in_range=False).items():
+        for _, (r, p, y, _t) in items:
+            if max(abs(r), abs(p), abs(y)) > 180:
+                expected.add((drone, ts, "ActuatorDesired", r, p, y))
+    for drone, rec, (ts, name, _i, _n, _s, fields) in ents:
+        if name == "AttitudeState":
+            deg = [f for f in fields if f[2] == "degrees" and f[3]]
+            if {f[0] for f in deg} == {"Roll", "Pitch", "Yaw"}:
+                rpy = tuple(bf._first(bf._last_named(deg, n)) for n in ["Roll", "Pitch", "Yaw"])
+                if all(v is not None for v in rpy) and max(abs(v) for v in rpy) > 180:
+                    expected.add((drone, ts, "AttitudeState", *rpy))
+    got = {tuple(r) for r in series.attitude_range_rejects(spark, odd_folder).collect()}
+    assert got == expected
+    des = {k: max(v)[1] for k, v in bf.desired(ents).items()}
+    pairs = bf.nearest({k: v for k, v in des.items()}, bf.attitude(ents), 250)
+    got = {(r.drone_id, r.ts_ms): (r.a_roll, r.a_pitch, r.a_yaw) for r in series.desired_actual_attitude_table(spark, odd_folder).collect()}
+    assert got == {k: rpy for k, (_, rpy) in pairs.items()}
