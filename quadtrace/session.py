@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when unset: state and lineage cuts must live on shared storage,
-    never on an executor's local disk.
+    On a cluster it must be set: state and lineage cuts must live on shared
+    storage, never on an executor's local disk.  Only in local mode, where the
+    driver's disk is the only disk, an unset value is replaced by a new
+    temporary folder for this session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -165,11 +165,14 @@ def start_detector(
     limit_ms: int = ON_TIME_LIMIT_MS,
     trigger: dict | None = None,
     files_per_batch: int | None = None,
+    print_events: bool = False,
 ) -> StreamingQuery:
     """A bump detector over the live feed; ``kind`` is 'naive', 'outliers' or 'normalized'.
 
     Closing windows are 2 s for the naive and raw-outlier detectors and 10 s
     for the normalized one (a multiple of its 5 s windows and 2 s buckets).
+    With ``print_events`` each micro-batch's event lines are also printed on
+    the application's console, read back from the written batch.
     """
     close_ms = {"naive": 2000, "outliers": 2000, "normalized": 10_000}[kind]
     kinds = [ACC, ATT] if kind == "normalized" else [ACC]
@@ -187,6 +190,9 @@ def start_detector(
             else:
                 found = bumps.normalized_rows(rows).drop("attitude_ts_ms")
             write_batch(bumps.with_event_lines(found), events_path, batch_id)
+            if print_events:
+                written = spark.read.parquet(events_path).where(F.col("_batch") == batch_id)
+                bumps.print_events(written.orderBy("ts_ms", "drone_id"))
         finally:
             batch.unpersist()
 

@@ -207,3 +207,20 @@ def test_keyed_table_upserts_are_idempotent(spark, tmp_path):
     t.upsert(spark.createDataFrame([], schema), 2, deletes=spark.createDataFrame([("d", 1)], "drone_id string, ts_ms bigint"))
     assert sorted(r.ts_ms for r in t.read().collect()) == [2, 3]
     assert t.next_batch_id() == 3
+
+
+def test_writers_refuse_to_replace_and_upsert_by_key(spark, tmp_path):
+    from quadtrace.sinks import files
+
+    df = spark.createDataFrame([("d", 1, 1.0), ("d", 2, 2.0)], "drone_id string, ts_ms bigint, z double")
+    files.write_new_table(df, str(tmp_path / "t"))
+    with pytest.raises(Exception):
+        files.write_new_table(df, str(tmp_path / "t"))
+    path = str(tmp_path / "keyed")
+    assert files.upsert_keyed(df, path, ["drone_id", "ts_ms"]) == 0
+    assert files.upsert_keyed(df.withColumn("z", F.col("z") * 10), path, ["drone_id", "ts_ms"]) == 1
+    got = sorted((r.ts_ms, r.z) for r in files.keyed_table_for(df, path, ["drone_id", "ts_ms"]).read().collect())
+    assert got == [(1, 10.0), (2, 20.0)]
+    docs = spark.createDataFrame([('{"a":1}',), ('{"b":2}',)], "document string")
+    files.write_documents(docs, str(tmp_path / "docs"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "docs")).collect()) == ['{"a":1}', '{"b":2}']
