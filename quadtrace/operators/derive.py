@@ -57,3 +57,31 @@ def derivative(
         "ts_ms",
         *[F.try_divide(F.col(c) - F.col(f"_prev.{c}"), dt).alias(out) for out, c in values.items()],
     )
+
+
+def running_count(df: DataFrame, flag: str, out: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Adds ``out`` = number of rows with ``flag`` true up to and including each row, per drone.
+
+    The prefix sum runs inside (drone, chunk) partitions; each chunk adds the
+    total of all earlier chunks of its drone, taken from a table with one row
+    per chunk.
+    """
+    f = F.when(F.col(flag), 1).otherwise(0)
+    c = df.withColumn("_chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)).cast("bigint"))
+    inner = c.withColumn(
+        "_in",
+        F.sum(f).over(
+            Window.partitionBy("drone_id", "_chunk").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    totals = c.groupBy("drone_id", "_chunk").agg(F.sum(f).alias("_tot"))
+    before = totals.select(
+        "drone_id",
+        "_chunk",
+        F.coalesce(
+            F.sum("_tot").over(Window.partitionBy("drone_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    j = inner.join(before, ["drone_id", "_chunk"], "left")
+    return j.withColumn(out, (F.col("_in") + F.col("_before")).cast("bigint")).drop("_chunk", "_in", "_before")

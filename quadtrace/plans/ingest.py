@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadtrace.functions.timeparts import lateness_ms, received_ms
+from quadtrace.operators import derive
 from quadtrace.operators.messages import MESSAGE_KEY
 from quadtrace.operators.messages import distinct_messages as distinct_of
 from quadtrace.sinks.sizing import broadcast_if_small
@@ -278,3 +279,29 @@ def field_profile_of(valid: DataFrame) -> DataFrame:
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields, units and kinds of value each message type actually carries."""
     return field_profile_of(decode_entries(spark, folder))
+
+
+def flight_sessions_of(messages: DataFrame, gap_ms: int = 30_000) -> DataFrame:
+    """Flights per drone: a new flight starts when event time jumps by more than ``gap_ms``.
+
+    Input: distinct messages (drone_id, ts_ms).  Output: drone_id, flight
+    (1-based), start_ts_ms, end_ts_ms, messages.  Timestamps are first counted
+    per (drone, ts_ms); gaps and flight numbers are then found with chunked
+    scans, so a drone with a large share of the rows is never one task.
+    """
+    per_ts = messages.groupBy("drone_id", "ts_ms").agg(F.count(F.lit(1)).alias("_n"))
+    with_prev = derive.with_previous(per_ts, ["_n"])
+    flagged = with_prev.withColumn(
+        "_new", F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev.ts_ms") > F.lit(gap_ms))
+    ).drop("_prev")
+    numbered = derive.running_count(flagged, "_new", "flight")
+    return numbered.groupBy("drone_id", "flight").agg(
+        F.min("ts_ms").alias("start_ts_ms"),
+        F.max("ts_ms").alias("end_ts_ms"),
+        F.sum("_n").alias("messages"),
+    )
+
+
+def flight_sessions(spark: SparkSession, folder: str, gap_ms: int = 30_000) -> DataFrame:
+    """Each drone's feed split into flights at event-time gaps longer than 30 s."""
+    return flight_sessions_of(distinct_of(decode_entries(spark, folder)), gap_ms)

@@ -34,6 +34,7 @@ JOBS = {
     "link_latency_quantiles": (ingest.link_latency_quantiles, None),
     "late_line_quarantine": (ingest.late_line_quarantine, None),
     "ingest_quality_gate": (ingest.ingest_quality_gate, None),
+    "flight_sessions": (ingest.flight_sessions, ["drone_id", "flight"]),
     "naive_bump_events": (bumps.naive_bump_events, DRONE_TS),
     "outlier_bump_events": (bumps.outlier_bump_events, DRONE_TS),
     "normalized_bump_events": (bumps.normalized_bump_events, DRONE_TS),

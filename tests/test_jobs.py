@@ -281,3 +281,38 @@ def test_range_rejects_and_pairs_match_brute_force(spark, odd_folder, odd_entrie
     pairs = bf.nearest({k: v for k, v in des.items()}, bf.attitude(ents), 250)
     got = {(r.drone_id, r.ts_ms): (r.a_roll, r.a_pitch, r.a_yaw) for r in series.desired_actual_attitude_table(spark, odd_folder).collect()}
     assert got == {k: rpy for k, (_, rpy) in pairs.items()}
+
+
+def test_flight_sessions_match_brute_force(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    msgs = {(d, m) for d, _, m in ents}
+    per = defaultdict(list)
+    for d, m in msgs:
+        per[d].append(m[0])
+    expected = set()
+    for d, ts in per.items():
+        ts.sort()
+        start, count, flight, prev = ts[0], 0, 1, None
+        for t in ts:
+            if prev is not None and t - prev > 30_000:
+                expected.add((d, flight, start, prev, count))
+                flight, start, count = flight + 1, t, 0
+            count += 1
+            prev = t
+        expected.add((d, flight, start, prev, count))
+    got = {tuple(r) for r in ingest.flight_sessions(spark, odd_folder).collect()}
+    assert got == expected
+
+
+def test_running_count_across_chunks(spark):
+    from quadtrace.operators import derive
+
+    rows = [("a", t, t % 7 == 0) for t in range(0, 5000, 13)] + [("b", t, t % 5 == 0) for t in range(0, 3000, 11)]
+    df = spark.createDataFrame(rows, "drone_id string, ts_ms bigint, f boolean")
+    got = {(r.drone_id, r.ts_ms): r.c for r in derive.running_count(df, "f", "c", chunk_ms=300).collect()}
+    for d in "ab":
+        total = 0
+        for dd, t, f in rows:
+            if dd == d:
+                total += f
+                assert got[(d, t)] == total
