@@ -218,7 +218,7 @@ def catalog_by_type(catalog: DataFrame) -> DataFrame:
     """One row per message type: object_id and its declared fields."""
     c = catalog.dropDuplicates(["entry_name", "field_name"])
     return c.groupBy("entry_name").agg(
-        F.first("object_id").alias("object_id"),
+        F.min("object_id").alias("object_id"),
         F.collect_list(F.struct("field_name", "unit", "field_type", "n_values", "enum_options")).alias("fields"),
     )
 
