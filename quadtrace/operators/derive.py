@@ -5,7 +5,9 @@ a large share of all rows.  The series is therefore cut into time chunks:
 differences inside a chunk come from ``lag`` over ``(drone_id, chunk)``;
 the first row of each chunk takes its predecessor from the last row of the
 nearest earlier non-empty chunk, found on a table with one row per chunk.
-Only those first rows take part in the join.
+Only those first rows take part in the join.  The input is read twice (rows
+and chunk boundaries), so it is first written to the shared checkpoint
+folder; the work upstream of it runs once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadtrace.session import cut_lineage
+
 DEFAULT_CHUNK_MS = 600_000
 
 
@@ -24,12 +28,12 @@ def with_previous(df: DataFrame, values: Sequence[str], chunk_ms: int = DEFAULT_
     ``df`` holds one row per (drone_id, ts_ms).  The first row of a drone
     gets a NULL ``_prev``.
     """
+    df = cut_lineage(df)
     row = F.struct(F.col("ts_ms"), *[F.col(v) for v in values])
     chunked = df.withColumn("_chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)).cast("bigint")).withColumn("_row", row)
-    inner = chunked.withColumn(
-        "_prev", F.lag("_row").over(Window.partitionBy("drone_id", "_chunk").orderBy("ts_ms"))
-    )
-    lasts = chunked.groupBy("drone_id", "_chunk").agg(F.max_by("_row", F.col("ts_ms")).alias("_last"))
+    w = Window.partitionBy("drone_id", "_chunk").orderBy("ts_ms")
+    inner = chunked.withColumn("_prev", F.lag("_row").over(w)).withColumn("_is_last", F.lead("ts_ms").over(w).isNull())
+    lasts = inner.where("_is_last").select("drone_id", "_chunk", F.col("_row").alias("_last"))
     carried = lasts.select(
         "drone_id",
         "_chunk",
@@ -38,7 +42,7 @@ def with_previous(df: DataFrame, values: Sequence[str], chunk_ms: int = DEFAULT_
     firsts = inner.where(F.col("_prev").isNull()).drop("_prev")
     firsts = firsts.join(carried, ["drone_id", "_chunk"], "left").withColumnRenamed("_carry", "_prev")
     rest = inner.where(F.col("_prev").isNotNull())
-    return rest.unionByName(firsts).drop("_chunk", "_row")
+    return rest.unionByName(firsts).drop("_chunk", "_row", "_is_last")
 
 
 def derivative(
@@ -67,14 +71,14 @@ def running_count(df: DataFrame, flag: str, out: str, chunk_ms: int = DEFAULT_CH
     per chunk.
     """
     f = F.when(F.col(flag), 1).otherwise(0)
-    c = df.withColumn("_chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)).cast("bigint"))
+    c = cut_lineage(df).withColumn("_chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)).cast("bigint"))
     inner = c.withColumn(
         "_in",
         F.sum(f).over(
             Window.partitionBy("drone_id", "_chunk").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    totals = c.groupBy("drone_id", "_chunk").agg(F.sum(f).alias("_tot"))
+    totals = inner.groupBy("drone_id", "_chunk").agg(F.max("_in").alias("_tot"))
     before = totals.select(
         "drone_id",
         "_chunk",

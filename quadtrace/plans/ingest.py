@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadtrace.functions.timeparts import lateness_ms, received_ms
 from quadtrace.operators import derive
 from quadtrace.operators.messages import MESSAGE_KEY
+from quadtrace.session import cut_lineage
 from quadtrace.operators.messages import distinct_messages as distinct_of
 from quadtrace.sinks.sizing import broadcast_if_small
 from quadtrace.sources import decode
@@ -119,9 +120,10 @@ def out_of_order(timing: DataFrame, chunk_ms: int = 600_000) -> DataFrame:
     rec = received_ms(F.col("received_at"))
     rec_us = F.unix_micros(F.col("received_at"))
     t = timing.select("drone_id", "ts_ms", rec_us.alias("_rus"), F.floor(rec / F.lit(chunk_ms)).cast("bigint").alias("_chunk"))
+    t = cut_lineage(t)
     w = Window.partitionBy("drone_id", "_chunk").orderBy("_rus").rangeBetween(Window.unboundedPreceding, -1)
     inner = t.withColumn("_max_in", F.max("ts_ms").over(w))
-    chunk_max = t.groupBy("drone_id", "_chunk").agg(F.max("ts_ms").alias("_cmax"))
+    chunk_max = inner.groupBy("drone_id", "_chunk").agg(F.max("ts_ms").alias("_cmax"))
     before = chunk_max.select(
         "drone_id",
         "_chunk",

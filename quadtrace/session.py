@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC event times and adaptive execution, which
 # coalesces small shuffle partitions and splits skewed join partitions.
@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/quadtrace/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and reads it back.
+
+    Used where a plan reads the same intermediate result twice: the upstream
+    work (decoding, extraction) then runs once, and a lost executor does not
+    force it to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
