@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadtrace.functions.text import event_line, shortest_decimal
 from quadtrace.functions.timeparts import window_start
-from quadtrace.operators import align, detect, measures
+from quadtrace.operators import align, derive, detect, measures
 from quadtrace.plans.common import received_entries
 
 ACCEL_TYPES = ["AccelSensor"]
@@ -235,6 +235,43 @@ def bump_summary_per_drone(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incidents(bumps: DataFrame, gap_ms: int = 10_000) -> DataFrame:
+    """Groups a drone's bumps into incidents: a gap above ``gap_ms`` starts a new one.
+
+    Input: drone_id, ts_ms, axis_accel (one per drone and bucket).  Output:
+    drone_id, incident (1-based), start_ts_ms, end_ts_ms, bumps,
+    strongest_axis_accel and strongest_ts_ms (largest |axis_accel|, ties to
+    the earliest).  Gaps and numbering use the chunked scans of
+    :mod:`quadtrace.operators.derive`, so no task holds a whole drone.
+    """
+    prev = derive.with_previous(bumps.select("drone_id", "ts_ms", "axis_accel"), ["axis_accel"])
+    flagged = prev.withColumn(
+        "_new", F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev.ts_ms") > F.lit(gap_ms))
+    ).drop("_prev")
+    numbered = derive.running_count(flagged, "_new", "incident")
+    v = F.col("axis_accel")
+    strongest = F.max_by(F.struct(v.alias("a"), F.col("ts_ms").alias("t")), F.struct(F.abs(v), -F.col("ts_ms")))
+    return (
+        numbered.groupBy("drone_id", "incident")
+        .agg(
+            F.min("ts_ms").alias("start_ts_ms"),
+            F.max("ts_ms").alias("end_ts_ms"),
+            F.count(F.lit(1)).alias("bumps"),
+            strongest.alias("_s"),
+        )
+        .select(
+            "drone_id", "incident", "start_ts_ms", "end_ts_ms", "bumps",
+            F.col("_s.a").alias("strongest_axis_accel"), F.col("_s.t").alias("strongest_ts_ms"),
+        )
+    )
+
+
+def bump_clusters(spark: SparkSession, folder: str, gap_ms: int = 10_000) -> DataFrame:
+    """The flagship's grouped bumps gathered into incidents of bumps at most 10 s apart."""
+    found = normalized(received_entries(spark, folder, ROTATION_TYPES)).select("drone_id", "ts_ms", "axis_accel")
+    return incidents(found, gap_ms)
+
+
 def peak_documents(peak_rows: DataFrame, window_ms: int = 2000) -> DataFrame:
     """One compact JSON document per drone and window listing its peaks by time.
 

@@ -42,6 +42,7 @@ JOBS = {
     "first_fallback_normalized_bumps": (bumps.first_fallback_normalized_bumps, DRONE_TS),
     "strongest_bumps": (bumps.strongest_bumps, None),
     "bump_summary_per_drone": (bumps.bump_summary_per_drone, None),
+    "bump_clusters": (bumps.bump_clusters, ["drone_id", "incident"]),
     "peaks_table": (bumps.peaks_table, DRONE_TS),
     "grouped_peaks_table": (bumps.grouped_peaks_table, ["drone_id", "event_time"]),
     "document_export": (bumps.document_export, None),

@@ -316,3 +316,25 @@ def test_running_count_across_chunks(spark):
             if dd == d:
                 total += f
                 assert got[(d, t)] == total
+
+
+def test_bump_clusters_match_brute_force(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    per = defaultdict(list)
+    for (d, ts), a in bf.normalized(ents).items():
+        per[d].append((ts, a))
+    expected = set()
+    for d, items in per.items():
+        items.sort()
+        groups, cur = [], [items[0]]
+        for prev, nxt in zip(items, items[1:]):
+            if nxt[0] - prev[0] > 10_000:
+                groups.append(cur)
+                cur = []
+            cur.append(nxt)
+        groups.append(cur)
+        for i, g in enumerate(groups, 1):
+            best = max(g, key=lambda x: (abs(x[1]), -x[0]))
+            expected.add((d, i, g[0][0], g[-1][0], len(g), best[1], best[0]))
+    got = {tuple(r) for r in bumps.bump_clusters(spark, odd_folder).collect()}
+    assert got == expected
