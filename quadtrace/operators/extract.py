@@ -53,9 +53,21 @@ def keyed_angles(messages: DataFrame) -> DataFrame:
     return out.select("drone_id", "ts_ms", "pitch", "roll", "yaw")
 
 
-def attitude(entries: DataFrame) -> DataFrame:
-    """Keyed measured attitude in degrees: drone_id, ts_ms, pitch, roll, yaw."""
-    return keyed_angles(attitude_messages(entries))
+def attitude(entries: DataFrame, strict: bool = False) -> DataFrame:
+    """Keyed measured attitude in degrees: drone_id, ts_ms, pitch, roll, yaw.
+
+    With ``strict`` an angle beyond +-180 degrees fails the job instead of
+    dropping the message.
+    """
+    if not strict:
+        return keyed_angles(attitude_messages(entries))
+    rows = measures.unpack(
+        measures.measure_rows(entries, [measures.ATT], in_range=False), measures.ATT, ["drone_id", "received_at", "ts_ms"]
+    )
+    bad = ~within_attitude_range(F.col("roll"), F.col("pitch"), F.col("yaw"))
+    message = F.concat(F.lit("attitude out of range: "), F.col("drone_id"), F.lit(" at "), F.col("ts_ms").cast("string"))
+    checked = rows.withColumn("roll", F.when(bad, F.raise_error(message)).otherwise(F.col("roll")))
+    return keyed_angles(checked)
 
 
 def desired_messages(entries: DataFrame) -> DataFrame:

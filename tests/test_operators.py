@@ -224,3 +224,12 @@ def test_writers_refuse_to_replace_and_upsert_by_key(spark, tmp_path):
     docs = spark.createDataFrame([('{"a":1}',), ('{"b":2}',)], "document string")
     files.write_documents(docs, str(tmp_path / "docs"))
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "docs")).collect()) == ['{"a":1}', '{"b":2}']
+
+
+def test_strict_attitude_range_fails_the_job(spark):
+    good = entries_of(spark, [attitude(BASE_MS, 1.0, 2.0, 3.0)])
+    assert extract.attitude(good, strict=True).count() == 1
+    bad = entries_of(spark, [attitude(BASE_MS, 1.0, 2.0, 3.0), attitude(BASE_MS + 1, 181.0, 0.0, 0.0)])
+    assert extract.attitude(bad).count() == 1
+    with pytest.raises(Exception, match="out of range"):
+        extract.attitude(bad, strict=True).collect()
