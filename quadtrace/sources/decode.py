@@ -83,7 +83,8 @@ _BAD_TYPE = f"""(
         OR exists(f.vals, x -> x IS NULL OR NOT {_kind_is('x.name', 'STRING')}))
 )"""
 
-# A number keeps its exact decimal text until the single cast to double.
+# A number keeps its exact decimal text until the single cast to double;
+# __OTHER__ is what a value that is not a number becomes (NULL, or 0.0).
 _TYPED_FIELDS = """
 transform(_fv, f -> named_struct(
   'name', variant_get(f.name, '$', 'string'),
@@ -94,13 +95,16 @@ transform(_fv, f -> named_struct(
       y -> named_struct(
         'name', variant_get(y.n, '$', 'string'),
         'value', CASE WHEN y.k IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith(y.k, 'DECIMAL')
-                      THEN CAST(variant_get(y.v, '$', 'string') AS DOUBLE) END,
+                      THEN CAST(variant_get(y.v, '$', 'string') AS DOUBLE) ELSE __OTHER__ END,
         'text', CASE WHEN y.k = 'STRING' THEN variant_get(y.v, '$', 'string') END))))
 """
 
 
+NON_NUMERIC = {"null": "CAST(NULL AS DOUBLE)", "zero": "0.0D"}
+
+
 def _decode_envelope(
-    df: DataFrame, variant: Column, path: str, structure_ok: Column, blank: Column
+    df: DataFrame, variant: Column, path: str, structure_ok: Column, blank: Column, non_numeric: str = "null"
 ) -> DataFrame:
     """Adds ``reason`` and the typed message columns from a message variant.
 
@@ -126,7 +130,7 @@ def _decode_envelope(
         "id": F.when(valid, F.expr("variant_get(_env.id, '$', 'string')")),
         "instance": F.when(valid, F.expr("variant_get(_env.instance, '$', 'bigint')")),
         "setting": F.when(valid, F.expr("variant_get(_env.setting, '$', 'boolean')")),
-        "fields": F.when(valid, F.expr(_TYPED_FIELDS)).cast(FIELDS),
+        "fields": F.when(valid, F.expr(_TYPED_FIELDS.replace("__OTHER__", NON_NUMERIC[non_numeric]))).cast(FIELDS),
     }
     return with_columns_once(staged, typed).drop("_blank", "_ok", "_env", "_fv")
 
@@ -148,11 +152,14 @@ def may_carry(line: Column, names: Iterable[str]) -> Column:
     return cond
 
 
-def decode_text(df: DataFrame, text_col: str = "line") -> DataFrame:
+def decode_text(df: DataFrame, text_col: str = "line", non_numeric: str = "null") -> DataFrame:
     """Decodes the JSON text in ``text_col``; adds reason and message columns.
 
     Valid rows have a NULL reason and typed ``ts_ms, name, id, instance,
     setting, fields``; rejected rows have a reason and NULL message columns.
+    ``non_numeric="zero"`` gives values that are not JSON numbers the value
+    0.0 instead of NULL (their ``text`` is kept either way), for consumers
+    that expect every value to be a number.
     """
     t = trim_json_blanks(F.col(text_col))
     staged = with_columns_once(
@@ -169,6 +176,7 @@ def decode_text(df: DataFrame, text_col: str = "line") -> DataFrame:
         "$.k",
         F.col("_w").isNotNull() & whole,
         F.col("_t") == F.lit(""),
+        non_numeric,
     )
     return out.drop("_t", "_w", "_whole")
 
@@ -178,7 +186,7 @@ def decode_variants(df: DataFrame, variant_col: str) -> DataFrame:
     return _decode_envelope(df, F.col(variant_col), "$", F.lit(True), F.lit(False))
 
 
-def decode_lines(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+def decode_lines(lines: DataFrame, names: Iterable[str] | None = None, non_numeric: str = "null") -> DataFrame:
     """Decodes received lines: drone_id, received_at, line, reason + entry columns.
 
     With ``names``, lines that cannot carry one of those message types are
@@ -187,7 +195,7 @@ def decode_lines(lines: DataFrame, names: Iterable[str] | None = None) -> DataFr
     src = lines.select("drone_id", "received_at", "line")
     if names is not None:
         src = src.where(may_carry(F.col("line"), list(names)))
-    return decode_text(src, "line")
+    return decode_text(src, "line", non_numeric)
 
 
 def entries(decoded: DataFrame) -> DataFrame:

@@ -111,3 +111,10 @@ def test_recordings_in_three_layouts(spark):
     assert (1, 2, "not_json") in bad
     assert (4, None, "not_json_array") in bad and (5, None, "not_json_array") in bad
     assert (6, 2, "not_json") in bad
+
+
+def test_non_numeric_values_as_zero(spark):
+    line = message("X", [field("v", "", 1.5, "On", True, None)], BASE_MS)
+    df = lines_df(spark, [("d1", BASE_MS, line)])
+    row = decode.entries(decode.decode_lines(df, non_numeric="zero")).collect()[0]
+    assert [(v.value, v.text) for v in row.fields[0]["values"]] == [(1.5, None), (0.0, "On"), (0.0, None), (0.0, None)]
