@@ -338,3 +338,70 @@ def test_bump_clusters_match_brute_force(spark, odd_folder, odd_entries):
             expected.add((d, i, g[0][0], g[-1][0], len(g), best[1], best[0]))
     got = {tuple(r) for r in bumps.bump_clusters(spark, odd_folder).collect()}
     assert got == expected
+
+
+def test_histories_bounds_and_window_stats(spark, odd_folder, odd_entries):
+    from quadtrace.operators import align
+
+    ents, _ = odd_entries
+    att = bf.attitude(ents)
+    hist = series.attitude_history(spark, odd_folder)
+    rows = hist.collect()
+    expected = defaultdict(list)
+    for (d, ts), rpy in att.items():
+        expected[(d, ts - ts % 2000)].append((ts, *rpy))
+    assert {(r.drone_id, r.window_start_ms): [tuple(h) for h in r.history] for r in rows} == {k: sorted(v) for k, v in expected.items()}
+    bounds = {tuple(r) for r in series.attitude_window_bounds(spark, odd_folder).collect()}
+    assert bounds == {(d, w, len(v), min(v)[0], max(v)[0]) for (d, w), v in expected.items()}
+    assert {tuple(r) for r in align.history_bounds(hist).collect()} == bounds
+    stats = {(r.drone_id, r.window_start_ms): r for r in series.vertical_accel_window_stats(spark, odd_folder).collect()}
+    per = defaultdict(list)
+    for (d, ts), v in bf.acceleration(ents).items():
+        per[(d, ts - ts % 2000)].append(v[2])
+    assert stats.keys() == per.keys()
+    for k, zs in per.items():
+        r = stats[k]
+        assert r.n == len(zs) and r.min_z == min(zs) and r.max_z == max(zs)
+        assert math.isclose(r.mean_z, sum(zs) / len(zs), rel_tol=1e-12)
+        assert (r.stddev_z is None) if len(zs) == 1 else math.isclose(r.stddev_z, bf.statistics.stdev(zs), rel_tol=1e-9)
+
+
+def test_message_rates_and_tracking_error(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    msgs = {(d, m) for d, _, m in ents}
+    per = defaultdict(list)
+    for d, m in msgs:
+        per[(d, m[1], m[0] - m[0] % 60_000)].append(m[0])
+    got = {(r.drone_id, r.name, r.minute_start_ms): (r.messages, r.first_ts_ms, r.last_ts_ms) for r in ingest.message_rates(spark, odd_folder).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in per.items()}
+    des = {k: max(v)[1] for k, v in bf.desired(ents).items()}
+    pairs = bf.nearest(des, bf.attitude(ents), 250)
+    acc = defaultdict(list)
+    for (d, ts), (_, (ar, ap, ay)) in pairs.items():
+        dr, dp, dy, _t = des[(d, ts)]
+        e = (dy - ay + 180.0) % 360.0 - 180.0
+        acc[(d, ts - ts % 60_000)].append((abs(dr - ar), abs(dp - ap), abs(e)))
+    got = {(r.drone_id, r.minute_start_ms): r for r in series.attitude_tracking_error(spark, odd_folder).collect()}
+    assert got.keys() == acc.keys()
+    for k, items in acc.items():
+        r = got[k]
+        assert r.pairs == len(items)
+        for value, i in [(r.mae_roll, 0), (r.mae_pitch, 1), (r.mae_yaw, 2)]:
+            assert math.isclose(value, sum(x[i] for x in items) / len(items), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_document_export_round_trips(spark, small_folder):
+    import json
+
+    peaks = bumps.peaks_table(spark, small_folder).collect()
+    docs = bumps.document_export(spark, small_folder).collect()
+    seen = set()
+    for r in docs:
+        doc = json.loads(r.document)
+        assert list(doc) == ["drone_id", "window_start_ms", "peaks"]
+        assert (doc["drone_id"], doc["window_start_ms"]) == (r.drone_id, r.window_start_ms)
+        assert [p["ts_ms"] for p in doc["peaks"]] == sorted(p["ts_ms"] for p in doc["peaks"]) and len(doc["peaks"]) == r.peaks
+        assert " " not in r.document
+        for p in doc["peaks"]:
+            seen.add((doc["drone_id"], p["ts_ms"], p["axis_accel"]))
+    assert seen == {(p.drone_id, p.ts_ms, p.axis_accel) for p in peaks}
