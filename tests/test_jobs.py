@@ -405,3 +405,18 @@ def test_document_export_round_trips(spark, small_folder):
         for p in doc["peaks"]:
             seen.add((doc["drone_id"], p["ts_ms"], p["axis_accel"]))
     assert seen == {(p.drone_id, p.ts_ms, p.axis_accel) for p in peaks}
+
+
+def test_jobs_read_a_stored_entries_table_when_present(spark, small_folder, tmp_path):
+    from quadtrace.plans import common
+
+    out = str(tmp_path / "decoded")
+    common.write_entries(spark, small_folder, out)
+    direct = bumps.normalized(common.received_entries(spark, small_folder, bumps.ROTATION_TYPES)).collect()
+    stored = common.received_entries(spark, out, bumps.ROTATION_TYPES)
+    plan = spark._jvm.PythonSQLUtils.explainString(stored._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [name" in plan and "AccelSensor" in plan
+    assert sorted(bumps.normalized(stored).collect()) == sorted(direct)
+    all_entries = common.received_entries(spark, out)
+    assert all_entries.columns == common.ENTRY_COLUMNS
+    assert all_entries.count() == common.received_entries(spark, small_folder).count()
