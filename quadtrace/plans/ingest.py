@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quadtrace.functions.timeparts import lateness_ms, received_ms
 from quadtrace.operators import derive
 from quadtrace.operators.messages import MESSAGE_KEY
+from quadtrace.plans.common import received_entries
 from quadtrace.session import cut_lineage
 from quadtrace.operators.messages import distinct_messages as distinct_of
 from quadtrace.sinks.sizing import broadcast_if_small
@@ -46,14 +47,19 @@ def write_decoded(decoded: DataFrame, entries_path: str, rejects_path: str) -> N
         decoded.unpersist()
 
 
+def valid_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines as entries, from the folder's decoded entries table when there is one."""
+    return received_entries(spark, folder)
+
+
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of each drone once, with first/last receipt time and copy count."""
-    return distinct_of(decode_entries(spark, folder))
+    return distinct_of(valid_entries(spark, folder))
 
 
 def message_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per drone, message type and event-time minute."""
-    m = distinct_of(decode_entries(spark, folder))
+    m = distinct_of(valid_entries(spark, folder))
     return (
         m.withColumn("minute_start_ms", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(60_000)))
         .groupBy("drone_id", "name", "minute_start_ms")
@@ -63,7 +69,7 @@ def message_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _valid_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines with their lateness; only the envelope matters here."""
-    e = decode_entries(spark, folder)
+    e = valid_entries(spark, folder)
     return e.select("drone_id", "received_at", "ts_ms", "name", lateness_ms(F.col("received_at"), F.col("ts_ms")).alias("lateness_ms"))
 
 
@@ -244,7 +250,7 @@ def catalog_deviations(valid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def validate_against_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every deviation of valid lines from the declared wire schema."""
-    return catalog_deviations(decode_entries(spark, folder), message_catalog(spark, folder))
+    return catalog_deviations(valid_entries(spark, folder), message_catalog(spark, folder))
 
 
 def field_profile_of(valid: DataFrame) -> DataFrame:
@@ -280,7 +286,7 @@ def field_profile_of(valid: DataFrame) -> DataFrame:
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields, units and kinds of value each message type actually carries."""
-    return field_profile_of(decode_entries(spark, folder))
+    return field_profile_of(valid_entries(spark, folder))
 
 
 def flight_sessions_of(messages: DataFrame, gap_ms: int = 30_000) -> DataFrame:
@@ -306,4 +312,4 @@ def flight_sessions_of(messages: DataFrame, gap_ms: int = 30_000) -> DataFrame:
 
 def flight_sessions(spark: SparkSession, folder: str, gap_ms: int = 30_000) -> DataFrame:
     """Each drone's feed split into flights at event-time gaps longer than 30 s."""
-    return flight_sessions_of(distinct_of(decode_entries(spark, folder)), gap_ms)
+    return flight_sessions_of(distinct_of(valid_entries(spark, folder)), gap_ms)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadtrace.operators.messages import MESSAGE_KEY
 from quadtrace.plans import bumps
-from quadtrace.plans.ingest import decode_entries
+from quadtrace.plans.ingest import valid_entries
 from quadtrace.sources.recordings import recording_entries
 from quadtrace.sources.tables import flight_recordings
 
@@ -49,7 +49,7 @@ def backfill(live: DataFrame, recorded: DataFrame) -> DataFrame:
 
 def backfill_from_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """The live message set with messages only the recordings hold merged in."""
-    return backfill(decode_entries(spark, folder), recording_entries(flight_recordings(spark, folder)))
+    return backfill(valid_entries(spark, folder), recording_entries(flight_recordings(spark, folder)))
 
 
 def merge_backfill(spark: SparkSession, merged: DataFrame, path: str) -> int:
@@ -99,4 +99,4 @@ def reconciliation(recordings: DataFrame, live: DataFrame) -> DataFrame:
 
 def recording_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each recording's messages the link delivered and how many only it holds."""
-    return reconciliation(flight_recordings(spark, folder), decode_entries(spark, folder))
+    return reconciliation(flight_recordings(spark, folder), valid_entries(spark, folder))
