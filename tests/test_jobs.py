@@ -420,3 +420,17 @@ def test_jobs_read_a_stored_entries_table_when_present(spark, small_folder, tmp_
     all_entries = common.received_entries(spark, out)
     assert all_entries.columns == common.ENTRY_COLUMNS
     assert all_entries.count() == common.received_entries(spark, small_folder).count()
+
+
+def test_runner_writes_keyed_results_idempotently(spark, small_folder, tmp_path, capsys):
+    from quadtrace.plans import run
+    from quadtrace.sinks import files
+
+    out = str(tmp_path / "naive")
+    run.run(spark, "naive_bump_events", small_folder, out)
+    run.run(spark, "naive_bump_events", small_folder, out)
+    printed = [line for line in capsys.readouterr().out.splitlines() if "BUMP DETECTED" in line]
+    expected = bumps.naive_bump_events(spark, small_folder)
+    table = files.keyed_table_for(expected, out, ["drone_id", "ts_ms"]).read()
+    assert sorted(table.collect()) == sorted(expected.collect())
+    assert len(printed) == 2 * expected.count()
