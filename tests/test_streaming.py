@@ -80,3 +80,18 @@ def test_ingest_stream_writes_each_line_once(spark, small_folder, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     lines = telemetry_lines(spark, small_folder).count()
     assert got.count() + jobs.read_batches(spark, rej).count() == lines
+
+
+def test_quarantine_stream_equals_batch_quarantine(spark, small_folder, tmp_path):
+    from quadtrace.plans import ingest
+
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    rej, late = str(tmp_path / "rejects"), str(tmp_path / "late")
+    parts = _land_in_order(spark, small_folder, landing)
+    _run_twice(parts, landing, lambda: [jobs.start_quarantine(spark, landing, rej, late, ckpt, files_per_batch=1)])
+    got_rej = jobs.read_batches(spark, rej)
+    exp_rej = ingest.rejected_lines(spark, small_folder)
+    assert sorted(got_rej.collect()) == sorted(exp_rej.collect())
+    got_late = jobs.read_batches(spark, late).where(F.col("drone_id") != "uav-flush")
+    exp_late = ingest.late_line_quarantine(spark, small_folder)
+    assert sorted(got_late.collect()) == sorted(exp_late.select(*got_late.columns).collect())
