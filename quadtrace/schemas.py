@@ -43,8 +43,3 @@ ATTITUDE = T.StructType(
         T.StructField("yaw", T.DoubleType()),
     ]
 )
-
-# Tables in the shape they are stored and read.
-TABLE_SCHEMAS = {
-    "telemetry_lines": TELEMETRY_LINES,
-}

@@ -434,3 +434,17 @@ def test_runner_writes_keyed_results_idempotently(spark, small_folder, tmp_path,
     table = files.keyed_table_for(expected, out, ["drone_id", "ts_ms"]).read()
     assert sorted(table.collect()) == sorted(expected.collect())
     assert len(printed) == 2 * expected.count()
+
+
+def test_two_frame_alignment_agrees_with_the_one_pass_job(spark, small_folder):
+    from quadtrace.operators import align, extract
+    from quadtrace.plans.common import received_entries
+
+    e = received_entries(spark, small_folder, ["AccelSensor", "AttitudeState", "ActuatorDesired"])
+    two = align.earth_frame(extract.acceleration(e), extract.attitude(e), 5000)
+    one = series.earth_frame_acceleration(spark, small_folder)
+    a = {(r.drone_id, r.ts_ms): (r.attitude_ts_ms, r.z) for r in two.collect()}
+    b = {(r.drone_id, r.ts_ms): (r.attitude_ts_ms, r.z) for r in one.collect()}
+    assert a == b
+    pairs = align.desired_vs_actual(extract.desired_attitude(e), extract.attitude(e), 250)
+    assert sorted(pairs.collect()) == sorted(series.desired_actual_attitude_table(spark, small_folder).collect())
