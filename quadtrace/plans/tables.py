@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from quadtrace.functions.timeparts import lateness_ms, window_start
 from quadtrace.operators import align, detect, extract, measures
 from quadtrace.plans import bumps
+from quadtrace.plans.common import stored_entries
 from quadtrace.session import scratch_folder
 from quadtrace.sinks.keyed import KeyedTable
 from quadtrace.sources import decode
@@ -230,10 +231,22 @@ def upsert_keyed(
         k.unpersist()
 
 
+def _flow_entries(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Entries of the message types the flow needs: the folder's decoded table
+    when present, else the lines decoded once and staged under ``out``."""
+    stored = stored_entries(spark, folder)
+    if stored is not None:
+        return stored.where(F.col("name").isin(FLOW_TYPES))
+    return decode_and_stage(spark, telemetry_lines(spark, folder), f"{out}/staging")
+
+
 def complete_flow(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The complete flow once over all received lines, into fresh tables."""
     out = out or scratch_folder(spark, "complete_flow")
-    return run_complete_flow(spark, telemetry_lines(spark, folder), out)
+    entries = _flow_entries(spark, folder, out)
+    tables = open_tables(spark, f"{out}/tables")
+    upsert_keyed(tables, entries, max(t.next_batch_id() for t in tables.values()))
+    return table_counts(spark, tables)
 
 
 def off_time_windows(entries: DataFrame, limit_ms: int = 2000) -> DataFrame:
@@ -278,7 +291,7 @@ def late_data_reconcile(
     The lines are decoded once; both steps read the staged entries.
     """
     out = out or scratch_folder(spark, "late_data_reconcile")
-    entries = decode_and_stage(spark, telemetry_lines(spark, folder), f"{out}/staging")
+    entries = _flow_entries(spark, folder, out)
     late = lateness_ms(F.col("received_at"), F.col("ts_ms"))
     tables = open_tables(spark, f"{out}/tables")
     on_time = entries.where((late >= -limit_ms) & (late <= limit_ms))

@@ -448,3 +448,13 @@ def test_two_frame_alignment_agrees_with_the_one_pass_job(spark, small_folder):
     assert a == b
     pairs = align.desired_vs_actual(extract.desired_attitude(e), extract.attitude(e), 250)
     assert sorted(pairs.collect()) == sorted(series.desired_actual_attitude_table(spark, small_folder).collect())
+
+
+def test_complete_flow_reads_a_stored_entries_table(spark, small_folder, tmp_path):
+    from quadtrace.plans import common
+
+    decoded = str(tmp_path / "decoded")
+    common.write_entries(spark, small_folder, decoded)
+    a = {r.table_name: r.rows for r in tables.complete_flow(spark, decoded, str(tmp_path / "a")).collect()}
+    b = {r.table_name: r.rows for r in tables.complete_flow(spark, small_folder, str(tmp_path / "b")).collect()}
+    assert a == b
