@@ -224,7 +224,14 @@ def upsert_keyed(
     tables: dict[str, KeyedTable], entries: DataFrame, batch: int, replaced_windows: DataFrame | None = None
 ) -> None:
     """Extracts the keyed measures once (kept for the six writes) and upserts the tables."""
-    k = bumps.windowed_measures(measures.measure_rows(entries, FLOW_KINDS), FLOW_WINDOW_MS).persist()
+    upsert_measure_rows(tables, measures.measure_rows(entries, FLOW_KINDS), batch, replaced_windows)
+
+
+def upsert_measure_rows(
+    tables: dict[str, KeyedTable], rows: DataFrame, batch: int, replaced_windows: DataFrame | None = None
+) -> None:
+    """Upserts the six tables from per-message measure rows, keyed once for all six writes."""
+    k = bumps.windowed_measures(rows, FLOW_WINDOW_MS).persist()
     try:
         upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows)
     finally:

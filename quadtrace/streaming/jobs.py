@@ -216,8 +216,7 @@ def start_complete_flow(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            outputs = tables.flow_outputs_rows(window_rows(batch))
-            tables.upsert_outputs(keyed_tables, outputs, batch_id)
+            tables.upsert_measure_rows(keyed_tables, window_rows(batch), batch_id)
         finally:
             batch.unpersist()
 
