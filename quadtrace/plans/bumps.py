@@ -192,10 +192,12 @@ def first_fallback_normalized_bumps(spark: SparkSession, folder: str) -> DataFra
 
 
 def peaks_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Earth-frame vertical acceleration outliers found in 2 s windows (the peaks table)."""
     return peaks(received_entries(spark, folder, ROTATION_TYPES))
 
 
 def grouped_peaks_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Strongest peak per drone and 2 s bucket, keyed by its time floored to 1,500 ms."""
     return grouped_peaks(peaks(received_entries(spark, folder, ROTATION_TYPES)))
 
 
