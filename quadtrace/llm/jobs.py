@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, near_duplicates, shards, source_mix, toxicity
+from quadtrace.llm import language, near_duplicates, shards, source_mix, toxicity, warc
 
 SHARDS = 40
+ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +62,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     found = language.identified(docs, language.trained(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives every page as a WARC record and lists the records as read back from the archives."""
+    records = warc.archived(table(spark, folder, "pages"), ARCHIVE_DATE)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
