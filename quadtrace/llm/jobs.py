@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, near_duplicates, shards, source_mix, toxicity, warc
+from quadtrace.llm import language, near_duplicates, shards, source_mix, template_leaks, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -68,3 +68,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every page as a WARC record and lists the records as read back from the archives."""
     records = warc.archived(table(spark, folder, "pages"), ARCHIVE_DATE)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, word for word or with other numbers, names or units."""
+    return template_leaks.template_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
