@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, near_duplicates, shards, source_mix, template_leaks, toxicity, warc
+from quadtrace.llm import language, line_runs, near_duplicates, shards, source_mix, template_leaks, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -73,3 +73,10 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, word for word or with other numbers, names or units."""
     return template_leaks.template_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once runs of lines that occurred before are deleted."""
+    rest = line_runs.without_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
+    n_deleted = F.coalesce(F.size("deleted_lines"), F.lit(0))
+    return rest.select("doc_id", F.greatest(n_deleted, F.lit(0)).alias("n_deleted"), "deleted_lines", F.octet_length("text").alias("kept_bytes"), F.sha2("text", 256).alias("kept_sha256"))
