@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, line_runs, near_duplicates, shards, source_mix, template_leaks, toxicity, warc
+from quadtrace.llm import language, line_runs, near_duplicates, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -80,3 +80,9 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     rest = line_runs.without_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
     n_deleted = F.coalesce(F.size("deleted_lines"), F.lit(0))
     return rest.select("doc_id", F.greatest(n_deleted, F.lit(0)).alias("n_deleted"), "deleted_lines", F.octet_length("text").alias("kept_bytes"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier document already holds, and a digest of the rest."""
+    rest = repeated_bytes.without_repeated_bytes(table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
