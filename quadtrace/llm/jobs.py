@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, line_runs, near_duplicates, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
+from quadtrace.llm import language, line_runs, near_duplicates, neighbours, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier document already holds, and a digest of the rest."""
     rest = repeated_bytes.without_repeated_bytes(table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by graph search."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -147,3 +147,12 @@ def scored(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_c
     kind = dict(docs.dtypes)[id_col]
     schema = f"`{id_col}` {kind}, score double, offending array<struct<start:int,end:int,score:double>>"
     return docs.select(id_col, text_col).mapInArrow(score_batches, schema)
+
+
+def without_toxic(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that score below the limit for rejection, with all their columns.
+
+    Rows without an id are judged by their text like all others.
+    """
+    scores = scored(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), model, "row", "text")
+    return scores.where(F.col("score") < REJECT_SCORE).select("row.*")
