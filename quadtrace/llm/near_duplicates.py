@@ -16,11 +16,10 @@ costs as many comparisons as it has members.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadtrace.llm.components import connected_components
@@ -38,6 +37,7 @@ BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 # Lowest bits of two registers differ with probability (1 - similarity) / 2.
 # This many differing bits are six standard deviations above a pair at the limit.
 MAX_DIFFERING_BITS = 39
+SKETCH_BITS = ["n_shingles", "bits_a", "bits_b"]
 
 SKETCH = "id {id}, n_shingles long, set_a long, set_b long, registers binary, bits_a long, bits_b long, bands array<long>"
 
@@ -129,8 +129,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(confirm_batches, f"a {kind}, b {kind}")
 
 
-def bits_apart(a: str, b: str):
-    return F.expr(f"bit_count({a}.bits_a ^ {b}.bits_a) + bit_count({a}.bits_b ^ {b}.bits_b)")
+def may_be_similar(a: str, b: str) -> Column:
+    """Rules out pairs whose set sizes or register bits lie too far apart.
+
+    Sets at the limit differ in at most a seventh of their summed sizes, and one
+    differing shingle changes at most one register.
+    """
+    return F.expr(
+        f"""100 * least({a}n_shingles, {b}n_shingles) >= {SIMILARITY_PERCENT} * greatest({a}n_shingles, {b}n_shingles)
+        and bit_count({a}bits_a ^ {b}bits_a) + bit_count({a}bits_b ^ {b}bits_b) <= least({MAX_DIFFERING_BITS}, ({a}n_shingles + {b}n_shingles) div 7)"""
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,15 +161,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("first"))
     classes = stored(classes, "shingle_classes")
     firsts = sketches.join(classes, same_set).where("id = first").dropDuplicates(["id"])
-    members = firsts.select("id", "bits_a", "bits_b", F.explode("bands").alias("band"))
+    members = firsts.select("id", *SKETCH_BITS, F.explode("bands").alias("band"))
 
     # One member of each bucket, picked by a hash, is compared with all others.
-    pick = F.min(F.struct(F.xxhash64("band", "id").alias("order"), "id", "bits_a", "bits_b")).alias("hub")
+    pick = F.min(F.struct(F.xxhash64("band", "id").alias("order"), "id", *SKETCH_BITS)).alias("hub")
     buckets = members.groupBy("band").agg(F.count("*").alias("size"), pick).where("size > 1")
     members = stored(members.join(buckets.select("band", "hub"), "band"), "shared_bands")
-    stars = members.where(F.col("id") != F.col("hub.id")).where(
-        F.expr("bit_count(bits_a ^ hub.bits_a) + bit_count(bits_b ^ hub.bits_b)") <= MAX_DIFFERING_BITS
-    )
+    stars = members.where(F.col("id") != F.col("hub.id")).where(may_be_similar("", "hub."))
     stars = stored(stars.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(), "star_pairs")
     needed = members.select("id").distinct()
     texts = docs.join(needed, "id").join(firsts.select("id", "registers", F.col("n_shingles").alias("n")), "id")
@@ -178,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     labelled = stored(labelled.drop("hub").join(mixed.where("low != high").select("band", "main"), "band"), "mixed_bands")
     apart = labelled.where("component != main").alias("x").join(labelled.alias("y"), "band")
-    apart = apart.where("x.component != y.component and (y.component = y.main or x.id < y.id)").where(bits_apart("x", "y") <= MAX_DIFFERING_BITS)
+    apart = apart.where("x.component != y.component and (y.component = y.main or x.id < y.id)").where(may_be_similar("x.", "y."))
     rest = apart.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "other_pairs")
     if not rest.isEmpty():
