@@ -106,8 +106,8 @@ BATTERY_COLUMNS = measures.VALUE_NAMES[measures.BAT]
 
 
 def keyed_battery(messages: DataFrame) -> DataFrame:
-    """One battery row per key: latest receipt, then greatest voltage."""
-    return latest_per_key(messages, KEY, BATTERY_COLUMNS, ["received_at", "instant_voltage"])
+    """One battery row per key: latest receipt, then greatest values in column order."""
+    return latest_per_key(messages, KEY, BATTERY_COLUMNS, ["received_at", *BATTERY_COLUMNS])
 
 
 def battery(entries: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def battery_messages(entries: DataFrame) -> DataFrame:
 def barometer(entries: DataFrame) -> DataFrame:
     """Keyed barometer readings as sent: altitude_m, temperature_c, pressure_kpa."""
     cols = measures.VALUE_NAMES[measures.BARO]
-    return latest_per_key(_messages(entries, measures.BARO), KEY, cols, ["received_at", "altitude_m"])
+    return latest_per_key(_messages(entries, measures.BARO), KEY, cols, ["received_at", *cols])
 
 
 def angular_velocity(entries: DataFrame) -> DataFrame:

@@ -1,58 +1,18 @@
-"""Shared first steps of the jobs: read the received lines and decode them.
-
-Decoding is the costly step of every job.  A folder may therefore also hold
-a decoded ``entries`` table (written once by :func:`write_entries`,
-partitioned by message type); jobs then read the message types they need
-from it, pruning the other partitions, instead of parsing the lines again.
-The table must be rewritten when the lines change.
-"""
+"""The first step most jobs share: read the received lines and decode them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from quadtrace.schemas import ENTRY_COLUMNS
-from quadtrace.sources.decode import decode_lines, entries, rejects
-from quadtrace.sources.tables import table_path, telemetry_lines
-
-ENTRIES = "entries"
-REJECTS = "rejected_lines"
-
 
-def stored_entries(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The folder's decoded entries table, if there is one."""
-    try:
-        return spark.read.parquet(table_path(folder, ENTRIES)).select(*ENTRY_COLUMNS)
-    except AnalysisException:
-        return None
-
-
-def write_entries(spark: SparkSession, folder: str, out: str) -> None:
-    """Decodes the folder's lines once into new ``entries`` and ``rejected_lines`` tables in ``out``.
-
-    Entries are partitioned by message type so readers prune to the types
-    they need.  Each line is parsed once for both tables.
-    """
-    decoded = decode_lines(telemetry_lines(spark, folder)).persist()
-    try:
-        entries(decoded).write.mode("errorifexists").partitionBy("name").parquet(table_path(out, ENTRIES))
-        rejects(decoded).write.mode("errorifexists").parquet(table_path(out, REJECTS))
-    finally:
-        decoded.unpersist()
+from quadtrace.sources.decode import decode_lines, entries
+from quadtrace.sources.tables import telemetry_lines
 
 
 def received_entries(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> DataFrame:
-    """Valid received lines as typed entries, optionally only some message types.
+    """All valid received lines as typed entries, optionally only some message types.
 
-    Read from the folder's decoded entries table when present; otherwise the
-    lines are decoded, and restricting to ``names`` lets the scan skip
-    parsing lines that cannot carry those types.  Both give the same rows.
+    Restricting to ``names`` lets the scan skip parsing lines that cannot carry those types.
     """
-    stored = stored_entries(spark, folder)
-    if stored is not None:
-        return stored if names is None else stored.where(F.col("name").isin(list(names)))
     return entries(decode_lines(telemetry_lines(spark, folder), names))

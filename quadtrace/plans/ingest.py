@@ -34,21 +34,8 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return decode.rejects(decoded_lines(spark, folder))
 
 
-def write_decoded(decoded: DataFrame, entries_path: str, rejects_path: str) -> None:
-    """Writes entries and quarantine (new tables) from one pass over the lines.
-
-    The decoded rows are persisted so each line is parsed once for both outputs.
-    """
-    decoded = decoded.persist()
-    try:
-        decode.entries(decoded).write.mode("errorifexists").parquet(entries_path)
-        decode.rejects(decoded).write.mode("errorifexists").parquet(rejects_path)
-    finally:
-        decoded.unpersist()
-
-
 def valid_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines as entries, from the folder's decoded entries table when there is one."""
+    """Valid lines as entries."""
     return received_entries(spark, folder)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quadtrace.operators.messages import MESSAGE_KEY
 from quadtrace.plans import bumps
 from quadtrace.plans.ingest import valid_entries
+from quadtrace.session import cut_lineage
+from quadtrace.sources.existing import read_if_exists
 from quadtrace.sources.recordings import recording_entries
 from quadtrace.sources.tables import flight_recordings
 
@@ -53,25 +55,30 @@ def backfill_from_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_backfill(spark: SparkSession, merged: DataFrame, path: str) -> int:
-    """Merges into the versioned message table at ``path`` without duplicates.
+    """Adds the messages that the table at ``path`` lacks; returns the number of the latest addition.
 
-    Versions live in ``path/version=<n>``; the merge reads the latest version,
-    combines it with the new rows by message identity ('live' wins over
-    'recording') and writes the next version.  Nothing is deleted, and
-    re-running with the same inputs yields an identical next version.
-    Returns the version written.
+    Each addition is a partition ``version=<n>``.  A message stored as 'recording' is
+    added again when the link has delivered it since.  Re-running with the same
+    inputs adds nothing.  :func:`read_backfill` reads the table.
     """
-    try:
-        stored = spark.read.parquet(path)
-        latest = stored.agg(F.max("version")).first()[0]
-    except Exception:
-        stored, latest = None, None
-    if latest is not None:
-        current = stored.where(F.col("version") == latest).drop("version")
-        merged = current.unionByName(merged).groupBy(*MESSAGE_KEY).agg(F.min("origin").alias("origin"))
-    version = 0 if latest is None else int(latest) + 1
-    merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
-    return version
+    stored = read_if_exists(spark, path)
+    latest = -1
+    if stored is not None:
+        latest = int(stored.agg(F.max("version")).first()[0])
+        known = stored.select(*MESSAGE_KEY, F.lit(None).cast("string").alias("origin"), F.col("origin").alias("_stored"))
+        both = merged.withColumn("_stored", F.lit(None).cast("string")).unionByName(known)
+        both = both.groupBy(*MESSAGE_KEY).agg(F.min("origin").alias("origin"), F.min("_stored").alias("_stored"))
+        merged = both.where(F.col("_stored").isNull() | (F.col("origin") < F.col("_stored"))).drop("_stored")
+        merged = cut_lineage(merged)
+        if merged.isEmpty():
+            return latest
+    merged.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={latest + 1}")
+    return latest + 1
+
+
+def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The backfilled message table: every message once, 'live' if the link delivered it."""
+    return spark.read.parquet(path).groupBy(*MESSAGE_KEY).agg(F.min("origin").alias("origin"))
 
 
 def reconciliation(recordings: DataFrame, live: DataFrame) -> DataFrame:

@@ -6,9 +6,7 @@ Keyed results are upserted into a keyed table at the output path (re-running
 overwrites equal keys); other results are written as a new table, the
 document export as one JSON document per line, and event jobs also print
 their event lines.  Jobs that manage their own tables (the complete flow and
-reconciliation) write under the output path.  The ``entries`` command decodes
-the lines once into decoded entries and quarantine tables; written into the
-table folder, later jobs read them instead of parsing the lines again.
+reconciliation) write under the output path.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from quadtrace.plans import bumps, common, ingest, recordings, series, tables
+from quadtrace.plans import bumps, ingest, recordings, series, tables
 from quadtrace.session import build_session
 from quadtrace.sinks import files
 
@@ -69,7 +67,7 @@ JOBS = {
     "vertical_jerk": (series.vertical_jerk, DRONE_TS),
     "attitude_rates": (series.attitude_rates, DRONE_TS),
     "battery_drain_rate": (series.battery_drain_rate, DRONE_TS),
-    "attitude_store_upsert": (tables.attitude_store_upsert, None),
+    "attitude_store_upsert": (tables.attitude_store_upsert, ["drone_id", "event_time"]),
     "scan_flight_recordings": (recordings.scan_flight_recordings, None),
     "recorded_flight_bumps": (recordings.recorded_flight_bumps, DRONE_TS),
     "backfill_from_recordings": (recordings.backfill_from_recordings, None),
@@ -80,9 +78,6 @@ SELF_WRITING = {"complete_flow": tables.complete_flow, "late_data_reconcile": ta
 
 
 def run(spark: SparkSession, job: str, folder: str, out: str) -> None:
-    if job == "entries":
-        common.write_entries(spark, folder, out)
-        return
     if job in SELF_WRITING:
         SELF_WRITING[job](spark, folder, out).show(truncate=False)
         return
@@ -92,17 +87,20 @@ def run(spark: SparkSession, job: str, folder: str, out: str) -> None:
         files.write_documents(result, out)
     elif job == "backfill_from_recordings":
         recordings.merge_backfill(spark, result, out)
+    elif job == "grouped_peaks_table":
+        tables.upsert_grouped_peaks(result, out)
     elif key is None:
         files.write_new_table(result, out)
     else:
         files.upsert_keyed(result, out, key)
     if job.endswith("_events"):
-        bumps.print_events(result.orderBy("drone_id", "ts_ms"))
+        written = files.keyed_table_for(result, out, key).read()
+        bumps.print_events(written.orderBy("drone_id", "ts_ms"))
 
 
 def main() -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=sorted([*JOBS, *SELF_WRITING, "entries"]))
+    p.add_argument("job", choices=sorted([*JOBS, *SELF_WRITING]))
     p.add_argument("folder", help="folder with the input tables (<name>.parquet)")
     p.add_argument("out", help="output path")
     p.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")

@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from quadtrace.functions.timeparts import lateness_ms, window_start
 from quadtrace.operators import align, detect, extract, measures
 from quadtrace.plans import bumps
-from quadtrace.plans.common import stored_entries
 from quadtrace.session import scratch_folder
 from quadtrace.sinks.keyed import KeyedTable
 from quadtrace.sources import decode
@@ -171,15 +170,28 @@ def upsert_outputs(
     outputs: dict[str, DataFrame],
     batch_id: int,
     replaced_windows: DataFrame | None = None,
+    **writer: str | int,
 ) -> None:
-    """Upserts each table; with ``replaced_windows`` (drone_id, window_start_ms),
+    """Upserts each table (as ``writer`` and ``rank``, if given); with ``replaced_windows`` (drone_id, window_start_ms),
     stored peaks and buckets of those windows that the new rows lack are removed."""
     for name, table in tables.items():
         deletes = None
         if replaced_windows is not None and name in ("peaks", "groupedpeaks"):
             stored = window_keys(table.stored_rows(), name)
             deletes = stored.join(replaced_windows, ["drone_id", "window_start_ms"], "left_semi")
-        table.upsert(outputs[name], batch_id, deletes)
+        table.upsert(outputs[name], batch_id, deletes, **writer)
+
+
+def upsert_grouped_peaks(grouped: DataFrame, path: str) -> None:
+    """Upserts grouped peaks into the table at ``path``, stored by 2 s bucket.
+
+    Buckets that share a floored time are resolved on reading, so the peak with
+    the later original time wins whichever was written first.
+    """
+    key, schema, resolve = TABLES["groupedpeaks"]
+    table = KeyedTable(grouped.sparkSession, path, key, schema, resolve)
+    bucket = F.floor(F.col("source_ts_ms") / F.lit(FLOW_WINDOW_MS)).cast("bigint")
+    table.upsert(grouped.withColumn("bucket", bucket), table.next_batch_id())
 
 
 def table_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFrame:
@@ -228,22 +240,18 @@ def upsert_keyed(
 
 
 def upsert_measure_rows(
-    tables: dict[str, KeyedTable], rows: DataFrame, batch: int, replaced_windows: DataFrame | None = None
+    tables: dict[str, KeyedTable], rows: DataFrame, batch: int, replaced_windows: DataFrame | None = None, **writer: str | int
 ) -> None:
     """Upserts the six tables from per-message measure rows, keyed once for all six writes."""
     k = bumps.windowed_measures(rows, FLOW_WINDOW_MS).persist()
     try:
-        upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows)
+        upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows, **writer)
     finally:
         k.unpersist()
 
 
 def _flow_entries(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Entries of the message types the flow needs: the folder's decoded table
-    when present, else the lines decoded once and staged under ``out``."""
-    stored = stored_entries(spark, folder)
-    if stored is not None:
-        return stored.where(F.col("name").isin(FLOW_TYPES))
+    """Entries of the message types the flow needs, decoded once and staged under ``out``."""
     return decode_and_stage(spark, telemetry_lines(spark, folder), f"{out}/staging")
 
 

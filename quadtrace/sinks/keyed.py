@@ -1,21 +1,30 @@
 """Keyed tables with upserts on plain Parquet.
 
-Every upsert writes its rows into the partition ``_batch=<id>`` of the
-table's folder, overwriting only that partition.  A retried or replayed batch
-therefore replaces its own earlier attempt instead of adding rows.  Readers
-keep, per key, the row of the highest batch id; a tombstone row (``_deleted``)
-removes the key.  Compaction is a plain rewrite of :meth:`KeyedTable.read`.
+Every upsert writes its rows into the partition ``_writer=<name>/_batch=<id>``
+of the table's folder, overwriting only that partition.  A retried or replayed
+batch therefore replaces its own earlier attempt instead of adding rows, and
+several writers (a stream, a second stream, a reconciliation) never overwrite
+each other's batches.  Readers keep one row per key: that of the writer with
+the highest rank, then the one written last; a tombstone row (``_deleted``)
+removes the key.  :meth:`KeyedTable.compacted` rewrites a table that has
+gathered many batches.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quadtrace.sources.existing import read_if_exists
+
+BATCH_WRITER = "batch"  # jobs that see all lines; their rows outrank those of streams
+BATCH_RANK = 1
+STREAM_RANK = 0
+
 
 class KeyedTable:
     """A keyed Parquet table at ``path``.
@@ -41,20 +50,19 @@ class KeyedTable:
         self.resolve = resolve
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, self.path)
 
-    def next_batch_id(self) -> int:
+    def next_batch_id(self, writer: str = BATCH_WRITER) -> int:
         stored = self._stored()
         if stored is None:
             return 0
-        top = stored.agg(F.max("_batch")).first()[0]
+        top = stored.where(F.col("_writer") == writer).agg(F.max("_batch")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-        """Writes ``rows`` (and tombstones for the keys in ``deletes``) as batch ``batch_id``."""
+    def upsert(
+        self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None, writer: str = BATCH_WRITER, rank: int = BATCH_RANK
+    ) -> None:
+        """Writes ``rows`` (and tombstones for the keys in ``deletes``) as batch ``batch_id`` of ``writer``."""
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             "_deleted", F.lit(False)
         )
@@ -69,10 +77,13 @@ class KeyedTable:
             )
             out = out.unionByName(tomb)
         (
-            out.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            out.withColumn("_rank", F.lit(rank))
+            .withColumn("_written_ms", F.lit(int(time.time() * 1000)).cast("bigint"))
+            .withColumn("_writer", F.lit(writer))
+            .withColumn("_batch", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
+            .partitionBy("_writer", "_batch")
             .parquet(self.path)
         )
 
@@ -81,7 +92,7 @@ class KeyedTable:
         stored = self._stored()
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        best = F.max_by(F.struct(*self.columns, "_deleted"), F.col("_batch")).alias("_r")
+        best = F.max_by(F.struct(*self.columns, "_deleted"), F.struct("_rank", "_written_ms", "_batch")).alias("_r")
         cur = stored.groupBy(*self.key).agg(best)
         cur = cur.where(~F.col("_r._deleted"))
         return cur.select(*self.key, *[F.col(f"_r.{c}").alias(c) for c in self.columns])
@@ -89,3 +100,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         cur = self.stored_rows()
         return self.resolve(cur) if self.resolve else cur
+
+    def compacted(self, path: str) -> KeyedTable:
+        """Writes the current row of every key as a new table at ``path`` and returns it.
+
+        The old table stays as it is; writers and readers move to the new path.
+        """
+        table = KeyedTable(self.spark, path, self.key, self.schema, self.resolve)
+        if table._stored() is not None:
+            raise ValueError(f"{path} already holds a table")
+        table.upsert(self.stored_rows(), 0, writer="compacted", rank=STREAM_RANK)
+        return table

@@ -217,7 +217,7 @@ def require_all_valid(decoded: DataFrame) -> None:
     first = (
         decoded.where(F.col("reason").isNotNull())
         .orderBy("received_at", "drone_id")
-        .select("drone_id", "received_at", "reason", F.substring("line", 1, 200).alias("line"))
+        .select("drone_id", "received_at", "reason", "line")
         .limit(1)
         .collect()
     )

@@ -8,32 +8,36 @@ scan, so callers select only what they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quadtrace.schemas import TELEMETRY_LINES
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer tasks than the cluster has cores.
+    """Spreads a scan that would leave most of the cluster's cores idle.
 
     Decoding is CPU-bound per row; a small table stored as one Parquet row
     group would otherwise decode in a single task.  Large inputs already scan
     in many splits and pass through unchanged (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
 def telemetry_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every received line: drone_id, received_at, source, line."""
-    return spread(read_table(spark, folder, "telemetry_lines"))
+    return spread(read_table(spark, folder, "telemetry_lines", TELEMETRY_LINES))
 
 
 def flight_recordings(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ output: no row is written twice and none is lost.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from quadtrace.operators import measures
 from quadtrace.plans import bumps, tables
 from quadtrace.schemas import TELEMETRY_LINES
 from quadtrace.sources import decode
+from quadtrace.sinks.keyed import STREAM_RANK
+from quadtrace.sources.existing import read_if_exists
 
 ON_TIME_LIMIT_MS = 2000
 
@@ -62,12 +65,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows a batch sink holds."""
-    try:
-        return spark.read.parquet(path).drop("_batch")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        return stored.drop("_batch")
+    if schema is None:
+        raise ValueError(f"no batch was written to {path} yet")
+    return spark.createDataFrame([], schema)
 
 
 def _start(df: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -208,7 +211,12 @@ def start_complete_flow(
     trigger: dict | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keeps the six keyed tables current: closed 2 s windows are upserted per micro-batch."""
+    """Keeps the six keyed tables current: closed 2 s windows are upserted per micro-batch.
+
+    The checkpoint names the writer, so another stream or a reconciliation on the
+    same tables keeps batches of its own.
+    """
+    writer = f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:16]}"
     rows = measure_rows(line_stream(spark, landing, files_per_batch), [ACC, ATT, DES, BAT], limit_ms)
     closed = close_windows(rows, tables.FLOW_WINDOW_MS, 2 * limit_ms)
     keyed_tables = tables.open_tables(spark, tables_path)
@@ -216,7 +224,7 @@ def start_complete_flow(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            tables.upsert_measure_rows(keyed_tables, window_rows(batch), batch_id)
+            tables.upsert_measure_rows(keyed_tables, window_rows(batch), batch_id, writer=writer, rank=STREAM_RANK)
         finally:
             batch.unpersist()
 

@@ -7,6 +7,7 @@ import pytest
 import bruteforce as bf
 from conftest import BASE_MS, accel, field, lines_df, message
 from quadtrace.plans import bumps, ingest, series, tables
+from quadtrace.sinks.keyed import KeyedTable
 from quadtrace.sources.decode import decode_entries
 
 
@@ -407,19 +408,43 @@ def test_document_export_round_trips(spark, small_folder):
     assert seen == {(p.drone_id, p.ts_ms, p.axis_accel) for p in peaks}
 
 
-def test_jobs_read_a_stored_entries_table_when_present(spark, small_folder, tmp_path):
-    from quadtrace.plans import common
+def test_every_job_sees_lines_that_arrive_after_a_decoded_copy_was_written(spark, small_folder, tmp_path):
+    from quadtrace.plans import ingest, run
 
-    out = str(tmp_path / "decoded")
-    common.write_entries(spark, small_folder, out)
-    direct = bumps.normalized(common.received_entries(spark, small_folder, bumps.ROTATION_TYPES)).collect()
-    stored = common.received_entries(spark, out, bumps.ROTATION_TYPES)
-    plan = spark._jvm.PythonSQLUtils.explainString(stored._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters: [name" in plan and "AccelSensor" in plan
-    assert sorted(bumps.normalized(stored).collect()) == sorted(direct)
-    all_entries = common.received_entries(spark, out)
-    assert all_entries.columns == common.ENTRY_COLUMNS
-    assert all_entries.count() == common.received_entries(spark, small_folder).count()
+    folder = str(tmp_path / "feed")
+    lines = spark.read.parquet(f"{small_folder}/telemetry_lines.parquet").limit(20)
+    lines.write.parquet(f"{folder}/telemetry_lines.parquet")
+    run.run(spark, "decode_entries", folder, f"{folder}/entries.parquet")
+    before = ingest.distinct_messages(spark, folder).count()
+    new = lines_df(spark, [("new-drone", BASE_MS, accel(BASE_MS, 0, 0, -9.8))]).select(*lines.columns)
+    new.write.mode("append").parquet(f"{folder}/telemetry_lines.parquet")
+    assert ingest.distinct_messages(spark, folder).count() == before + 1
+    assert series.raw_acceleration_table(spark, folder).where("drone_id = 'new-drone'").count() == 1
+
+
+def test_later_original_time_wins_also_when_it_arrives_first(spark, tmp_path):
+    schema = "drone_id string, event_time bigint, axis_accel double, source_ts_ms bigint"
+    path = str(tmp_path / "grouped")
+    for source in (2100, 1900):
+        tables.upsert_grouped_peaks(spark.createDataFrame([("d", 1500, float(source), source)], schema), path)
+    key, stored, resolve = tables.TABLES["groupedpeaks"]
+    rows = KeyedTable(spark, path, key, stored, resolve).read().collect()
+    assert [(r.event_time, r.source_ts_ms) for r in rows] == [(1500, 2100)]
+
+
+def test_attitude_store_is_upserted_in_place_and_backfill_adds_nothing_twice(spark, small_folder, tmp_path):
+    from quadtrace.plans import recordings, run
+    from quadtrace.sinks import files
+
+    store, messages = str(tmp_path / "store"), str(tmp_path / "messages")
+    for _ in range(2):
+        run.run(spark, "attitude_store_upsert", small_folder, store)
+        run.run(spark, "backfill_from_recordings", small_folder, messages)
+    expected = tables.attitude_store_upsert(spark, small_folder)
+    written = files.keyed_table_for(expected, store, ["drone_id", "event_time"]).read()
+    assert sorted(map(str, written.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+    assert [r.version for r in spark.read.parquet(messages).select("version").distinct().collect()] == [0]
+    assert recordings.read_backfill(spark, messages).count() == recordings.backfill_from_recordings(spark, small_folder).count()
 
 
 def test_runner_writes_keyed_results_idempotently(spark, small_folder, tmp_path, capsys):
@@ -448,13 +473,3 @@ def test_two_frame_alignment_agrees_with_the_one_pass_job(spark, small_folder):
     assert a == b
     pairs = align.desired_vs_actual(extract.desired_attitude(e), extract.attitude(e), 250)
     assert sorted(pairs.collect()) == sorted(series.desired_actual_attitude_table(spark, small_folder).collect())
-
-
-def test_complete_flow_reads_a_stored_entries_table(spark, small_folder, tmp_path):
-    from quadtrace.plans import common
-
-    decoded = str(tmp_path / "decoded")
-    common.write_entries(spark, small_folder, decoded)
-    a = {r.table_name: r.rows for r in tables.complete_flow(spark, decoded, str(tmp_path / "a")).collect()}
-    b = {r.table_name: r.rows for r in tables.complete_flow(spark, small_folder, str(tmp_path / "b")).collect()}
-    assert a == b

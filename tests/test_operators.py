@@ -8,7 +8,7 @@ from conftest import BASE_MS, accel, attitude, desired, field, lines_df, message
 from quadtrace.functions.geometry import rotate_euler_degrees
 from quadtrace.operators import align, derive, detect, extract
 from quadtrace.plans import bumps, tables
-from quadtrace.sinks.keyed import KeyedTable
+from quadtrace.sinks.keyed import STREAM_RANK, KeyedTable
 from quadtrace.sources.decode import decode_entries
 
 
@@ -209,6 +209,24 @@ def test_keyed_table_upserts_are_idempotent(spark, tmp_path):
     assert t.next_batch_id() == 3
 
 
+def test_writers_of_a_keyed_table_keep_their_own_batches(spark, tmp_path):
+    schema = tables.TABLES["peaks"][1]
+    t = KeyedTable(spark, str(tmp_path / "peaks"), ["drone_id", "ts_ms"], schema)
+
+    def rows(*values):
+        return spark.createDataFrame([("d", ts, z) for ts, z in values], schema)
+
+    t.upsert(rows((1, 1.0), (2, 1.0)), 0, writer="stream-a", rank=STREAM_RANK)
+    t.upsert(rows((2, 2.0), (9, 9.0)), t.next_batch_id())  # a reconciliation over all lines
+    t.upsert(rows((2, 3.0), (3, 3.0)), 1, writer="stream-a", rank=STREAM_RANK)
+    t.upsert(rows((4, 4.0)), 0, writer="stream-b", rank=STREAM_RANK)  # a new checkpoint starts at 0 again
+    expected = [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (9, 9.0)]
+    assert sorted((r.ts_ms, r.axis_accel) for r in t.read().collect()) == expected
+    compact = t.compacted(str(tmp_path / "compact"))
+    assert sorted((r.ts_ms, r.axis_accel) for r in compact.read().collect()) == expected
+    assert spark.read.parquet(str(tmp_path / "compact")).count() == len(expected)
+
+
 def test_writers_refuse_to_replace_and_upsert_by_key(spark, tmp_path):
     from quadtrace.sinks import files
 
