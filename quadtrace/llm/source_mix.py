@@ -57,7 +57,7 @@ def cycle_patterns(sizes: DataFrame, weights: dict[str, float] | None, block_byt
         weight = "sqrt(s.bytes)"
     else:
         pairs = ", ".join(f"struct({_quoted(k)} as k, double({float(v)}) as w)" for k, v in weights.items())
-        weight = f"coalesce(filter(array({pairs}), p -> p.k = s.source)[0].w, 0d)" if weights else "0d"
+        weight = f"coalesce(get(filter(array({pairs}), p -> p.k = s.source), 0).w, 0d)" if weights else "0d"
     plan = sizes.agg(F.array_sort(F.collect_list(F.struct("source", "bytes"))).alias("sources"))
     plan = plan.withColumn("weights", F.expr(f"transform(sources, s -> {weight})"))
     plan = plan.withColumn("all", F.expr("aggregate(weights, 0d, (a, w) -> a + w)"))
