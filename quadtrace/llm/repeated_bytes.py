@@ -69,22 +69,31 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """Each bucket that occurs, with the bytes of its part of every column."""
+    """Each bucket that occurs, with the bytes of its part of every column.
+
+    First bytes of all numbers come first, then all second ones: that compresses well.
+    """
     order = np.argsort(buckets, kind="stable")
     buckets = buckets[order]
     columns = tuple(column[order] for column in columns)
     first = np.flatnonzero(np.diff(buckets, prepend=-1))
     for a, b in zip(first.tolist(), np.append(first[1:], len(buckets)).tolist()):
-        yield int(buckets[a]), *(column[a:b].tobytes() for column in columns)
+        yield int(buckets[a]), *(column[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes() for column in columns)
 
 
-def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+def joined(table: pa.Table, column: str, kind: type, width: int = 1) -> np.ndarray:
+    """A column of all rows, as :func:`by_bucket` packed it, with ``width`` numbers per piece."""
+    size = np.dtype(kind).itemsize * width
+    rows = np.concatenate([np.frombuffer(part, np.uint8).reshape(size, -1).T for part in table[column].to_pylist()])
+    return np.ascontiguousarray(rows).view(kind)
 
 
 def shared_places(table: pa.Table) -> pa.Table:
-    """Of one bucket, the pieces whose anchor occurs in more than one document."""
-    hashes, docs, places = (joined(table, c, t) for c, t in (("hashes", np.uint64), ("docs", np.int64), ("places", np.int64)))
+    """Of one bucket, the pieces whose anchor occurs in more than one document.
+
+    Half of each hash is compared; a chance match only keeps a piece that is not needed.
+    """
+    hashes, docs, places = (joined(table, c, t)[:, 0] for c, t in (("hashes", np.uint32), ("docs", np.int64), ("places", np.int64)))
     order = np.argsort(hashes)
     first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
     docs, places = docs[order], places[order]
@@ -95,8 +104,8 @@ def shared_places(table: pa.Table) -> pa.Table:
 
 def repeated_spans(table: pa.Table) -> pa.Table:
     """Of one bucket, the byte ranges of each document that an earlier document holds."""
-    docs, places = joined(table, "docs", np.int64), joined(table, "places", np.int64)
-    text = joined(table, "text", np.uint8).reshape(-1, PIECE).T.copy()
+    docs, places = joined(table, "docs", np.int64)[:, 0], joined(table, "places", np.int64)[:, 0]
+    text = joined(table, "text", np.uint8, PIECE).T.copy()
     anchor, before, count = places >> 16, (places >> 8) & 255, places & 255
     n = len(docs)
     order, common = np.arange(n), np.zeros(n + 1, np.int32)  # common[i]: prefix shared with the text sorted before
@@ -136,7 +145,7 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for first, data, offsets in text_slices(batch.column(1)):
                 hashes, row, anchor, before, count = pieces(data, offsets)
                 if len(hashes):
-                    rows = by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes, ids[first + row], anchor << 16 | before << 8 | count)
+                    rows = by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32), ids[first + row], anchor << 16 | before << 8 | count)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "hashes", "docs", "places"])
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
