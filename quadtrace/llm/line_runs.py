@@ -73,5 +73,5 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     deleted = stored(repeated_lines(docs, id_col, text_col, min_lines), "deleted_lines").withColumnRenamed("lines", "deleted_lines")
     rest = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (l, i) -> not array_contains(deleted_lines, i)), '\\n')")
-    rows = docs.drop("deleted_lines").join(deleted, id_col, "left")
+    rows = docs.drop("deleted_lines").join(deleted.hint("merge"), id_col, "left")  # both sides grow with the corpus
     return rows.withColumn(text_col, F.when(F.col("deleted_lines").isNull(), F.col(text_col)).otherwise(rest))
