@@ -8,9 +8,15 @@ share a band with probability above 0.99999; pairs that do are filtered with a
 collision-corrected similarity estimate and then confirmed on their full sets.
 
 No bucket is ever expanded into all its pairs.  Each member is first compared
-with one member picked per bucket.  Only members that are still in different
-components afterwards are compared with each other, so a bucket of copies
-costs as many comparisons as it has members.
+with the bucket's hub, the member that shares most buckets with others, which
+tends to be the original of edited copies.  So a bucket of copies costs as many
+comparisons as it has members.  Members that are still in
+different components afterwards are compared with each other, unless the hub
+rules that out: let x share s shingles with the hub without being linked to
+it.  A text y linked to x shares at least 3/7 (|x| + |y|) shingles with x, and
+all but s of them are missing from the hub.  So edited copies of one text only
+meet where they share enough edits; as in a prefix filter, x looks for partners
+at its rarest ones.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadtrace.llm.components import connected_components
@@ -37,6 +43,9 @@ BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 # Lowest bits of two registers differ with probability (1 - similarity) / 2.
 # This many differing bits are six standard deviations above a pair at the limit.
 MAX_DIFFERING_BITS = 39
+# Hubs are also compared with less similar sets, down to about this similarity.
+HUB_SIMILARITY = 0.3
+HUB_DIFFERING_BITS = 48
 SKETCH_BITS = ["n_shingles", "bits_a", "bits_b"]
 
 SKETCH = "id {id}, n_shingles long, set_a long, set_b long, registers binary, bits_a long, bits_b long, bands array<long>"
@@ -103,30 +112,37 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return (same - chance) / (1 - chance), n
 
 
-def confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose full shingle sets reach the similarity limit."""
-    limit = SIMILARITY_PERCENT / 100
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (np.array([np.frombuffer(x, np.uint16) for x in batch.column(f"registers_{s}").to_pylist()]) for s in "ab")
-        n_a, n_b = (batch.column(f"n_{s}").to_numpy() for s in "ab")
-        estimate, n = estimated_similarity(a, b, n_a, n_b)
-        likely = (estimate >= limit - 6 * np.sqrt(limit * (1 - limit) / n)) & (np.minimum(n_a, n_b) >= limit * np.maximum(n_a, n_b))
-        batch = batch.filter(pa.array(likely))
-        keep = []
-        for x, y in zip(*(shingle_sets(batch.column(f"text_{s}"), SHINGLE_WORDS) for s in "ab")):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ``pairs`` that are similar on their full texts."""
+def compared(pairs: DataFrame, texts: DataFrame, limit: float = SIMILARITY_PERCENT / 100) -> DataFrame:
+    """Compares the full shingle sets of the pairs (a, b) whose sketches may reach the similarity ``limit``.
+
+    Returns those pairs with ``linked``, how many shingles they share and those of a that b lacks.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            a, b = (np.array([np.frombuffer(x, np.uint16) for x in batch.column(f"registers_{s}").to_pylist()]) for s in "ab")
+            n_a, n_b = (batch.column(f"n_{s}").to_numpy() for s in "ab")
+            estimate, n = estimated_similarity(a, b, n_a, n_b)
+            likely = (estimate >= limit - 6 * np.sqrt(limit * (1 - limit) / n)) & (np.minimum(n_a, n_b) >= limit * np.maximum(n_a, n_b))
+            batch = batch.filter(pa.array(likely))
+            linked, shared, outside = [], [], []
+            for x, y in zip(*(shingle_sets(batch.column(f"text_{s}"), SHINGLE_WORDS) for s in "ab")):
+                only_a = np.setdiff1d(x, y, assume_unique=True)
+                both = len(x) - len(only_a)
+                linked.append(100 * both >= SIMILARITY_PERCENT * (len(x) + len(y) - both))
+                shared.append(both)
+                outside.append(only_a.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(shared, pa.int64()), pa.array(outside, pa.list_(pa.int64()))],
+                names=["a", "b", "linked", "shared", "outside"],
+            )
+
     sides = {s: texts.select(F.col("id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("text", "registers", "n")]) for s in "ab"}
     both = pairs.join(sides["a"], "a").join(sides["b"], "b")
     kind = dict(texts.dtypes)["id"]
-    return both.mapInArrow(confirm_batches, f"a {kind}, b {kind}")
+    return both.mapInArrow(compare, f"a {kind}, b {kind}, linked boolean, shared long, outside array<long>")
 
 
 def may_be_similar(a: str, b: str) -> Column:
@@ -141,6 +157,37 @@ def may_be_similar(a: str, b: str) -> Column:
     )
 
 
+def unlinked_pairs(members: DataFrame, near_hub: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, that share a bucket, lie in different components and may still be similar."""
+    label = groups.withColumnRenamed("node", "id")
+    labelled = members.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    of_hub = F.max(F.when(F.col("id") == F.col("hub.id"), F.col("component"))).alias("main")
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), of_hub)
+    labelled = labelled.withColumn("hub", F.col("hub.id")).join(mixed.where("low != high").select("band", "main"), "band")
+    shared = near_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), "shared")
+    needed = F.expr("greatest(1, (6 * n_shingles - 7 * shared) div 14)").alias("needed")  # edits that x shares with a partner
+    labelled = stored(labelled.join(shared, ["id", "hub"], "left").select("*", needed), "mixed_bands")
+
+    # x is never linked to the hub, y may be.
+    different = "x.component != x.main and x.component != y.component and (y.component = y.main or x.id < y.id)"
+    share_an_edit = "x.shared is not null and (y.shared is not null or y.id = y.hub) and 3 * (x.n_shingles + y.n_shingles) - 7 * x.shared > 7 * (x.needed - 1)"
+    apart = labelled.alias("x").join(labelled.alias("y"), "band").where(different).where(f"not ({share_an_edit})").where(may_be_similar("x.", "y."))
+
+    near = labelled.where("shared is not null").drop("band").dropDuplicates(["id", "hub"])
+    outside = near_hub.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.explode("outside").alias("shingle"))
+    edits = near.join(outside, ["id", "hub"])
+    met = edits.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+    edits = edits.join(met.where("low != high").select("hub", "shingle", "holders"), ["hub", "shingle"])
+    own = Window.partitionBy("id", "hub")
+    edits = edits.withColumn("place", F.row_number().over(own.orderBy("holders", "shingle"))).withColumn("edits", F.count("*").over(own))
+    edits = stored(edits, "shared_edits")
+    rare = edits.where("component != main and place <= edits - needed + 1")
+    edited = rare.alias("x").join(edits.alias("y"), ["hub", "shingle"]).where(different).where(may_be_similar("x.", "y."))
+
+    pair = [F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")]
+    return apart.select(*pair).union(edited.select(*pair)).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents that are linked by similar word shingles.
 
@@ -163,32 +210,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     firsts = sketches.join(classes, same_set).where("id = first").dropDuplicates(["id"])
     members = firsts.select("id", *SKETCH_BITS, F.explode("bands").alias("band"))
 
-    # One member of each bucket, picked by a hash, is compared with all others.
-    pick = F.min(F.struct(F.xxhash64("band", "id").alias("order"), "id", *SKETCH_BITS)).alias("hub")
-    buckets = members.groupBy("band").agg(F.count("*").alias("size"), pick).where("size > 1")
-    members = stored(members.join(buckets.select("band", "hub"), "band"), "shared_bands")
-    stars = members.where(F.col("id") != F.col("hub.id")).where(may_be_similar("", "hub."))
-    stars = stored(stars.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(), "star_pairs")
+    # The most central member of each bucket, its hub, is compared with all others.
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "band"), "shared_bands")
+    central = members.groupBy("id").agg(F.sum("size").alias("central"))
+    hub = F.max_by(F.struct("id", *SKETCH_BITS), F.struct("central", "id")).alias("hub")
+    hubs = members.join(central, "id").groupBy("band").agg(hub)
+    members = stored(members.drop("size").join(hubs, "band"), "hubs")
+    differing = F.expr("bit_count(bits_a ^ hub.bits_a) + bit_count(bits_b ^ hub.bits_b)")
+    stars = members.where(F.col("id") != F.col("hub.id")).where(may_be_similar("", "hub.") | (differing <= HUB_DIFFERING_BITS))
+    stars = stored(stars.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), "star_pairs")
     needed = members.select("id").distinct()
     texts = docs.join(needed, "id").join(firsts.select("id", "registers", F.col("n_shingles").alias("n")), "id")
     texts = stored(texts.dropDuplicates(["id"]), "candidate_texts")
 
-    links = stored(confirmed(stars, texts), "links")
+    near_hub = stored(compared(stars, texts, HUB_SIMILARITY), "star_comparisons")
+    links = near_hub.where("linked").select("a", "b")
     groups = connected_components(links)
 
-    # What one comparison per bucket can miss: members of different components.
-    label = groups.withColumnRenamed("node", "id")
-    labelled = members.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("id") == F.col("hub.id"), F.col("component"))).alias("main")
-    )
-    labelled = stored(labelled.drop("hub").join(mixed.where("low != high").select("band", "main"), "band"), "mixed_bands")
-    apart = labelled.where("component != main").alias("x").join(labelled.alias("y"), "band")
-    apart = apart.where("x.component != y.component and (y.component = y.main or x.id < y.id)").where(may_be_similar("x.", "y."))
-    rest = apart.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "other_pairs")
+    done = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    rest = stored(unlinked_pairs(members, near_hub, groups).join(done, ["a", "b"], "left_anti"), "other_pairs")
     if not rest.isEmpty():
-        groups = connected_components(links.union(confirmed(rest, texts)))
+        groups = connected_components(links.union(compared(rest, texts).where("linked").select("a", "b")))
 
     of_class = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     found = sketches.select("id", *same_set).join(of_class, same_set, "left")

@@ -55,13 +55,35 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()}
 
 
-def test_near_duplicate_groups_match_all_pairs(docs, texts, empty):
-    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+def groups_by_all_pairs(sets):
+    group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 x, y = group[i], group[j]
                 group = [min(x, y) if g in (x, y) else g for g in group]
+    return group
+
+
+def test_edited_copies_group_as_all_pairs_do(spark):
+    """Copies of one text with so many edits that most are not linked to it, some to each other."""
+    draw = random.Random(5)
+    original, texts = [f"w{i}" for i in range(110)], []
+    for _ in range(150):
+        near = draw.choice(texts).split() if texts and draw.random() < 0.3 else original
+        body = list(near)
+        for _ in range(draw.randint(1, 7)):
+            body[draw.randrange(len(body))] = draw.choice("xyz")
+        texts.append(" ".join(body[: draw.randint(95, 110)]))
+    group = groups_by_all_pairs([shingles(t) for t in texts])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert 10 < len(set(group)) < 140
+
+
+def test_near_duplicate_groups_match_all_pairs(docs, texts, empty):
+    sets = [shingles(t) for t in texts]
+    group = groups_by_all_pairs(sets)
     found = near_duplicates.near_duplicate_groups(docs).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), g, g == i) for i, g in enumerate(group)}
     kept = near_duplicates.without_near_duplicates(docs)
