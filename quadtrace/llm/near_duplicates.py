@@ -112,11 +112,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return (same - chance) / (1 - chance), n
 
 
-def compared(pairs: DataFrame, texts: DataFrame, limit: float = SIMILARITY_PERCENT / 100) -> DataFrame:
-    """Compares the full shingle sets of the pairs (a, b) whose sketches may reach the similarity ``limit``.
+def compared(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY_PERCENT / 100) -> DataFrame:
+    """Compares the full shingle sets of the pairs (a, b) that may be linked or whose estimate reaches ``least``.
 
     Returns those pairs with ``linked``, how many shingles they share and those of a that b lacks.
     """
+    limit = SIMILARITY_PERCENT / 100
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +126,8 @@ def compared(pairs: DataFrame, texts: DataFrame, limit: float = SIMILARITY_PERCE
             a, b = (np.array([np.frombuffer(x, np.uint16) for x in batch.column(f"registers_{s}").to_pylist()]) for s in "ab")
             n_a, n_b = (batch.column(f"n_{s}").to_numpy() for s in "ab")
             estimate, n = estimated_similarity(a, b, n_a, n_b)
-            likely = (estimate >= limit - 6 * np.sqrt(limit * (1 - limit) / n)) & (np.minimum(n_a, n_b) >= limit * np.maximum(n_a, n_b))
+            may_link = limit - 6 * np.sqrt(limit * (1 - limit) / n)
+            likely = (estimate >= np.minimum(least, may_link)) & (np.minimum(n_a, n_b) >= least * np.maximum(n_a, n_b))
             batch = batch.filter(pa.array(likely))
             linked, shared, outside = [], [], []
             for x, y in zip(*(shingle_sets(batch.column(f"text_{s}"), SHINGLE_WORDS) for s in "ab")):
