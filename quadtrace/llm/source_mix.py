@@ -1,80 +1,100 @@
 """Interleaves the sources of a corpus at target weights by Pfair scheduling.
 
-Each source is cut into blocks of equal bytes.  A cycle grants every source a
-whole number of blocks in proportion to its weight.  Within a cycle of T
-blocks, block j of a source with n blocks may run from time j*T/n (its
-release) and must have run by (j+1)*T/n (its deadline).  Taking the released
+Each source is cut into blocks of equal bytes, and one block runs at a time.
+In an ideal mix all sources run at once, each at its exact weight, and when one
+runs out the others share its part in proportion to their weights.  A block may
+run from the time at which the ideal mix starts it (its release) and must have
+run when the ideal mix has finished it (its deadline).  Taking the released
 block with the earliest deadline at each time keeps every source within one
-block of its exact share at all times.
+block of its exact share from the first block to the last.
 
-Only the pattern of a cycle is computed step by step; its length is a
-parameter.  All cycles with the same sources share one pattern, so the corpus
-itself is only joined with it.  A source that runs out leaves the cycles, and
-the others keep their proportions.  No row is dropped or repeated.
+The times are computed in whole numbers over the whole run, so nothing is
+rounded that could add up.  The schedule needs one step per block, not per row;
+it is computed before the corpus is joined with it and written in parts, so
+its length does not matter for memory.  No row is dropped or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import heapq
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+from math import lcm, sqrt
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadtrace.llm.tables import stored
+from quadtrace.session import scratch_folder
 
 BLOCK_BYTES = 64 << 10
 CYCLE_BLOCKS = 200
 CHUNKS = 4096  # parts of a source that are numbered on their own
 
-# One entry of `pattern` per time step: which source runs.  `done` counts the blocks each source has run.
-EARLIEST_DEADLINE_FIRST = """
-aggregate(
-  sequence(0, total - 1),
-  named_struct('done', transform(counts, c -> 0), 'pattern', cast(array() as array<struct<source:int,block:int>>)),
-  (state, time) -> transform(
-    array(array_min(filter(
-      transform(counts, (n, i) -> if(
-        state.done[i] < n and (state.done[i] * total) div n <= time,
-        named_struct('deadline', ((state.done[i] + 1) * total + n - 1) div n, 'source', i),
-        null)),
-      x -> x is not null))),
-    next -> named_struct(
-      'done', transform(state.done, (d, i) -> if(i = next.source, d + 1, d)),
-      'pattern', concat(state.pattern, array(named_struct('source', next.source, 'block', state.done[next.source])))))[0],
-  state -> state.pattern)
-"""
-
+RUN_BLOCKS = 1024  # blocks of a source whose positions are stored in one row
+PART_RUNS = 2000  # rows of the schedule that are written at once
+SCHEDULE = pa.schema([("source_key", pa.string()), ("run", pa.int64()), ("positions", pa.list_(pa.int64()))])
 
 
-
-def cycle_patterns(sizes: DataFrame, weights: dict[str, float] | None, block_bytes: int, cycle_blocks: int) -> DataFrame:
-    """The schedule, from one row (source, bytes) per source.
-
-    Returns one row per source, distinct kind of cycle and block in it:
-    ``source``, ``parts`` (blocks per full cycle), ``starts`` (first cycle of every kind),
-    ``cycle`` (the first of this kind), ``block``, and ``first`` + ``time``, its position in
-    the mix; each later cycle of the kind adds ``total``.
-    """
+def exact_weights(sizes: dict[str, int], weights: dict[str, float] | None, cycle_blocks: int) -> dict[str, int]:
+    """Whole numbers in the exact proportion of the sources' weights."""
     if weights is None:
-        weight = "sqrt(s.bytes)"
-    else:
-        pairs = ", ".join(f"struct({_quoted(k)} as k, double({float(v)}) as w)" for k, v in weights.items())
-        weight = f"coalesce(get(filter(array({pairs}), p -> p.k = s.source), 0).w, 0d)" if weights else "0d"
-    plan = sizes.agg(F.array_sort(F.collect_list(F.struct("source", "bytes"))).alias("sources"))
-    plan = plan.withColumn("weights", F.expr(f"transform(sources, s -> {weight})"))
-    plan = plan.withColumn("all", F.expr("aggregate(weights, 0d, (a, w) -> a + w)"))
-    plan = plan.withColumn("parts", F.expr(f"transform(weights, w -> greatest(1, coalesce(int(round(w / nullif(all, 0d) * {cycle_blocks})), 1)))"))
-    plan = plan.withColumn("blocks", F.expr(f"transform(sources, s -> greatest(1L, (s.bytes + {block_bytes - 1}) div {block_bytes}))"))
-    plan = plan.withColumn("full", F.expr("transform(blocks, (b, i) -> b div parts[i])"))
-    plan = plan.withColumn("starts", F.expr("array_sort(array_distinct(concat(array(0L), full, transform(full, f -> f + 1))))"))
-    kinds = plan.select("*", F.explode("starts").alias("cycle"))
-    kinds = kinds.withColumn("counts", F.expr("transform(blocks, (b, i) -> int(greatest(0L, least(parts[i], b - cycle * parts[i]))))"))
-    kinds = kinds.withColumn("first", F.expr("aggregate(transform(blocks, (b, i) -> least(b, cycle * parts[i])), 0L, (a, n) -> a + n)"))
-    kinds = kinds.withColumn("total", F.expr("aggregate(counts, 0, (a, n) -> a + n)")).where("total > 0")
-    steps = kinds.select("sources", "parts", "starts", "cycle", "first", "total", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("time", "step"))
-    return steps.selectExpr("sources[step.source].source as source", "parts[step.source] as parts", "starts", "cycle", "first", "total", "time", "step.block")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        weights = {source: sqrt(size) for source, size in sizes.items()}
+    named = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
+    least = sum(named.values()) / cycle_blocks or Fraction(1)
+    shares = {source: named.get(source, least) for source in sizes}
+    unit = lcm(*(share.denominator for share in shares.values()))
+    return {source: int(share * unit) for source, share in shares.items()}
+
+
+def schedule(blocks: dict[str, int], weights: dict[str, int]) -> Iterator[tuple[str, int, list[int]]]:
+    """The positions of every source's blocks in the mix, as (source, run, positions of the run's blocks)."""
+    ends = sorted(blocks, key=lambda s: (Fraction(blocks[s], weights[s]), s))  # in the order in which the ideal mix runs out of them
+    finished, active = [0], [sum(weights.values())]  # blocks of the sources that ran out, weight of the others
+    for source in ends:
+        finished.append(finished[-1] + blocks[source])
+        active.append(active[-1] - weights[source])
+    phase = dict.fromkeys(blocks, 0)
+
+    def ideal_time(source: str, block: int) -> tuple[int, int]:
+        """When the ideal mix has run ``block`` blocks of a source, rounded down and up."""
+        at, weight = phase[source], weights[source]
+        while blocks[ends[at]] * weight < block * weights[ends[at]]:
+            at += 1
+        phase[source] = at
+        whole, rest = divmod(active[at] * block, weight)
+        return finished[at] + whole, finished[at] + whole + (rest > 0)
+
+    done, runs = dict.fromkeys(blocks, 0), {source: [] for source in blocks}
+    waiting = [(0, ideal_time(source, 1), source) for source in blocks]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, str, int]] = []
+    for time in range(sum(blocks.values())):
+        while waiting and waiting[0][0] <= time:
+            _, end, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (end[1], source, end[0]))
+        _, source, release = heapq.heappop(ready)
+        runs[source].append(time)
+        done[source] += 1
+        if done[source] < blocks[source]:
+            heapq.heappush(waiting, (release, ideal_time(source, done[source] + 1), source))
+        if done[source] == blocks[source] or len(runs[source]) == RUN_BLOCKS:
+            yield source, (done[source] - 1) // RUN_BLOCKS, runs[source]
+            runs[source] = []
+
+
+def stored_schedule(spark: SparkSession, runs: Iterator[tuple[str, int, list[int]]]) -> DataFrame:
+    """Writes the schedule part by part and reads it back."""
+    path = scratch_folder(spark, "mix_schedule")
+    part = list(islice(runs, PART_RUNS))
+    while True:
+        rows = spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEDULE.names, run)) for run in part], SCHEDULE))
+        rows.write.mode("append").parquet(path)
+        part = list(islice(runs, PART_RUNS))
+        if not part:
+            return spark.read.schema(rows.schema).parquet(path)
 
 
 def mixed(
@@ -90,8 +110,8 @@ def mixed(
     """Gives every row its place in the mix of its sources.
 
     ``weights`` maps sources to their target weights; a source that is not named
-    gets the smallest share, one block per cycle.  Without weights, each source
-    weighs the square root of its bytes, which lifts small sources.
+    gets one block for every ``cycle_blocks`` blocks of the named ones.  Without weights, each
+    source weighs the square root of its bytes, which lifts small sources.
 
     Returns (row, block, position, place): the input row as a struct (only its
     ``keep`` columns, if given), its block within its source, the block's position in the mix, and a number that
@@ -112,18 +132,16 @@ def mixed(
     sizes = chunks.groupBy(F.col("source_key").alias("source")).agg(F.sum("chunk_bytes").alias("bytes"))
     if weights is not None:
         weights = {f"={source}": w for source, w in weights.items()}
-    patterns = stored(cycle_patterns(sizes, weights, block_bytes, cycle_blocks), "mix_patterns")
-    sources = patterns.select(F.col("source").alias("source_key"), "parts", "starts").distinct()
+    size = {r.source: r.bytes for r in sizes.collect()}  # one row per source
+    blocks = {source: -(-n // block_bytes) for source, n in size.items()}
+    steps = stored_schedule(docs.sparkSession, schedule(blocks, exact_weights(size, weights, cycle_blocks)))
 
     earlier = F.sum("bytes").over(Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("earlier", F.coalesce(earlier, F.lit(0)))
-    rows = rows.join(chunks.select(*keys, before.alias("before")), keys).join(sources, "source_key")
+    rows = rows.join(chunks.select(*keys, before.alias("before")), keys)
     rows = rows.withColumn("block", F.expr(f"(before + earlier) div {block_bytes}"))
-    rows = rows.withColumn("in_cycle", F.expr("int(block % parts)")).withColumn("at", F.expr("block div parts"))
-    rows = rows.withColumn("cycle", F.expr("array_max(filter(starts, s -> s <= at))"))
-    steps = patterns.select(F.col("source").alias("source_key"), "cycle", F.col("block").alias("in_cycle"), "first", "total", "time")
-    rows = rows.join(steps, ["source_key", "cycle", "in_cycle"])
-    return rows.select("row", "block", F.expr("first + (at - cycle) * total + time").alias("position"), "place")
+    rows = rows.withColumn("run", F.expr(f"block div {RUN_BLOCKS}")).join(steps, ["source_key", "run"])
+    return rows.select("row", "block", F.expr(f"positions[int(block % {RUN_BLOCKS})]").alias("position"), "place")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, **columns: str) -> DataFrame:

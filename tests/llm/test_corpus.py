@@ -148,15 +148,36 @@ def test_sources_stay_within_one_block_of_their_share(spark, docs, empty):
     assert len({r.doc_id for r in mix}) == len(mix) == 3000
     source = {r.position: r.source for r in mix}
     assert sorted(source) == list(range(300)) and set(Counter(r.position for r in mix).values()) == {10}
-    parts, seen = {"a": 6, "b": 4, None: 1}, Counter()  # blocks per cycle; a source without weight gets one
-    for position in range(100):
+    weights, seen = {"a": 5, "b": 3, None: 0.8}, Counter()  # a source without weight gets a tenth of the others' blocks
+    for position in range(175):  # then the first source runs out
         seen[source[position]] += 1
-        assert all(abs(seen[s] - (position + 1) * n / 11) < 1 for s, n in parts.items())
+        assert all(abs(seen[s] - (position + 1) * w / 8.8) < 1 for s, w in weights.items())
     ordered = source_mix.in_mixed_order(docs)
     assert ordered.columns == docs.columns and sorted(map(str, ordered.collect())) == sorted(map(str, docs.collect()))
     assert source_mix.in_mixed_order(empty).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"big": 30.0} | {f"s{i}": 1.0 for i in range(60)}, {"a": 0.5, "b": 0.499, "c": 0.001}])
+def test_long_mixes_keep_the_exact_weights(weights):
+    total, n = sum(weights.values()), 20_000
+    blocks = {s: int(n * w / total) + 1 for s, w in weights.items()}
+    runs = source_mix.schedule(blocks, source_mix.exact_weights(blocks, weights, 200))
+    source = {position: s for s, _, positions in runs for position in positions}
+    assert sorted(source) == list(range(sum(blocks.values()))) and Counter(source.values()) == blocks
+    seen = Counter()
+    for position in range(n):
+        seen[source[position]] += 1
+        if position % 7 == 0:
+            assert all(abs(seen[s] - (position + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+
+
+def test_sources_that_run_out_leave_their_share_to_the_others():
+    runs = source_mix.schedule({"a": 10, "b": 300, "c": 600}, {"a": 2, "b": 1, "c": 1})
+    source = {position: s for s, _, positions in runs for position in positions}
+    for end in range(20, 610):
+        assert abs(sum(source[p] == "b" for p in range(end)) - (5 + (end - 20) / 2)) < 1
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark, docs, empty):
     rows = spark.range(20_000).selectExpr("id doc_id", "repeat('x', int(id % 97)) text")
     placed = shards.sharded(rows, 8).collect()
