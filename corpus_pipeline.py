@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quadtrace.llm import jobs, near_duplicates, shards, source_mix, template_leaks, toxicity
 from quadtrace.llm.tables import stored
 
+MIX_ORDER = ("mix_position", "mix_place")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are likely toxic, by a model fitted on the labelled ones; others stay."""
@@ -30,13 +32,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts the documents in an order that interleaves their sources at their weights."""
-    return source_mix.in_mixed_order(docs)
+    """Adds each document's place in an order that interleaves the sources at their weights."""
+    return source_mix.mixed(docs).select("row.*", *(F.col(c).alias(name) for c, name in zip(("position", "place"), MIX_ORDER)))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds each document's shard and its place there."""
-    return shards.sharded(docs, jobs.SHARDS).select("row.*", F.col("shard").alias("shard"), "slot")
+    """Adds each document's shard and its place there; every shard holds its documents in the order of the mix."""
+    return shards.sharded(docs, jobs.SHARDS, order=MIX_ORDER).select("row.*", F.col("shard").alias("shard"), "slot")
 
 
 STAGES = [

@@ -194,6 +194,21 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, docs, empty):
     assert shards.sharded(docs, 3).count() == docs.count() and shards.sharded(empty, 3).count() == 0
 
 
+def test_shards_keep_the_order_of_the_mix(spark):
+    import corpus_pipeline
+
+    rows = spark.range(3000).selectExpr("id doc_id", "repeat('x', 9999) text", "if(id % 3 = 0, 'a', 'b') source")
+    mix = corpus_pipeline.mix_sources(spark, rows, "")
+    order = {r.doc_id: (r.mix_position, r.mix_place) for r in mix.collect()}
+    out = corpus_pipeline.assign_shards(spark, mix, "")
+    assert out.columns == [*rows.columns, "shard", "slot"]
+    held = defaultdict(list)
+    for r in sorted(out.collect(), key=lambda r: r.slot):
+        assert r.slot == len(held[r.shard])
+        held[r.shard].append(order[r.doc_id])
+    assert sum(map(len, held.values())) == 3000 and all(places == sorted(places) for places in held.values())
+
+
 def test_archives_read_back_as_written(spark, tmp_path):
     pages = ["<p>é</p>", None, "", "same", "same", "x" * 3_000_000, "a\r\n\r\nb"]
     rows = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
