@@ -128,6 +128,14 @@ def test_line_runs_match_a_scan_of_all_runs(spark, empty, min_lines):
     assert line_runs.without_repeated_runs(empty, min_lines=min_lines).count() == 0
 
 
+def test_long_lines_go_without_equal_neighbours(spark):
+    long, unspaced = "one two three four five six seven eight nine ten", "春眠不覚暁処処聞啼鳥"
+    texts = [f"a\n{long}\nb\nshort", f"c\n{long}\nshort\nd", long, unspaced, f"e\n{unspaced}", "short", long.removesuffix(" ten"), long.removesuffix(" ten")]
+    found = line_runs.without_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = [texts[0], "c\nshort\nd", "", unspaced, "e", *texts[5:]]
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(expected))
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark, empty):
     item = "A train leaves with Anna at 9 and covers 60 km in 2 hours; when does Anna meet the train that left at 9 from the coast?"
     changed = item.replace("Anna", "Boris").replace("60", "75").replace("9", "11")
