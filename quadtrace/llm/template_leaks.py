@@ -35,7 +35,7 @@ SLOTS = {"number": -1, "name": -2, "unit": -3}
 
 def raw_words(text: Column) -> Column:
     """The words of a text without case and punctuation."""
-    return F.split(F.lower(F.regexp_replace(text, INNER_MARK, "")), SEPARATORS)
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, INNER_MARK, "")), SEPARATORS), "")
 
 
 def with_template(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def with_template(rows: DataFrame) -> DataFrame:
     units = ", ".join(f"'{unit}'" for unit in UNITS)
     # The word list is bound to a lambda variable, so that it is split once and not for every word.
     template = F.expr(
-        f"""transform(array(split(lower(marked), '{SEPARATORS}')), words -> transform(words, (w, i) -> case
+        f"""transform(array(array_remove(split(lower(marked), '{SEPARATORS}'), '')), words -> transform(words, (w, i) -> case
             when w < ':' then if(w = '0n', {SLOTS["name"]}L, {SLOTS["number"]}L)
             when i > 0 and get(words, i - 1) < ':' and w in ({units}) then {SLOTS["unit"]}L
             else xxhash64(w) end))[0]""".replace("\\", "\\\\")

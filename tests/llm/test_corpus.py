@@ -150,6 +150,13 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, empty):
     assert template_leaks.without_leaks(rows, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_questions_are_found_inside_texts(spark):
+    benchmark = spark.createDataFrame([(1, "How many legs does a spider have?"), (2, "(Name the largest moon of Saturn.)")], "item_id int, text string")
+    texts = ["A quiz. How many legs does a spider have? Eight of them.", "Now name the largest moon of Saturn, please.", "How many legs does a beetle have?"]
+    found = template_leaks.template_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(0, 1, 1.0, False), (1, 2, 1.0, False)}
+
+
 def test_sources_stay_within_one_block_of_their_share(spark, docs, empty):
     rows = spark.range(3000).selectExpr("id doc_id", "repeat('x', 99) text", "if(id % 3 = 0, 'a', if(id % 3 = 1, 'b', null)) source")
     mix = source_mix.mixed(rows, {"a": 5.0, "b": 3.0}, block_bytes=1000, cycle_blocks=10).select("row.source", "row.doc_id", "position").collect()
