@@ -5,7 +5,8 @@ words inside a sentence become typed slots, and case and punctuation go.
 Windows of eight template words are matched by hash.  For each document and
 item that share enough windows, the values in the slots are compared: a
 re-parameterised item replaces equal values by equal values throughout, while a
-chance match of two templates does not.
+chance match of two templates does not.  Short items, and those made up mostly of
+slots, are also sought by their words as they are.
 
 Everything runs as DataFrame expressions.
 """
@@ -52,6 +53,11 @@ def with_template(rows: DataFrame) -> DataFrame:
     return rows.withColumn("marked", marked).withColumn("template", template).drop("marked")
 
 
+def with_words(rows: DataFrame) -> DataFrame:
+    """Adds ``template`` without slots: the hash of each word of ``text``."""
+    return rows.withColumn("template", F.transform(raw_words(F.col("text")), lambda w: F.xxhash64(w)))
+
+
 def windows(rows: DataFrame, width: int) -> DataFrame:
     """(id, at, window) for every run of ``width`` template words; the last, incomplete ones are null.
 
@@ -73,49 +79,62 @@ def template_leaks(
     Returns (doc id, item id, ``share`` of the item's windows found, ``changed``:
     whether slot values differ from the item's).  A match counts when half of
     the item's windows are found and its slots are replaced consistently.
-    Items of fewer than eight words are matched whole, if four or more of their words are
-    literal.  Null and empty texts hold nothing and match nothing; rows without an id are
+    Only windows with four or more literal words are searched; the others count where
+    they fit beside one that was found.  Items of fewer than eight words are matched whole,
+    and those of fewer than four words are left out.  Null and empty texts hold nothing and match nothing; rows without an id are
     left out; repeated rows give one result.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).dropna().dropDuplicates(["id"])
-    items = with_template(items).select("id", "template", raw_words(F.col("text")).alias("raw"))
-    items = stored(items.withColumn("width", F.least(F.size("template"), F.lit(WINDOW))).where(F.col("width") >= MIN_LITERALS), "benchmark_items")
+    width = F.least(F.size("template"), F.lit(WINDOW))
+    starts = "sequence(0, size(template) - width)"
+    literals = f"size(filter(slice(template, a + 1, width), w -> w not in (-1, -2, -3))) >= {MIN_LITERALS}"
+    sizes = {"n": F.expr("size(template) - width + 1"), "searched": F.expr(f"size(filter({starts}, a -> {literals}))")}
+    items = with_template(items).withColumn("width", width).where(F.col("width") >= MIN_LITERALS).withColumns(sizes)
+    few = (F.size("template") <= WINDOW) | (2 * F.col("searched") < F.col("n"))
+    forms = items.where("searched > 0").withColumn("exact", F.lit(False)).unionByName(
+        with_words(items.where(few)).withColumn("searched", F.col("n")).withColumn("exact", F.lit(True))
+    )
+    forms = forms.select(F.struct("id", "exact").alias("id"), "template", raw_words(F.col("text")).alias("raw"), "width", "n", "searched")
+    items = stored(forms, "benchmark_items")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     templates = with_template(docs)
 
     hits = None
-    for width in sorted(r.width for r in items.select("width").distinct().collect()):  # at most five widths
+    for exact, width in sorted(items.select("id.exact", "width").distinct().collect()):  # at most five widths of each form
         literal = F.expr(f"window is not null and size(filter(slice(template, at + 1, {width}), w -> w not in (-1, -2, -3))) >= {MIN_LITERALS}")
-        sought = windows(items.where(F.col("width") == width), width).join(items.select("id", "template"), "id").where(literal)
+        sought = windows(items.where((F.col("width") == width) & (F.col("id.exact") == exact)), width).join(items.select("id", "template"), "id").where(literal)
         sought = stored(sought.select("window", F.col("id").alias("item"), F.col("at").alias("item_at")), "benchmark_windows")
-        found = windows(templates, width).join(broadcast_if_small(sought, MAX_BROADCAST_ROWS), "window").select("id", "item", "item_at", "at")
+        found = windows(with_words(docs) if exact else templates, width).join(broadcast_if_small(sought, MAX_BROADCAST_ROWS), "window").select("id", "item", "item_at", "at")
         hits = found if hits is None else hits.union(found)
     if hits is None:
-        return docs.join(items.select(F.col("id").alias("item")).limit(0)).select(
+        return docs.join(items.select(F.col("id.id").alias("item")).limit(0)).select(
             F.col("id").alias(id_col), F.col("item").alias(item_col), F.lit(0.0).alias("share"), F.lit(False).alias("changed")
         )
 
-    # Windows at the same distance belong to one copy of the item; the longest copy is compared.
+    # Windows at the same distance belong to one copy of the item.
     copies = hits.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("distance")).agg(F.collect_set("item_at").alias("at"))
-    pairs = copies.groupBy("id", "item").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
-        F.max(F.struct(F.size("at").alias("n"), F.col("distance"), F.array_sort("at").alias("at"))).alias("copy"),
-    )
-    of_item = items.select(F.col("id").alias("item"), "width", "template", "raw")
-    share = F.col("found") / (F.size("template") - F.col("width") + 1)
-    pairs = pairs.join(of_item, "item").withColumn("share", share).where(F.col("share") >= MIN_SHARE)
-    pairs = stored(pairs, "leak_candidates")
-
+    pairs = copies.groupBy("id", "item").agg(F.collect_list(F.struct("distance", "at")).alias("copies"))
+    pairs = pairs.join(items.withColumnRenamed("id", "item"), "item")
+    possible = F.expr("size(array_distinct(flatten(copies.at))) + n - searched")
+    pairs = stored(pairs.where(possible >= MIN_SHARE * F.col("n")), "leak_candidates")
+
+    # Every copy is compared in full, with the windows that were not searched; the longest one gives the values.
+    texts = with_template(docs.join(pairs.select("id").distinct(), "id", "left_semi"))
+    texts = texts.select("id", raw_words(F.col("text")).alias("doc_raw"), F.col("template").alias("doc_template"))
+    pairs = pairs.join(texts, "id").withColumn("doc_words", F.expr("if(item.exact, transform(doc_raw, w -> xxhash64(w)), doc_template)"))
+    equal = "a + c.distance >= 0 and slice(template, a + 1, width) = slice(doc_words, greatest(1, a + c.distance + 1), width)"
+    pairs = pairs.withColumn("copies", F.expr(f"transform(copies, c -> struct(c.distance as distance, filter({starts}, a -> {equal}) as at))"))
+    pairs = pairs.withColumn("share", F.expr("size(array_distinct(flatten(copies.at))) / n")).where(F.col("share") >= MIN_SHARE)
+    pairs = pairs.withColumn("copy", F.expr("array_max(transform(copies, c -> struct(size(c.at) as n, c.distance as distance, c.at as at)))"))
     slots = F.expr(
         """filter(array_distinct(flatten(transform(copy.at, a -> sequence(a, a + width - 1)))), x -> template[x] in (-1, -2, -3))"""
     )
-    texts = docs.join(pairs.select("id").distinct(), "id", "left_semi").select("id", raw_words(F.col("text")).alias("doc_raw"))
-    values = pairs.withColumn("slots", slots).join(texts, "id")
+    values = pairs.withColumn("slots", slots)
     values = values.withColumn("values", F.expr("array_distinct(transform(slots, x -> struct(raw[x] as item, get(doc_raw, x + int(copy.distance)) as doc)))"))
     consistent = F.expr("size(array_distinct(transform(values, v -> v.item))) = size(values)")
-    changed = F.expr("exists(values, v -> not v.item <=> v.doc)")
-    found = values.where(consistent).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", changed.alias("changed"))
-    return found.dropDuplicates([id_col, item_col])
+    same = F.expr("not exists(values, v -> not v.item <=> v.doc)")
+    best = values.where(consistent).groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("share", same.alias("same"))).alias("best"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.share", (~F.col("best.same")).alias("changed"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -157,6 +157,14 @@ def test_short_questions_are_found_inside_texts(spark):
     assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(0, 1, 1.0, False), (1, 2, 1.0, False)}
 
 
+def test_items_full_of_numbers_and_names_are_found(spark):
+    items = ["Find the mean of 4, 8, 15, 16, 23, 42, 50, 61, 72 and 88.", "Is Paris in France?", "How many legs does a spider have?"]
+    texts = [f"Try this. {items[0]} Good luck.", items[0].replace("15", "17"), "Find the mean of 4, 8, 15, 16 and nothing else.", f"Tell me. {items[1]}", "Is Rome in Italy?", f"Quiz: {items[2]}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = template_leaks.template_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.changed) for r in found} == {(0, 0): (1.0, False), (1, 0): (1.0, True), (3, 1): (1.0, False), (5, 2): (1.0, False)}
+
+
 def test_sources_stay_within_one_block_of_their_share(spark, docs, empty):
     rows = spark.range(3000).selectExpr("id doc_id", "repeat('x', 99) text", "if(id % 3 = 0, 'a', if(id % 3 = 1, 'b', null)) source")
     mix = source_mix.mixed(rows, {"a": 5.0, "b": 3.0}, block_bytes=1000, cycle_blocks=10).select("row.source", "row.doc_id", "position").collect()
