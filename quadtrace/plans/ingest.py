@@ -55,8 +55,8 @@ def message_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _valid_timing(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines with their lateness; only the envelope matters here."""
-    e = valid_entries(spark, folder)
+    """Valid lines with their lateness; their fields are checked but not built."""
+    e = decode.entries(decode.decode_lines(telemetry_lines(spark, folder), with_fields=False))
     return e.select("drone_id", "received_at", "ts_ms", "name", lateness_ms(F.col("received_at"), F.col("ts_ms")).alias("lateness_ms"))
 
 

@@ -7,7 +7,13 @@ it is exactly one strict JSON object holding the envelope keys ``fields``,
 string ``name``, ``type`` and ``unit`` and an array ``values`` of objects with
 a string ``name`` and a ``value`` of any JSON type.
 
-Everything runs as Spark SQL expressions over the VARIANT type:
+Nearly all lines arrive exactly as the sender's firmware writes them: keys in
+one order, no blanks between tokens, no escapes.  One regular expression checks
+the whole message against that form (:data:`PLAIN_MESSAGE`); a line that fits
+is valid by construction and is parsed once, straight into its typed columns.
+
+Every other line takes the general way, as Spark SQL expressions over the
+VARIANT type:
 
 * ``try_parse_json`` rejects NaN/Infinity tokens and broken text but stops at
   the end of the first value.  Trailing bytes are caught by parsing the text
@@ -47,6 +53,39 @@ _FIELD = "array<struct<name:variant,type:variant,unit:variant,values:variant>>"
 _VALUE = "array<struct<name:variant,value:variant>>"
 
 
+def _plain_message() -> str:
+    """The pattern of a message in the sender's own form.
+
+    Repetitions are possessive, so matching takes linear time and constant
+    stack for messages of any length.  Negative zeros, numbers of very many
+    digits and large exponents are left to the general way.
+    """
+    text = r'"[^"\\\x00-\x1F]*+"'
+    whole = r"-?+(?:0|[1-9]\d{0,17}+)"
+    number = rf"(?!-0(?:\.0*+)?+[^.\d]){whole}(?:\.\d{{1,40}}+)?+(?:[eE][+-]?+\d{{1,2}}+)?+"
+    value = rf'\{{"name":{text},"value":(?:{text}|{number})\}}'
+    field = rf'\{{"name":{text},"type":{text},"unit":{text},"values":\[(?:{value}(?:,{value})*+)?+\]\}}'
+    return (
+        rf'\A\{{"fields":\[(?:{field}(?:,{field})*+)?+\],"gcs_timestamp_ms":{whole},"id":{text},'
+        rf'"instance":{whole},"name":{text},"setting":(?:true|false)\}}\z'
+    )
+
+
+PLAIN_MESSAGE = _plain_message()
+_PLAIN_ENVELOPE = "struct<gcs_timestamp_ms:bigint,id:string,instance:bigint,name:string,setting:boolean>"
+_PLAIN_TYPE = _PLAIN_ENVELOPE.replace("<", f"<fields:{FIELDS.simpleString()},", 1)
+
+
+def _plain(text: Column, with_fields: bool) -> Column:
+    """The typed message of a text in the sender's form, else NULL.
+
+    Texts are told from numbers by renaming their key first; without escapes,
+    the key can stand nowhere else.
+    """
+    split = F.replace(text, F.lit('"value":"'), F.lit('"text":"'))
+    return F.when(text.rlike(PLAIN_MESSAGE), F.from_json(split, _PLAIN_TYPE if with_fields else _PLAIN_ENVELOPE))
+
+
 def _absent(x: str) -> str:
     return f"({x} IS NULL OR is_variant_null({x}))"
 
@@ -104,12 +143,19 @@ NON_NUMERIC = {"null": "CAST(NULL AS DOUBLE)", "zero": "0.0D"}
 
 
 def _decode_envelope(
-    df: DataFrame, variant: Column, path: str, structure_ok: Column, blank: Column, non_numeric: str = "null"
+    df: DataFrame,
+    variant: Column,
+    path: str,
+    structure_ok: Column,
+    blank: Column,
+    non_numeric: str = "null",
+    with_fields: bool = True,
 ) -> DataFrame:
     """Adds ``reason`` and the typed message columns from a message variant.
 
     ``structure_ok`` is false when the text is not exactly one JSON value and
-    ``blank`` marks empty input; both come from the caller's text layer.
+    ``blank`` marks empty input; both come from the caller's text layer.  Rows
+    whose ``_plain`` column is set are valid and take their columns from there.
     Each stage is computed once per row (see :func:`with_columns_once`).
     """
     staged = with_columns_once(
@@ -117,22 +163,27 @@ def _decode_envelope(
     )
     staged = with_columns_once(staged, {"_fv": F.expr(_FIELDS_CAST)})
     reason = F.expr(
-        f"""CASE WHEN _blank THEN 'blank'
+        f"""CASE WHEN _plain IS NOT NULL THEN NULL
+                 WHEN _blank THEN 'blank'
                  WHEN NOT _ok OR _env IS NULL THEN 'not_json'
                  WHEN {_MISSING} THEN 'missing_key'
                  WHEN {_BAD_TYPE} THEN 'bad_type' END"""
     )
     staged = with_columns_once(staged, {"reason": reason})
-    valid = F.col("reason").isNull()
-    typed = {
-        "ts_ms": F.when(valid, F.expr("variant_get(_env.gcs_timestamp_ms, '$', 'bigint')")),
-        "name": F.when(valid, F.expr("variant_get(_env.name, '$', 'string')")),
-        "id": F.when(valid, F.expr("variant_get(_env.id, '$', 'string')")),
-        "instance": F.when(valid, F.expr("variant_get(_env.instance, '$', 'bigint')")),
-        "setting": F.when(valid, F.expr("variant_get(_env.setting, '$', 'boolean')")),
-        "fields": F.when(valid, F.expr(_TYPED_FIELDS.replace("__OTHER__", NON_NUMERIC[non_numeric]))).cast(FIELDS),
+
+    def typed(key: str, value: str) -> Column:
+        return F.expr(f"CASE WHEN _plain IS NOT NULL THEN _plain.{key} WHEN reason IS NULL THEN {value} END")
+
+    columns = {
+        "ts_ms": typed("gcs_timestamp_ms", "variant_get(_env.gcs_timestamp_ms, '$', 'bigint')"),
+        "name": typed("name", "variant_get(_env.name, '$', 'string')"),
+        "id": typed("id", "variant_get(_env.id, '$', 'string')"),
+        "instance": typed("instance", "variant_get(_env.instance, '$', 'bigint')"),
+        "setting": typed("setting", "variant_get(_env.setting, '$', 'boolean')"),
     }
-    return with_columns_once(staged, typed).drop("_blank", "_ok", "_env", "_fv")
+    if with_fields:
+        columns["fields"] = typed("fields", _TYPED_FIELDS.replace("__OTHER__", NON_NUMERIC[non_numeric])).cast(FIELDS)
+    return with_columns_once(staged, columns).drop("_blank", "_ok", "_env", "_fv", "_plain")
 
 
 def trim_json_blanks(text: Column) -> Column:
@@ -152,41 +203,51 @@ def may_carry(line: Column, names: Iterable[str]) -> Column:
     return cond
 
 
-def decode_text(df: DataFrame, text_col: str = "line", non_numeric: str = "null") -> DataFrame:
+def decode_text(df: DataFrame, text_col: str = "line", non_numeric: str = "null", with_fields: bool = True) -> DataFrame:
     """Decodes the JSON text in ``text_col``; adds reason and message columns.
 
     Valid rows have a NULL reason and typed ``ts_ms, name, id, instance,
     setting, fields``; rejected rows have a reason and NULL message columns.
     ``non_numeric="zero"`` gives values that are not JSON numbers the value
     0.0 instead of NULL (their ``text`` is kept either way), for consumers
-    that expect every value to be a number.
+    that expect every value to be a number.  ``with_fields=False`` leaves
+    ``fields`` out for jobs that need only the envelope; the same lines are
+    valid.
     """
-    t = trim_json_blanks(F.col(text_col))
+    staged = with_columns_once(df, {"_t": trim_json_blanks(F.col(text_col))})
+    plain = _plain(F.col("_t"), with_fields)
+    if non_numeric != "null":
+        plain = F.when(~F.contains("_t", F.lit('"value":"')), plain)
+    staged = with_columns_once(staged, {"_plain": plain})
+    other = F.when(F.col("_plain").isNull(), F.col("_t"))
     staged = with_columns_once(
-        df.withColumn("_t", t),
+        staged,
         {
-            "_w": F.try_parse_json(F.concat(F.lit('{"k":'), F.col("_t"), F.lit("}"))),
-            "_whole": F.try_parse_json(F.concat(F.lit("["), F.col("_t"), F.lit("]"))).isNotNull(),
+            "_w": F.try_parse_json(F.concat(F.lit('{"k":'), other, F.lit("}"))),
+            "_whole": F.try_parse_json(F.concat(F.lit("["), other, F.lit("]"))).isNotNull(),
         },
     )
-    whole = F.col("_whole")
     out = _decode_envelope(
         staged,
         F.col("_w"),
         "$.k",
-        F.col("_w").isNotNull() & whole,
+        F.col("_w").isNotNull() & F.col("_whole"),
         F.col("_t") == F.lit(""),
         non_numeric,
+        with_fields,
     )
     return out.drop("_t", "_w", "_whole")
 
 
 def decode_variants(df: DataFrame, variant_col: str) -> DataFrame:
     """Decodes messages that are already parsed (elements of a JSON array)."""
-    return _decode_envelope(df, F.col(variant_col), "$", F.lit(True), F.lit(False))
+    never = df.withColumn("_plain", F.lit(None).cast(_PLAIN_TYPE))
+    return _decode_envelope(never, F.col(variant_col), "$", F.lit(True), F.lit(False))
 
 
-def decode_lines(lines: DataFrame, names: Iterable[str] | None = None, non_numeric: str = "null") -> DataFrame:
+def decode_lines(
+    lines: DataFrame, names: Iterable[str] | None = None, non_numeric: str = "null", with_fields: bool = True
+) -> DataFrame:
     """Decodes received lines: drone_id, received_at, line, reason + entry columns.
 
     With ``names``, lines that cannot carry one of those message types are
@@ -195,12 +256,12 @@ def decode_lines(lines: DataFrame, names: Iterable[str] | None = None, non_numer
     src = lines.select("drone_id", "received_at", "line")
     if names is not None:
         src = src.where(may_carry(F.col("line"), list(names)))
-    return decode_text(src, "line", non_numeric)
+    return decode_text(src, "line", non_numeric, with_fields)
 
 
 def entries(decoded: DataFrame) -> DataFrame:
     """Valid lines only, as typed entries (one row per line, repeats kept)."""
-    return decoded.where(F.col("reason").isNull()).select(*ENTRY_COLUMNS)
+    return decoded.where(F.col("reason").isNull()).select(*[c for c in ENTRY_COLUMNS if c in decoded.columns])
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

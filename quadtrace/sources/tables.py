@@ -8,6 +8,7 @@ scan, so callers select only what they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadtrace.schemas import TELEMETRY_LINES
@@ -25,14 +26,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a scan that would leave most of the cluster's cores idle.
 
-    Decoding is CPU-bound per row; a small table stored as one Parquet row
-    group would otherwise decode in a single task.  Large inputs already scan
-    in many splits and pass through unchanged (no shuffle).
+    Decoding is CPU-bound per row, and a Parquet row group is read by a single
+    task however many splits its file is cut into.  When the scan has few
+    splits, a pass over the file footers counts those that hold rows; if they
+    occupy less than half of the cores, the rows are dealt out evenly.  Large
+    inputs hold rows in many splits and pass through without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if 4 * df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= 4 * cores:
+        return df
+    busy = df.select(F.spark_partition_id().alias("split")).distinct().count()
+    return df.repartition(cores) if 2 * busy < cores else df
 
 
 def telemetry_lines(spark: SparkSession, folder: str) -> DataFrame:

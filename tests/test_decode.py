@@ -1,10 +1,12 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import BASE_MS, accel, field, lines_df, message
 from quadtrace.sources import decode
 from quadtrace.sources.recordings import recording_entries, recording_rejects
+from quadtrace.sources.tables import telemetry_lines
 
 GOOD = accel(BASE_MS, 0.25, 0, -9.75)
 
@@ -118,3 +120,50 @@ def test_non_numeric_values_as_zero(spark):
     df = lines_df(spark, [("d1", BASE_MS, line)])
     row = decode.entries(decode.decode_lines(df, non_numeric="zero")).collect()[0]
     assert [(v.value, v.text) for v in row.fields[0]["values"]] == [(1.5, None), (0.0, "On"), (0.0, None), (0.0, None)]
+
+
+# Valid messages made up for the test that leave the sender's usual form in one way each.
+UNUSUAL = [
+    GOOD.replace('"setting":false', '"setting":false,"extra":{"a":[1,2]}'),
+    GOOD.replace('"type":"float32"', '"type":"float32","more":null', 1),
+    GOOD.replace(',"value":0.25', ',"value":0.25,"text":"no text"'),
+    GOOD.replace(":", ": ").replace(",", ", "),
+    GOOD.replace('{"fields"', '{"setting":false,"fields"').replace(',"setting":false}', "}"),
+    GOOD.replace('"AccelSensor"', '"Accel\\u0053ensor"'),
+]
+
+
+def test_unusual_but_valid_lines_decode_like_plain_ones(spark):
+    df = lines_df(spark, [("d1", BASE_MS, line) for line in [GOOD, *UNUSUAL]])
+    rows = decode.decode_lines(df).drop("line").distinct().collect()
+    assert len(rows) == 1 and rows[0].reason is None and rows[0].name == "AccelSensor"
+    assert [f["values"][0] for f in rows[0].fields] == [("0", 0.25, None), ("0", 0.0, None), ("0", -9.75, None)]
+
+
+def test_both_ways_of_decoding_agree_on_every_line(spark, odd_folder):
+    lines = spark.read.parquet(f"{odd_folder}/telemetry_lines.parquet")
+    plain = decode.decode_lines(lines).drop("line")
+    # A blank after the first brace keeps a line valid but out of the plain form.
+    spaced = lines.withColumn("line", F.regexp_replace("line", r"^(\s*)\{", "$1{ "))
+    general = decode.decode_lines(spaced).drop("line")
+    assert plain.exceptAll(general).isEmpty() and general.exceptAll(plain).isEmpty()
+
+
+def test_long_messages_decode(spark):
+    line = message("DebugLogEntry", [field("Entry", "", *range(50_000), "end")], BASE_MS)
+    row = decode.decode_entries(lines_df(spark, [("d1", BASE_MS, line)])).collect()[0]
+    assert len(row.fields[0]["values"]) == 50_001 and row.fields[0]["values"][-1].text == "end"
+
+
+def test_envelope_only_decoding_accepts_the_same_lines(spark):
+    df = lines_df(spark, [("d1", BASE_MS, line) for line, _ in CASES])
+    short, full = decode.decode_lines(df, with_fields=False), decode.decode_lines(df)
+    assert "fields" not in short.columns
+    assert short.exceptAll(full.drop("fields")).isEmpty()
+
+
+def test_a_file_of_one_row_group_is_decoded_by_several_tasks(spark, tmp_path):
+    lines = lines_df(spark, [("d1", BASE_MS + i, accel(BASE_MS + i, 0, 0, -9.8)) for i in range(400)])
+    lines.coalesce(1).write.parquet(str(tmp_path / "telemetry_lines.parquet"))
+    dealt = telemetry_lines(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in dealt) == 400
