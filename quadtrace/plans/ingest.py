@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 from quadtrace.functions.timeparts import lateness_ms, received_ms
 from quadtrace.operators import derive
 from quadtrace.operators.messages import MESSAGE_KEY
-from quadtrace.plans.common import received_entries
+from quadtrace.plans.common import decoded_lines, received_entries
 from quadtrace.session import cut_lineage
 from quadtrace.operators.messages import distinct_messages as distinct_of
 from quadtrace.sinks.sizing import broadcast_if_small
 from quadtrace.sources import decode
-from quadtrace.sources.tables import message_catalog, telemetry_lines
+from quadtrace.sources.tables import message_catalog
 
 ON_TIME_LIMIT_MS = 2000
 
 
-def decoded_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return decode.decode_lines(telemetry_lines(spark, folder))
-
-
 def decode_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid received line as a typed entry (repeats kept)."""
     return decode.entries(decoded_lines(spark, folder))
@@ -56,7 +52,7 @@ def message_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _valid_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines with their lateness; their fields are checked but not built."""
-    e = decode.entries(decode.decode_lines(telemetry_lines(spark, folder), with_fields=False))
+    e = received_entries(spark, folder, with_fields=False)
     return e.select("drone_id", "received_at", "ts_ms", "name", lateness_ms(F.col("received_at"), F.col("ts_ms")).alias("lateness_ms"))
 
 

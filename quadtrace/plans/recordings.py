@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from quadtrace.operators.messages import MESSAGE_KEY
 from quadtrace.plans import bumps
 from quadtrace.plans.ingest import valid_entries
+from quadtrace.schemas import ENTRY_COLUMNS
 from quadtrace.session import cut_lineage
 from quadtrace.sources.existing import read_if_exists
-from quadtrace.sources.recordings import recording_entries
+from quadtrace.sources.recordings import recording_entries, scan_recordings
 from quadtrace.sources.tables import flight_recordings
 
 
@@ -26,11 +27,8 @@ def scan_flight_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 def recorded_entries(recordings: DataFrame) -> DataFrame:
     """Recorded messages shaped as entries; the upload time plays the receipt time."""
-    uploaded = recordings.select("recording_id", "uploaded_at")
-    msgs = recording_entries(recordings)
-    return msgs.join(uploaded, "recording_id").select(
-        "drone_id", F.col("uploaded_at").alias("received_at"), "ts_ms", "name", "id", "instance", "setting", "fields"
-    )
+    msgs = scan_recordings(recordings, ["uploaded_at"]).where(F.col("reason").isNull())
+    return msgs.withColumnRenamed("uploaded_at", "received_at").select(*ENTRY_COLUMNS)
 
 
 def recorded_flight_bumps(spark: SparkSession, folder: str) -> DataFrame:

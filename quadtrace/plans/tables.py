@@ -30,7 +30,8 @@ from quadtrace.functions.timeparts import lateness_ms, window_start
 from quadtrace.operators import align, detect, extract, measures
 from quadtrace.plans import bumps
 from quadtrace.session import scratch_folder
-from quadtrace.sinks.keyed import KeyedTable
+from quadtrace.sinks import keyed
+from quadtrace.sinks.keyed import BATCH_WRITER, Change, KeyedTable, TableLog
 from quadtrace.sources import decode
 from quadtrace.sources.tables import attitude_store, telemetry_lines
 
@@ -60,11 +61,35 @@ def resolve_grouped_peaks(stored: DataFrame) -> DataFrame:
     )
 
 
+def fold_grouped_peaks(stored: DataFrame) -> DataFrame:
+    """Bucket rows -> one row per floored time; a bucket that readers don't get goes into ``hidden``.
+
+    A span of 1,500 ms meets at most two 2 s buckets, so one such place is enough.
+    """
+    own = F.struct("source_ts_ms", "bucket", "axis_accel", "_written", "_deleted")
+    floored = F.floor(F.col("source_ts_ms") / F.lit(GROUP_FLOOR_MS))
+    both = stored.groupBy("drone_id", floored.alias("_cell")).agg(F.sort_array(F.collect_list(own), asc=False).alias("_b"))
+    hidden = F.get("_b", F.lit(1))
+    return both.select(
+        "drone_id",
+        *[F.col("_b")[0][c].alias(c) for c in ("bucket", "source_ts_ms", "axis_accel", "_written", "_deleted")],
+        F.when(hidden.isNotNull(), F.struct(*[hidden[c].alias(c) for c in _HIDDEN.names])).alias("hidden"),
+    )
+
+
+def unfold_grouped_peaks(stored: DataFrame) -> DataFrame:
+    """The bucket rows again."""
+    behind = stored.where("hidden IS NOT NULL").select("drone_id", "_deleted", "hidden.*")
+    return stored.drop("hidden").unionByName(behind).withColumn("hidden", F.lit(None).cast(_HIDDEN))
+
+
+_HIDDEN = _schema(("bucket", _L), ("source_ts_ms", _L), ("axis_accel", _D), ("_written", _L))
+
 TABLES = {
     "peaks": (["drone_id", "ts_ms"], _schema(("drone_id", _S), ("ts_ms", _L), ("axis_accel", _D)), None),
     "groupedpeaks": (
         ["drone_id", "bucket"],
-        _schema(("drone_id", _S), ("bucket", _L), ("source_ts_ms", _L), ("axis_accel", _D)),
+        _schema(("drone_id", _S), ("bucket", _L), ("source_ts_ms", _L), ("axis_accel", _D), ("hidden", _HIDDEN)),
         resolve_grouped_peaks,
     ),
     "desiredattitude": (
@@ -96,11 +121,19 @@ TABLES = {
 }
 
 
+def open_table(spark: SparkSession, name: str, path: str, log: TableLog | None = None) -> KeyedTable:
+    key, schema, resolve = TABLES[name]
+    grouped = name == "groupedpeaks"
+    return KeyedTable(
+        spark, path, key, schema, resolve, fold_grouped_peaks if grouped else None, unfold_grouped_peaks if grouped else None, log
+    )
+
+
 def open_tables(spark: SparkSession, folder: str) -> dict[str, KeyedTable]:
-    return {
-        name: KeyedTable(spark, f"{folder.rstrip('/')}/{name}", key, schema, resolve)
-        for name, (key, schema, resolve) in TABLES.items()
-    }
+    """The six tables under ``folder``; they share a log, so every upsert shows in all of them at once."""
+    folder = folder.rstrip("/")
+    log = TableLog(spark, f"{folder}/log")
+    return {name: open_table(spark, name, f"{folder}/{name}", log) for name in TABLES}
 
 
 def build_outputs(entries: DataFrame) -> dict[str, DataFrame]:
@@ -131,6 +164,7 @@ def flow_outputs_keyed(k: DataFrame) -> dict[str, DataFrame]:
         F.floor(F.col("window_start_ms") / F.lit(FLOW_WINDOW_MS)).cast("bigint").alias("bucket"),
         F.col("_b.ts_ms").alias("source_ts_ms"),
         F.col("_b.axis_accel").alias("axis_accel"),
+        F.lit(None).cast(_HIDDEN).alias("hidden"),
     )
     angles = ["drone_id", "ts_ms", "pitch", "roll", "yaw"]
     desired = measures.unpack(k, measures.DES, ["drone_id", "ts_ms"]).select(*angles)
@@ -170,16 +204,18 @@ def upsert_outputs(
     outputs: dict[str, DataFrame],
     batch_id: int,
     replaced_windows: DataFrame | None = None,
-    **writer: str | int,
+    writer: str = BATCH_WRITER,
 ) -> None:
-    """Upserts each table (as ``writer`` and ``rank``, if given); with ``replaced_windows`` (drone_id, window_start_ms),
+    """Upserts the tables as one batch; with ``replaced_windows`` (drone_id, window_start_ms),
     stored peaks and buckets of those windows that the new rows lack are removed."""
+    changes = []
     for name, table in tables.items():
         deletes = None
         if replaced_windows is not None and name in ("peaks", "groupedpeaks"):
             stored = window_keys(table.stored_rows(), name)
             deletes = stored.join(replaced_windows, ["drone_id", "window_start_ms"], "left_semi")
-        table.upsert(outputs[name], batch_id, deletes, **writer)
+        changes.append((table, Change(outputs[name], deletes)))
+    keyed.upsert_together(changes, batch_id, writer)
 
 
 def upsert_grouped_peaks(grouped: DataFrame, path: str) -> None:
@@ -188,10 +224,9 @@ def upsert_grouped_peaks(grouped: DataFrame, path: str) -> None:
     Buckets that share a floored time are resolved on reading, so the peak with
     the later original time wins whichever was written first.
     """
-    key, schema, resolve = TABLES["groupedpeaks"]
-    table = KeyedTable(grouped.sparkSession, path, key, schema, resolve)
+    table = open_table(grouped.sparkSession, "groupedpeaks", path)
     bucket = F.floor(F.col("source_ts_ms") / F.lit(FLOW_WINDOW_MS)).cast("bigint")
-    table.upsert(grouped.withColumn("bucket", bucket), table.next_batch_id())
+    table.upsert(grouped.withColumns({"bucket": bucket, "hidden": F.lit(None).cast(_HIDDEN)}), table.next_batch_id())
 
 
 def table_counts(spark: SparkSession, tables: dict[str, KeyedTable]) -> DataFrame:
@@ -240,12 +275,12 @@ def upsert_keyed(
 
 
 def upsert_measure_rows(
-    tables: dict[str, KeyedTable], rows: DataFrame, batch: int, replaced_windows: DataFrame | None = None, **writer: str | int
+    tables: dict[str, KeyedTable], rows: DataFrame, batch: int, replaced_windows: DataFrame | None = None, writer: str = BATCH_WRITER
 ) -> None:
     """Upserts the six tables from per-message measure rows, keyed once for all six writes."""
     k = bumps.windowed_measures(rows, FLOW_WINDOW_MS).persist()
     try:
-        upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows, **writer)
+        upsert_outputs(tables, flow_outputs_keyed(k), batch, replaced_windows, writer)
     finally:
         k.unpersist()
 
@@ -274,19 +309,20 @@ def off_time_windows(entries: DataFrame, limit_ms: int = 2000) -> DataFrame:
     )
 
 
-def reconcile_late_lines(spark: SparkSession, entries: DataFrame, tables: dict[str, KeyedTable], limit_ms: int = 2000) -> None:
-    """Brings tables built from on-time lines up to the result over all lines.
+def recompute_windows(tables: dict[str, KeyedTable], entries: DataFrame, touched: DataFrame) -> None:
+    """Brings some 2 s windows (drone_id, window_start_ms) up to the result over all their entries.
 
-    Only windows touched by off-time lines are recomputed, from all of their
-    lines; other rows stay as they were.  Idempotent: a re-run rewrites the
-    same rows.
+    Rows of other windows stay as they were, and peaks that no longer hold are
+    removed.  Idempotent: a re-run rewrites the same rows.
     """
-    touched = off_time_windows(entries, limit_ms)
-    scoped = entries.withColumn("window_start_ms", window_start(F.col("ts_ms"), FLOW_WINDOW_MS)).join(
-        touched, ["drone_id", "window_start_ms"], "left_semi"
-    ).drop("window_start_ms")
-    batch = max(t.next_batch_id() for t in tables.values())
-    upsert_keyed(tables, scoped, batch, replaced_windows=touched)
+    windowed = entries.withColumn("window_start_ms", window_start(F.col("ts_ms"), FLOW_WINDOW_MS))
+    scoped = windowed.join(touched, ["drone_id", "window_start_ms"], "left_semi").drop("window_start_ms")
+    upsert_keyed(tables, scoped, max(t.next_batch_id() for t in tables.values()), replaced_windows=touched)
+
+
+def reconcile_late_lines(spark: SparkSession, entries: DataFrame, tables: dict[str, KeyedTable], limit_ms: int = 2000) -> None:
+    """Brings tables built from on-time lines up to the result over all lines."""
+    recompute_windows(tables, entries, off_time_windows(entries, limit_ms))
 
 
 def on_time_lines(lines: DataFrame, limit_ms: int = 2000) -> DataFrame:

@@ -1,19 +1,26 @@
 """Keyed tables with upserts on plain Parquet.
 
-Every upsert writes its rows into the partition ``_writer=<name>/_batch=<id>``
-of the table's folder, overwriting only that partition.  A retried or replayed
-batch therefore replaces its own earlier attempt instead of adding rows, and
-several writers (a stream, a second stream, a reconciliation) never overwrite
-each other's batches.  Readers keep one row per key: that of the writer with
-the highest rank, then the one written last; a tombstone row (``_deleted``)
-removes the key.  :meth:`KeyedTable.compacted` rewrites a table that has
-gathered many batches.
+Every upsert writes its rows into a folder of its own and then adds one line
+per table to the tables' log, in a single small file.  Readers see exactly the
+folders that the log names, so an upsert shows as a whole or not at all, also
+across several tables that share a log, and no writer ever replaces files that
+a reader may be using.
+
+Of rows with equal keys the one upserted last counts, whoever wrote it; a
+tombstone (``_deleted``) removes its key.  A batch that is replayed after a
+failure takes the place, and the age, of its earlier attempt.
+
+:func:`compact` rewrites tables as one folder each with one row per key, and
+the log switches readers over.  Batches written meanwhile stay in force.  Folders
+out of use are kept, so earlier versions stay readable until the storage's own
+retention removes them (:meth:`KeyedTable.retired_folders` lists them).
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +28,53 @@ from pyspark.sql import types as T
 
 from quadtrace.sources.existing import read_if_exists
 
-BATCH_WRITER = "batch"  # jobs that see all lines; their rows outrank those of streams
-BATCH_RANK = 1
-STREAM_RANK = 0
+BATCH_WRITER = "batch"
+COMPACTION = "compaction"
+LOG_SCHEMA = "version bigint, table string, writer string, batch bigint, written bigint, folder string, replaces array<string>"
+
+
+class TableLog:
+    """The upserts of the keyed tables in one folder, a row per table and batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def rows(self) -> DataFrame:
+        stored = read_if_exists(self.spark, self.path, LOG_SCHEMA)
+        return self.spark.createDataFrame([], LOG_SCHEMA) if stored is None else stored
+
+    def version(self) -> int:
+        """The number of the last commit, 0 before the first."""
+        return int(self.rows().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+
+    def commit(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def live_folders(self, table: str, version: int | None = None) -> list[str]:
+        """Folders that hold the table's rows now, or as they were at ``version``."""
+        rows = self.rows().where(F.col("table") == table)
+        if version is not None:
+            rows = rows.where(F.col("version") <= version)
+        replaced = rows.select(F.explode("replaces").alias("folder"))
+        return sorted(r.folder for r in rows.join(replaced, "folder", "left_anti").select("folder").collect())
+
+
+@dataclass
+class Change:
+    """Rows to upsert into a table and, optionally, keys to remove from it."""
+
+    rows: DataFrame
+    deletes: DataFrame | None = None
 
 
 class KeyedTable:
     """A keyed Parquet table at ``path``.
 
-    ``key`` are the stored key columns and ``columns`` the other columns.
-    ``resolve`` optionally turns stored rows into the table's logical view
-    (for example when several stored keys map to one logical key).
+    ``key`` are the stored key columns.  ``resolve`` optionally turns stored
+    rows into what readers get, when several stored keys can meet in one; then
+    ``fold`` packs the stored rows into one row for each that readers get, and
+    ``unfold`` undoes it.  Tables that are upserted together share a ``log``.
     """
 
     def __init__(
@@ -41,73 +84,110 @@ class KeyedTable:
         key: Sequence[str],
         schema: T.StructType,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        unfold: Callable[[DataFrame], DataFrame] | None = None,
+        log: TableLog | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = self.path.rsplit("/", 1)[-1]
         self.key = list(key)
         self.schema = schema
         self.columns = [f.name for f in schema.fields if f.name not in self.key]
-        self.resolve = resolve
+        self.resolve, self.fold, self.unfold = resolve, fold, unfold
+        self.log = log or TableLog(spark, f"{self.path}/log")
+        self.stored_schema = T.StructType(
+            [*(T.StructField(f.name, f.dataType) for f in schema.fields), T.StructField("_deleted", T.BooleanType()), T.StructField("_written", T.LongType())]
+        )
 
-    def _stored(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.path)
+    def write_folder(self, rows: DataFrame) -> str:
+        """Writes stored rows into a new folder, which counts once the log names it."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.stored_schema.fields]).write.parquet(f"{self.path}/{folder}")
+        return folder
 
-    def next_batch_id(self, writer: str = BATCH_WRITER) -> int:
-        stored = self._stored()
-        if stored is None:
-            return 0
-        top = stored.where(F.col("_writer") == writer).agg(F.max("_batch")).first()[0]
-        return 0 if top is None else int(top) + 1
-
-    def upsert(
-        self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None, writer: str = BATCH_WRITER, rank: int = BATCH_RANK
-    ) -> None:
-        """Writes ``rows`` (and tombstones for the keys in ``deletes``) as batch ``batch_id`` of ``writer``."""
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            "_deleted", F.lit(False)
-        )
-        if deletes is not None:
-            tomb = deletes.select(*self.key).dropDuplicates()
-            tomb = tomb.join(rows.select(*self.key), self.key, "left_anti")
-            for f in self.schema.fields:
-                if f.name not in self.key:
-                    tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
-            tomb = tomb.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-                "_deleted", F.lit(True)
-            )
-            out = out.unionByName(tomb)
-        (
-            out.withColumn("_rank", F.lit(rank))
-            .withColumn("_written_ms", F.lit(int(time.time() * 1000)).cast("bigint"))
-            .withColumn("_writer", F.lit(writer))
-            .withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_writer", "_batch")
-            .parquet(self.path)
-        )
+    def changed_rows(self, change: Change, written: int) -> DataFrame:
+        """The rows of an upsert, with a tombstone for each deleted key that it doesn't set."""
+        out = change.rows.select(*[f.name for f in self.schema.fields]).withColumn("_deleted", F.lit(False))
+        if change.deletes is not None:
+            gone = change.deletes.select(*self.key).distinct().join(change.rows.select(*self.key), self.key, "left_anti")
+            out = out.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        return out.withColumn("_written", F.lit(written))
 
-    def stored_rows(self) -> DataFrame:
-        """Current row per stored key (tombstoned keys removed)."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        best = F.max_by(F.struct(*self.columns, "_deleted"), F.struct("_rank", "_written_ms", "_batch")).alias("_r")
-        cur = stored.groupBy(*self.key).agg(best)
-        cur = cur.where(~F.col("_r._deleted"))
-        return cur.select(*self.key, *[F.col(f"_r.{c}").alias(c) for c in self.columns])
-
-    def read(self) -> DataFrame:
-        cur = self.stored_rows()
-        return self.resolve(cur) if self.resolve else cur
-
-    def compacted(self, path: str) -> KeyedTable:
-        """Writes the current row of every key as a new table at ``path`` and returns it.
-
-        The old table stays as it is; writers and readers move to the new path.
-        """
-        table = KeyedTable(self.spark, path, self.key, self.schema, self.resolve)
-        if table._stored() is not None:
-            raise ValueError(f"{path} already holds a table")
-        table.upsert(self.stored_rows(), 0, writer="compacted", rank=STREAM_RANK)
-        return table
+    def next_batch_id(self, writer: str = BATCH_WRITER) -> int:
+        own = self.log.rows().where((F.col("table") == self.name) & (F.col("writer") == writer))
+        return int(own.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]) + 1
+
+    def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None, writer: str = BATCH_WRITER) -> None:
+        """Upserts ``rows`` and removes the keys in ``deletes``, as batch ``batch_id`` of ``writer``."""
+        upsert_together([(self, Change(rows, deletes))], batch_id, writer)
+
+    def _current(self, version: int | None) -> DataFrame:
+        """The newest stored row of every key, tombstones included."""
+        folders = self.log.live_folders(self.name, version)
+        if not folders:
+            return self.spark.createDataFrame([], self.stored_schema)
+        stored = self.spark.read.schema(self.stored_schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        if self.unfold:
+            stored = self.unfold(stored)
+        rest = [*self.columns, "_deleted", "_written"]
+        newest = F.max_by(F.struct(*rest), F.struct("_written", *rest)).alias("_r")
+        return stored.groupBy(*self.key).agg(newest).select(*self.key, "_r.*").where("NOT _deleted")
+
+    def stored_rows(self, version: int | None = None) -> DataFrame:
+        """One row per stored key."""
+        return self._current(version).select(*[f.name for f in self.schema.fields])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as readers get it, now or at an earlier version of the log."""
+        current = self.stored_rows(version)
+        return self.resolve(current) if self.resolve else current
+
+    def stored_count(self) -> int:
+        """Rows in the folders in use, counting every version of a key."""
+        folders = self.log.live_folders(self.name)
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders]).count() if folders else 0
+
+    def retired_folders(self) -> DataFrame:
+        """Paths (folder) that no current reader needs."""
+        replaced = self.log.rows().where(F.col("table") == self.name).select(F.explode("replaces").alias("folder"))
+        return replaced.distinct().select(F.concat(F.lit(f"{self.path}/"), "folder").alias("folder"))
+
+
+def upsert_together(changes: list[tuple[KeyedTable, Change]], batch_id: int, writer: str = BATCH_WRITER) -> None:
+    """Upserts tables that share a log as one commit: readers see all of the batch or nothing."""
+    log = changes[0][0].log
+    own = (F.col("writer") == writer) & (F.col("batch") == batch_id)
+    known = log.rows().agg(
+        F.coalesce(F.max("version"), F.lit(0)).alias("version"),
+        F.min(F.when(own, F.col("written"))).alias("written"),
+        F.collect_list(F.when(own, F.struct("table", "folder"))).alias("earlier"),
+    ).first()
+    version = known.version + 1
+    written = known.written if known.written is not None else version
+    entries = []
+    for table, change in changes:
+        folder = table.write_folder(table.changed_rows(change, written))
+        replaces = [e.folder for e in known.earlier if e.table == table.name]
+        entries.append((version, table.name, writer, batch_id, written, folder, replaces))
+    log.commit(entries)
+
+
+def compact(tables: Sequence[KeyedTable]) -> None:
+    """Rewrites tables that share a log so that each holds one row per key that readers get.
+
+    Tables that already do are left alone.  If the job stops early, the log
+    still names the old folders and nothing is lost.
+    """
+    log = tables[0].log
+    version = log.version()
+    entries = []
+    for table in tables:
+        folders = log.live_folders(table.name, version)
+        if len(folders) < 2 and all(r.writer == COMPACTION for r in log.rows().where(F.col("folder").isin(folders)).select("writer").collect()):
+            continue
+        current = table._current(version)
+        folder = table.write_folder(table.fold(current) if table.fold else current)
+        entries.append((version + 1, table.name, COMPACTION, version + 1, version, folder, folders))
+    if entries:
+        log.commit(entries)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in NOT_WRITTEN:
             return None

@@ -13,6 +13,8 @@ over the cluster afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,36 +29,40 @@ JSON_BLANKS_SQL = "' \\t\\r\\n'"
 MESSAGE_COLUMNS = ["recording_id", "drone_id", "position", "ts_ms", "name", "id", "instance", "setting", "fields"]
 
 
-def _jsonl_messages(recordings: DataFrame) -> DataFrame:
+def _jsonl_messages(recordings: DataFrame, keep: list[str]) -> DataFrame:
     """Non-blank lines numbered from 1 inside the row, then decoded."""
     blanks = JSON_BLANKS_SQL
     non_blank = F.expr(f"filter(split(body, '\\n'), l -> trim(BOTH {blanks} FROM l) != '')")
     lines = recordings.where(F.col("layout") == LINE_LAYOUT).select(
-        "recording_id", "drone_id", F.posexplode(non_blank).alias("_pos", "line")
+        *keep, F.posexplode(non_blank).alias("_pos", "line")
     )
     numbered = lines.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
     return decode_text(numbered, "line").drop("line")
 
 
-def _array_messages(recordings: DataFrame) -> DataFrame:
+def _array_messages(recordings: DataFrame, keep: list[str]) -> DataFrame:
     t = trim_json_blanks(F.col("body"))
     parsed = with_columns_once(
-        recordings.where(F.col("layout").isin(*ARRAY_LAYOUTS)).select("recording_id", "drone_id", t.alias("_t")),
+        recordings.where(F.col("layout").isin(*ARRAY_LAYOUTS)).select(*keep, t.alias("_t")),
         {
             "_v": F.try_parse_json(F.concat(F.lit('{"k":'), F.col("_t"), F.lit("}"))),
             "_whole": F.try_parse_json(F.concat(F.lit("["), F.col("_t"), F.lit("]"))).isNotNull(),
         },
     )
     arr = F.when(F.col("_whole"), F.try_variant_get(F.col("_v"), "$.k", "array<variant>"))
-    items = parsed.select("recording_id", "drone_id", F.posexplode(arr).alias("_pos", "_msg"))
+    items = parsed.select(*keep, F.posexplode(arr).alias("_pos", "_msg"))
     items = items.withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
     return decode_variants(items, "_msg").drop("_msg")
 
 
-def scan_recordings(recordings: DataFrame) -> DataFrame:
-    """All messages of all bodies with ``reason`` (NULL for valid) and position."""
-    cols = MESSAGE_COLUMNS + ["reason"]
-    return _jsonl_messages(recordings).select(*cols).unionByName(_array_messages(recordings).select(*cols))
+def scan_recordings(recordings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """All messages of all bodies with ``reason`` (NULL for valid) and position.
+
+    ``extra`` names further columns of the recording to carry along.
+    """
+    keep = ["recording_id", "drone_id", *extra]
+    cols = [*MESSAGE_COLUMNS, *extra, "reason"]
+    return _jsonl_messages(recordings, keep).select(*cols).unionByName(_array_messages(recordings, keep).select(*cols))
 
 
 def recording_entries(recordings: DataFrame) -> DataFrame:

@@ -33,7 +33,6 @@ from quadtrace.operators import measures
 from quadtrace.plans import bumps, tables
 from quadtrace.schemas import TELEMETRY_LINES
 from quadtrace.sources import decode
-from quadtrace.sinks.keyed import STREAM_RANK
 from quadtrace.sources.existing import read_if_exists
 
 ON_TIME_LIMIT_MS = 2000
@@ -224,7 +223,7 @@ def start_complete_flow(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            tables.upsert_measure_rows(keyed_tables, window_rows(batch), batch_id, writer=writer, rank=STREAM_RANK)
+            tables.upsert_measure_rows(keyed_tables, window_rows(batch), batch_id, writer=writer)
         finally:
             batch.unpersist()
 

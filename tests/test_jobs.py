@@ -7,7 +7,6 @@ import pytest
 import bruteforce as bf
 from conftest import BASE_MS, accel, field, lines_df, message
 from quadtrace.plans import bumps, ingest, series, tables
-from quadtrace.sinks.keyed import KeyedTable
 from quadtrace.sources.decode import decode_entries
 
 
@@ -427,8 +426,7 @@ def test_later_original_time_wins_also_when_it_arrives_first(spark, tmp_path):
     path = str(tmp_path / "grouped")
     for source in (2100, 1900):
         tables.upsert_grouped_peaks(spark.createDataFrame([("d", 1500, float(source), source)], schema), path)
-    key, stored, resolve = tables.TABLES["groupedpeaks"]
-    rows = KeyedTable(spark, path, key, stored, resolve).read().collect()
+    rows = tables.open_table(spark, "groupedpeaks", path).read().collect()
     assert [(r.event_time, r.source_ts_ms) for r in rows] == [(1500, 2100)]
 
 

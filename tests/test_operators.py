@@ -8,7 +8,7 @@ from conftest import BASE_MS, accel, attitude, desired, field, lines_df, message
 from quadtrace.functions.geometry import rotate_euler_degrees
 from quadtrace.operators import align, derive, detect, extract
 from quadtrace.plans import bumps, tables
-from quadtrace.sinks.keyed import STREAM_RANK, KeyedTable
+from quadtrace.sinks.keyed import KeyedTable, compact
 from quadtrace.sources.decode import decode_entries
 
 
@@ -209,22 +209,75 @@ def test_keyed_table_upserts_are_idempotent(spark, tmp_path):
     assert t.next_batch_id() == 3
 
 
-def test_writers_of_a_keyed_table_keep_their_own_batches(spark, tmp_path):
+def test_the_last_upsert_wins_whoever_wrote_it(spark, tmp_path):
     schema = tables.TABLES["peaks"][1]
     t = KeyedTable(spark, str(tmp_path / "peaks"), ["drone_id", "ts_ms"], schema)
 
     def rows(*values):
         return spark.createDataFrame([("d", ts, z) for ts, z in values], schema)
 
-    t.upsert(rows((1, 1.0), (2, 1.0)), 0, writer="stream-a", rank=STREAM_RANK)
-    t.upsert(rows((2, 2.0), (9, 9.0)), t.next_batch_id())  # a reconciliation over all lines
-    t.upsert(rows((2, 3.0), (3, 3.0)), 1, writer="stream-a", rank=STREAM_RANK)
-    t.upsert(rows((4, 4.0)), 0, writer="stream-b", rank=STREAM_RANK)  # a new checkpoint starts at 0 again
-    expected = [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (9, 9.0)]
-    assert sorted((r.ts_ms, r.axis_accel) for r in t.read().collect()) == expected
-    compact = t.compacted(str(tmp_path / "compact"))
-    assert sorted((r.ts_ms, r.axis_accel) for r in compact.read().collect()) == expected
-    assert spark.read.parquet(str(tmp_path / "compact")).count() == len(expected)
+    def content():
+        return sorted((r.ts_ms, r.axis_accel) for r in t.read().collect())
+
+    t.upsert(rows((1, 1.0), (2, 1.0)), 0, writer="stream-a")
+    t.upsert(rows((2, 2.0), (9, 9.0)), t.next_batch_id())  # a reconciliation
+    t.upsert(rows((1, 1.0), (2, 1.0)), 0, writer="stream-a")  # a replay is as old as its first attempt
+    assert content() == [(1, 1.0), (2, 2.0), (9, 9.0)]
+    t.upsert(rows((2, 3.0), (3, 3.0)), 1, writer="stream-a")
+    t.upsert(rows((4, 4.0)), 0, writer="stream-b")  # a new checkpoint starts at 0 again
+    expected = [(1, 1.0), (2, 3.0), (3, 3.0), (4, 4.0), (9, 9.0)]
+    assert content() == expected and t.stored_count() == 7
+    compact([t])
+    assert content() == expected and t.stored_count() == 5
+    t.upsert(rows((4, 4.0)), 0, writer="stream-b")  # a replay of a batch that is compacted already
+    t.upsert(rows((9, 0.0)), 2, writer="stream-a")
+    assert content() == expected[:-1] + [(9, 0.0)]
+
+
+def test_compaction_loses_nothing_when_it_stops_or_others_write(spark, tmp_path, monkeypatch):
+    schema = tables.TABLES["peaks"][1]
+    t = KeyedTable(spark, str(tmp_path / "peaks"), ["drone_id", "ts_ms"], schema)
+    for i in range(3):
+        t.upsert(spark.createDataFrame([("d", 1, float(i)), ("d", 10 + i, 0.0)], schema), i)
+    before = sorted(t.read().collect())
+    version = t.log.version()
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(t.log, "commit", stop)
+        compact([t])
+    assert sorted(t.read().collect()) == before and t.stored_count() == 6
+
+    commit = t.log.commit
+
+    def write_first(entries):  # another writer's batch arrives while the compaction runs
+        m.setattr(t.log, "commit", commit)
+        t.upsert(spark.createDataFrame([("d", 1, 99.0)], schema), 0, writer="stream")
+        commit(entries)
+
+    with monkeypatch.context() as m:
+        m.setattr(t.log, "commit", write_first)
+        compact([t])
+    assert {(r.ts_ms, r.axis_accel) for r in t.read().collect()} == {(1, 99.0), (10, 0.0), (11, 0.0), (12, 0.0)}
+    assert sorted(t.read(version).collect()) == before
+    compact([t])
+    again = t.log.version()
+    compact([t])
+    assert t.log.version() == again and t.stored_count() == 4
+
+
+def test_compaction_keeps_peaks_that_share_a_stored_time(spark, tmp_path):
+    t = tables.open_table(spark, "groupedpeaks", str(tmp_path / "groupedpeaks"))
+    rows = spark.createDataFrame([("d", 0, 1900, 19.0), ("d", 1, 2100, 21.0), ("d", 2, 5000, 50.0)], "drone_id string, bucket long, source_ts_ms long, axis_accel double")
+    t.upsert(rows.withColumn("hidden", F.lit(None)), 0)
+    before = sorted(t.read().collect())
+    compact([t])
+    assert sorted(t.read().collect()) == before and t.stored_count() == len(before) == 2
+    # Once the later peak no longer holds, the earlier one shows again.
+    t.upsert(rows.withColumn("hidden", F.lit(None)).limit(0), 1, deletes=spark.createDataFrame([("d", 1)], "drone_id string, bucket long"))
+    assert sorted((r.event_time, r.source_ts_ms) for r in t.read().collect()) == [(1500, 1900), (4500, 5000)]
 
 
 def test_writers_refuse_to_replace_and_upsert_by_key(spark, tmp_path):
