@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import language, line_runs, near_duplicates, neighbours, outliers, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
+from quadtrace.llm import collocations, language, line_runs, near_duplicates, neighbours, outliers, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -97,3 +97,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and whether it is kept, by plain limits and among its source's usual texts."""
     found = outliers.judged(table(spark, folder, "documents"))
     return found.select("row.doc_id", "n_words", *outliers.RATES, "base_failed", "kept", "distance")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
