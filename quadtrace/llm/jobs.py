@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrace.llm import collocations, language, line_runs, near_duplicates, neighbours, outliers, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc
+from quadtrace.llm import collocations, language, line_runs, near_duplicates, neighbours, outliers, repeated_bytes, shards, source_mix, template_leaks, token_links, toxicity, warc
 
 SHARDS = 40
 ARCHIVE_DATE = "2026-05-04T00:00:00Z"  # pages carry no capture time of their own
@@ -102,3 +104,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 phrases of two or three words that belong together most."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's tokens of two tokenizers correspond, and how usual that is in the corpus.
+
+    ``tokenizers`` is the folder of their files, by default the one TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [f"{tokenizers}/{name}" for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found, _ = token_links.aligned(table(spark, folder, "documents").select("doc_id", "text"), *files)
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
