@@ -22,6 +22,7 @@ import hashlib
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -40,6 +41,7 @@ BUCKETS = 16
 FLUSH_LINKS = 2_000_000  # links a task gathers before it writes runs
 BLOCK_RECORDS = 16_384
 SLICE_RECORDS = 8_000_000  # records counted by one task, about 130 MB
+LONG_BLANKS = 50_000  # the faster library gives up on white space of some hundred thousand characters
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -55,6 +57,7 @@ class Encoders:
     """Both tokenizers with the bytes of each token."""
 
     a: object
+    a_any: object  # the same vocabulary in a slower library that takes white space of any length
     b: object
     a_bytes: list[bytes]
     b_bytes: list[bytes]
@@ -68,7 +71,10 @@ def load(a_file: str, b_file: str) -> Encoders:
     """Reads a byte-level BPE vocabulary whose ids follow the order of its merges, and a SentencePiece model."""
     import sentencepiece
     import tiktoken
+    from tokenizers import Tokenizer
 
+    a_any = Tokenizer.from_file(a_file)
+    a_any.encode_special_tokens = True
     with open(a_file, encoding="utf-8") as f:
         spec = json.load(f)
     special = {t["content"] for t in spec.get("added_tokens", [])}
@@ -88,13 +94,17 @@ def load(a_file: str, b_file: str) -> Encoders:
     ]
     labels = [b"%d%s" % (i, after) for n, ends in ((len(a_bytes), b",|"), (len(b_bytes), b",;")) for i in range(n) for after in (ends[:1], ends[1:])]
     sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (a_bytes, b_bytes)]
-    return Encoders(a, b, a_bytes, b_bytes, *sizes, labels)
+    return Encoders(a, a_any, b, a_bytes, b_bytes, *sizes, labels)
 
 
 def encoded(text: str, e: Encoders) -> tuple[np.ndarray, np.ndarray] | None:
     """A and B ids of a text, or None if either encoding does not hold exactly its bytes after a space."""
     whole = " " + text
-    a, b = e.a.encode_ordinary(whole), e.b.encode(text, num_threads=1)
+    if len(text) > LONG_BLANKS and re.search(rf"\s{{{LONG_BLANKS}}}", text):
+        a = e.a_any.encode(whole, add_special_tokens=False).ids
+    else:
+        a = e.a.encode_ordinary(whole)
+    b = e.b.encode(text, num_threads=1)
     raw = whole.encode()
     if b"".join(map(e.a_bytes.__getitem__, a)) != raw or b"".join(map(e.b_bytes.__getitem__, b)) != raw:
         return None

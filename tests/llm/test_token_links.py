@@ -11,7 +11,7 @@ from quadtrace.llm import token_links as tl
 FOLDER = os.environ["TOKENIZER_DIR"]
 A_FILE, B_FILE = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
 # Made up for the test: text that either tokenizer might change, and special tokens as plain text.
-ODD = [None, "", " ", "a", "The end.", "The end.", "two  blanks ", "\n\ttabs\r\n", "a▁b", "ﬁ ½ Å", "<|endoftext|> <s>", "日本語 und Äpfel 🙂", "x\x00y", "word " * 3000, "w" * 5000, " " * 3000]
+ODD = [None, "", " ", "a", "The end.", "The end.", "two  blanks ", "\n\ttabs\r\n", "a▁b", "ﬁ ½ Å", "<|endoftext|> <s>", "日本語 und Äpfel 🙂", "x\x00y", "word " * 3000, "w" * 5000, " " * 1_000_000, " \n" * 500_000]
 
 
 def by_hand(texts):
