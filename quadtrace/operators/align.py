@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quadtrace.functions.geometry import rotate_euler_degrees
 from quadtrace.functions.timeparts import window_start
+from quadtrace.operators.measures import keyed
 from quadtrace.schemas import ATTITUDE
+from quadtrace.sinks.sizing import broadcast_if_small
 
 NEAREST = "nearest"
 FIRST = "first"
@@ -113,6 +115,33 @@ def nearest_of(
     return _nearest_core(u, partition_cols, tail).withColumnRenamed("_payload", "v")
 
 
+def latest_before(
+    samples: DataFrame, rows: DataFrame, kinds: list[str], max_age_ms: int, chunk_ms: int = 60_000
+) -> DataFrame:
+    """Adds to each sample the latest values of several measures of its drone, each on its own.
+
+    ``samples`` has drone_id and ts_ms, ``rows`` are per-message measure rows.
+    For each kind the sample gets the values of the last row at or before it,
+    or NULL if that is more than ``max_age_ms`` older.  One pass serves all
+    kinds: time is cut into chunks, and a row also goes to the following chunks
+    that it can still reach.  Only chunks that hold a sample are shuffled.
+    """
+    def chunk(ts: F.Column) -> F.Column:
+        return F.floor(ts / F.lit(chunk_ms))
+
+    ts = F.col("ts_ms")
+    payload = F.struct(*[c for c in samples.columns if c not in ("drone_id", "ts_ms")])
+    s = samples.select("drone_id", chunk(ts).alias("_chunk"), "ts_ms", F.lit(1).alias("_side"), payload.alias("_payload"))
+    reach = rows.where(F.col("kind").isin(kinds)).withColumn("_chunk", F.explode(F.sequence(chunk(ts), chunk(ts + max_age_ms))))
+    wanted = broadcast_if_small(s.select("drone_id", "_chunk").distinct(), max_rows=1_000_000)
+    k = keyed(reach.join(wanted, ["drone_id", "_chunk"], "left_semi"), ["_chunk"]).withColumn("_side", F.lit(0))
+    up = Window.partitionBy("drone_id", "_chunk").orderBy("ts_ms", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = s.unionByName(k, allowMissingColumns=True)
+    both = both.withColumns({f"_{n}": F.last(F.when(F.col("kind") == n, F.struct("ts_ms", "v")), ignorenulls=True).over(up) for n in kinds})
+    fresh = [F.when(ts - F.col(f"_{n}.ts_ms") <= max_age_ms, F.col(f"_{n}.v")).alias(n) for n in kinds]
+    return both.where("_side = 1").select("drone_id", "ts_ms", "_payload.*", *fresh)
+
+
 def rotate_sample(j: DataFrame) -> DataFrame:
     """Rotates sample values v = (x, y, z) with the paired attitude into the earth frame."""
     att = F.col("attitude")
