@@ -117,24 +117,32 @@ def _values_sql(kind: str, c: str, in_range: bool = True) -> str:
     raise ValueError(f"unknown measure kind {kind!r}")
 
 
-def measure_rows(entries: DataFrame, kinds: dict[str, str] | list[str], in_range: bool = True) -> DataFrame:
-    """Qualifying messages of the given kinds: drone_id, received_at, ts_ms, kind, v.
+def _types(kinds: dict[str, str] | list[str]) -> dict[str, str]:
+    return {k: DEFAULT_TYPES[k] for k in kinds} if isinstance(kinds, list) else dict(kinds)
 
-    ``kinds`` maps a kind to the message type it is read from (a list uses the
-    default types).  Rows of other types are dropped before any array work.
-    """
-    types = {k: DEFAULT_TYPES[k] for k in kinds} if isinstance(kinds, list) else dict(kinds)
-    e = entries.where(F.col("name").isin(list(types.values()))).select("drone_id", "received_at", "ts_ms", "name", "fields")
+
+def with_measures(rows: DataFrame, kinds: dict[str, str] | list[str], in_range: bool = True) -> DataFrame:
+    """Puts ``kind`` and ``v`` in place of ``fields``; rows that don't qualify keep a NULL ``v``."""
+    types = _types(kinds)
     staged = with_columns_once(
-        e, {f"_c_{k}": F.expr(f"CASE WHEN name = '{t}' THEN {_CANDIDATES[k]} END") for k, t in types.items()}
+        rows, {f"_c_{k}": F.expr(f"CASE WHEN name = '{t}' THEN {_CANDIDATES[k]} END") for k, t in types.items()}
     )
     kind = F.lit(None).cast("string")
     v: Column = F.lit(None).cast("array<double>")
     for k, t in types.items():
         kind = F.when(F.col("name") == t, F.lit(k)).otherwise(kind)
         v = F.when(F.col("name") == t, F.expr(_values_sql(k, f"_c_{k}", in_range))).otherwise(v)
-    out = with_columns_once(staged.drop("fields"), {"kind": kind, "v": v})
-    return out.where(F.col("v").isNotNull()).select("drone_id", "received_at", "ts_ms", "kind", "v")
+    return with_columns_once(staged.drop("fields"), {"kind": kind, "v": v}).drop(*[f"_c_{k}" for k in types])
+
+
+def measure_rows(entries: DataFrame, kinds: dict[str, str] | list[str], in_range: bool = True) -> DataFrame:
+    """Qualifying messages of the given kinds: drone_id, received_at, ts_ms, kind, v.
+
+    ``kinds`` maps a kind to the message type it is read from (a list uses the
+    default types).  Rows of other types are dropped before any array work.
+    """
+    e = entries.where(F.col("name").isin(list(_types(kinds).values()))).select("drone_id", "received_at", "ts_ms", "name", "fields")
+    return with_measures(e, kinds, in_range).where(F.col("v").isNotNull()).select("drone_id", "received_at", "ts_ms", "kind", "v")
 
 
 def keyed(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

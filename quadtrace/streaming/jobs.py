@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadtrace.functions.timeparts import lateness_ms
 from quadtrace.operators import measures
 from quadtrace.plans import bumps, tables
-from quadtrace.schemas import TELEMETRY_LINES
+from quadtrace.schemas import MESSAGE_COLUMNS, TELEMETRY_LINES
 from quadtrace.sources import decode
 from quadtrace.sources.existing import read_if_exists
 
@@ -102,6 +102,38 @@ def start_entries_ingest(
     return _start(decoded, each, checkpoint, trigger or {"availableNow": True})
 
 
+def start_text_feeds(
+    spark: SparkSession,
+    feeds: str,
+    entries_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Decodes plain text feeds, one message a line, into an entries table and a quarantine table.
+
+    The files of each drone's feed lie in ``feeds/drone_id=<id>/``, which is where
+    the drone of a line comes from.  Lines end at LF, CR LF or CR.
+    """
+    source = spark.readStream.schema("value string, drone_id string").format("text")
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    # A folder name cannot hold an empty id; Spark writes and reads it as null.
+    drone = F.coalesce(F.col("drone_id").cast("string"), F.lit("")).alias("drone_id")
+    decoded = decode.decode_text(source.load(feeds).select(drone, F.col("value").alias("line")))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(batch.where("reason IS NULL").select("drone_id", *MESSAGE_COLUMNS), entries_path, batch_id)
+            write_batch(batch.where("reason IS NOT NULL").select("drone_id", "line", "reason"), rejects_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(decoded, each, checkpoint, trigger or {"availableNow": True})
+
+
 def start_quarantine(
     spark: SparkSession,
     landing: str,
@@ -132,6 +164,62 @@ def start_quarantine(
     return _start(decoded, each, checkpoint, trigger or {"availableNow": True})
 
 
+# Sorting lines once for all that follows ---------------------------------------------
+
+SORTED_SCHEMA = (
+    "drone_id string, received_at timestamp, line string, reason string, ts_ms bigint, name string,"
+    " kind string, v array<double>, standing string"
+)
+ON_TIME, INVALID = "on_time", "invalid"
+
+
+def start_line_sorting(
+    spark: SparkSession,
+    landing: str,
+    sorted_path: str,
+    checkpoint: str,
+    kinds: list[str],
+    limit_ms: int = ON_TIME_LIMIT_MS,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Decodes each arriving line once and stores what later steps need of it.
+
+    The table is partitioned by ``standing``: invalid lines with their reason,
+    late and early ones, and the measures of those on time.  Spark's file sink
+    keeps a log of finished batches, so neither readers nor streams that follow
+    the table see a batch twice or in part.
+    """
+    decoded = decode.decode_lines(line_stream(spark, landing, files_per_batch))
+    late = lateness_ms(F.col("received_at"), F.col("ts_ms"))
+    standing = (
+        F.when(F.col("reason").isNotNull(), F.lit(INVALID))
+        .when(late > limit_ms, F.lit("late"))
+        .when(late < -limit_ms, F.lit("early"))
+        .otherwise(F.lit(ON_TIME))
+    )
+    rows = measures.with_measures(decoded, kinds).withColumn("standing", standing)
+    rows = rows.where((F.col("standing") != ON_TIME) | F.col("v").isNotNull())
+    columns = [F.when(F.col("reason").isNotNull(), F.col("line")).alias("line") if c == "line" else c for c in rows.columns]
+    return (
+        rows.select(*columns).writeStream.format("parquet").partitionBy("standing").option("path", sorted_path)
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
+def sorted_rejects(spark: SparkSession, sorted_path: str) -> DataFrame:
+    """Invalid lines that :func:`start_line_sorting` set aside, with the reason."""
+    rows = spark.read.schema(SORTED_SCHEMA).parquet(sorted_path)
+    return rows.where(F.col("standing") == INVALID).select("drone_id", "received_at", "line", "reason")
+
+
+def sorted_off_time(spark: SparkSession, sorted_path: str) -> DataFrame:
+    """Valid lines that came too late or too early to count."""
+    rows = spark.read.schema(SORTED_SCHEMA).parquet(sorted_path).where(F.col("standing").isin("late", "early"))
+    late = lateness_ms(F.col("received_at"), F.col("ts_ms")).alias("lateness_ms")
+    return rows.select("drone_id", "received_at", "ts_ms", "name", late, F.col("standing").alias("kind"))
+
+
 # Closing windows -----------------------------------------------------------------------
 
 
@@ -203,20 +291,20 @@ def start_detector(
 
 def start_complete_flow(
     spark: SparkSession,
-    landing: str,
+    sorted_path: str,
     tables_path: str,
     checkpoint: str,
     limit_ms: int = ON_TIME_LIMIT_MS,
     trigger: dict | None = None,
-    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keeps the six keyed tables current: closed 2 s windows are upserted per micro-batch.
 
-    The checkpoint names the writer, so another stream or a reconciliation on the
-    same tables keeps batches of its own.
+    Follows the table that :func:`start_line_sorting` fills, always by whole
+    batches, so rows arrive in receipt order.  The checkpoint names the writer:
+    another stream or a reconciliation on the same tables has batches of its own.
     """
     writer = f"stream-{hashlib.sha1(checkpoint.encode()).hexdigest()[:16]}"
-    rows = measure_rows(line_stream(spark, landing, files_per_batch), [ACC, ATT, DES, BAT], limit_ms)
+    rows = spark.readStream.schema(SORTED_SCHEMA).parquet(sorted_path).where(F.col("standing") == ON_TIME)
     closed = close_windows(rows, tables.FLOW_WINDOW_MS, 2 * limit_ms)
     keyed_tables = tables.open_tables(spark, tables_path)
 

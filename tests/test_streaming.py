@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import accel
-from quadtrace.plans import bumps, tables
+from conftest import BASE_MS, accel
+from quadtrace.plans import bumps, ingest, tables, upkeep
 from quadtrace.sources.decode import decode_entries, decode_lines, entries
 from quadtrace.sources.tables import telemetry_lines
 from quadtrace.streaming import jobs
@@ -58,15 +58,45 @@ def test_detector_stream_equals_batch_over_on_time_lines(spark, small_folder, tm
 
 
 def test_complete_flow_stream_equals_batch_over_on_time_lines(spark, small_folder, tmp_path):
-    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
-    parts = _land_in_order(spark, small_folder, landing)
-    _run_twice(parts, landing, lambda: [jobs.start_complete_flow(spark, landing, out, ckpt, files_per_batch=1)])
+    landing, out, ckpt, lines = (str(tmp_path / n) for n in ("landing", "tables", "ckpt", "sorted"))
+    for part in _land_in_order(spark, small_folder, landing):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_line_sorting(spark, landing, lines, f"{ckpt}/sorting", tables.FLOW_KINDS).awaitTermination()
+        jobs.start_complete_flow(spark, lines, out, f"{ckpt}/flow").awaitTermination()
     streamed = tables.open_tables(spark, out)
     ref = str(tmp_path / "batch")
     tables.run_complete_flow(spark, tables.on_time_lines(telemetry_lines(spark, small_folder)), ref)
     batch = tables.open_tables(spark, f"{ref}/tables")
     for name in tables.TABLES:
         assert sorted(streamed[name].read().collect()) == sorted(batch[name].read().collect()), name
+    assert sorted(jobs.sorted_rejects(spark, lines).collect()) == sorted(ingest.rejected_lines(spark, small_folder).collect())
+    expected = ingest.late_line_quarantine(spark, small_folder)
+    assert sorted(jobs.sorted_off_time(spark, lines).select(*expected.columns).collect()) == sorted(expected.collect())
+
+    # Reconciling with the late lines and compacting gives the tables of all lines.
+    tables.reconcile_late_lines(spark, decode_entries(telemetry_lines(spark, small_folder)), streamed)
+    upkeep.compaction_report(spark, streamed)
+    tables.run_complete_flow(spark, telemetry_lines(spark, small_folder), f"{ref}-all")
+    for name, t in tables.open_tables(spark, f"{ref}-all/tables").items():
+        assert sorted(streamed[name].read().collect()) == sorted(t.read().collect()), name
+
+
+def test_text_feeds_give_every_line_once_with_its_drone(spark, tmp_path):
+    """Feeds made up for the test, with all line ends and drone ids that look like numbers."""
+    feeds, entries_path, rejects, ckpt = (str(tmp_path / n) for n in ("feeds", "entries", "rejects", "ckpt"))
+    good = accel(BASE_MS, 1.0, 2.0, 3.0)
+    texts = {"007": f"{good}\n{good}\r\nbad\r{good}\n", "1e5": f"\n{good[:20]}\r\n", "a b/ä": good}
+    for i, (drone, text) in enumerate(texts.items()):
+        df = spark.createDataFrame([(drone, text)], "drone_id string, value string")
+        df.write.mode("append").partitionBy("drone_id").option("lineSep", "\n").text(feeds)
+        if i != 1:
+            for _ in range(2):
+                jobs.start_text_feeds(spark, feeds, entries_path, rejects, ckpt).awaitTermination()
+    got = jobs.read_batches(spark, entries_path)
+    assert sorted(r.drone_id for r in got.collect()) == ["007"] * 3 + ["a b/ä"]
+    assert got.drop("drone_id").distinct().count() == 1
+    aside = sorted((r.drone_id, r.line, r.reason) for r in jobs.read_batches(spark, rejects).collect())
+    assert aside == [("007", "", "blank"), ("007", "bad", "not_json"), ("1e5", "", "blank"), ("1e5", "", "blank"), ("1e5", good[:20], "not_json")]
 
 
 def test_ingest_stream_writes_each_line_once(spark, small_folder, tmp_path):
@@ -83,8 +113,6 @@ def test_ingest_stream_writes_each_line_once(spark, small_folder, tmp_path):
 
 
 def test_quarantine_stream_equals_batch_quarantine(spark, small_folder, tmp_path):
-    from quadtrace.plans import ingest
-
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     rej, late = str(tmp_path / "rejects"), str(tmp_path / "late")
     parts = _land_in_order(spark, small_folder, landing)
