@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadtrace.llm.tables import stored
-from quadtrace.llm.words import BASE, SPACE, _powers, mix, text_slices, word_bounds
+from quadtrace.llm.words import BASE, SPACE, mix, span_hashes, text_slices, word_bounds
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -40,16 +40,6 @@ MAX_DISTANCE = 40.0  # squared; one text in twenty million lies further out if t
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
-CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span."""
-    # A span's sum is the difference of two prefix sums, shifted back to its start.
-    power, inverse = _powers(1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(CODE[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

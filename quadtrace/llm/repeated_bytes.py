@@ -11,9 +11,13 @@ Whole documents would need as many rounds as the longest has bytes.  So texts
 are first cut into overlapping pieces of at most 80 bytes, at the 20-byte
 substring with the smallest hash in each 50-byte window.  Equal windows pick
 equal substrings, so they meet in the same group of pieces and at the same
-distance from that substring.  Groups are sorted independently, each in one
-task, in at most 80 rounds.  Pieces whose substring occurs in a single document
-are left out before any text is sent.
+distance from that substring.
+
+Before any text is sent, pieces are compared by their hashes.  Of equal pieces
+only the one in the smallest document stays; the others are repeated from end
+to end.  What stays is sent if its substring still occurs in several documents.
+So a passage that very many documents share reaches the sort only once.  Groups
+are sorted independently, each in one task, in at most 80 rounds.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadtrace.llm.tables import stored
-from quadtrace.llm.words import mix, text_slices
+from quadtrace.llm.words import mix, span_hashes, text_slices
 
 WINDOW = 50
 ANCHOR = 20  # bytes of the substring that places a piece
@@ -46,10 +50,10 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hash, row, anchor position, windows before the anchor and window count of each piece."""
+    """Anchor hash, hash of the whole, row, anchor position, windows before the anchor and window count of each piece."""
     n = len(data) - WINDOW + 1
     if n < 1:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64))
     hashes = anchor_hashes(data)
     smallest = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)  # leftmost of equal ones
     for width in (1, 2, 4, 8):
@@ -65,7 +69,8 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     count = np.diff(np.append(first, len(start)))
     start, anchor = start[first], anchor[first]
     row = np.searchsorted(offsets, start, "right") - 1
-    return hashes[anchor], row, anchor - offsets[row], anchor - start, count
+    whole = span_hashes(data, start, start + count + WINDOW - 1)
+    return hashes[anchor], whole, row, anchor - offsets[row], anchor - start, count
 
 
 def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -89,17 +94,24 @@ def joined(table: pa.Table, column: str, kind: type, width: int = 1) -> np.ndarr
 
 
 def shared_places(table: pa.Table) -> pa.Table:
-    """Of one bucket, the pieces whose anchor occurs in more than one document.
+    """Of one bucket, the pieces that occur in an earlier document as they are (inverted places), and those
+    left whose anchor occurs in more than one document.
 
-    Half of each hash is compared; a chance match only keeps a piece that is not needed.
+    Half of each anchor hash is compared; a chance match only keeps a piece that is not needed.
     """
-    hashes, docs, places = (joined(table, c, t)[:, 0] for c, t in (("hashes", np.uint32), ("docs", np.int64), ("places", np.int64)))
-    order = np.argsort(hashes)
-    first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
-    docs, places = docs[order], places[order]
+    kinds = (("hashes", np.uint32), ("wholes", np.uint64), ("docs", np.int64), ("places", np.int64))
+    hashes, wholes, docs, places = (joined(table, c, t)[:, 0] for c, t in kinds)
+    order = np.lexsort((docs, wholes, hashes))
+    hashes, wholes, docs, places = (x[order] for x in (hashes, wholes, docs, places))
+    new = np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(wholes) != 0)])
+    earliest = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+    copy = docs > earliest
+    copies = pa.table({"doc": docs[copy], "place": ~places[copy]})
+    hashes, docs, places = hashes[~copy], docs[~copy], places[~copy]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(hashes) != 0]))
     shared = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
     keep = np.repeat(shared, np.diff(np.append(first, len(docs))))
-    return pa.table({"doc": docs[keep], "place": places[keep]})
+    return pa.concat_tables([copies, pa.table({"doc": docs[keep], "place": places[keep]})])
 
 
 def repeated_spans(table: pa.Table) -> pa.Table:
@@ -143,10 +155,10 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, data, offsets in text_slices(batch.column(1)):
-                hashes, row, anchor, before, count = pieces(data, offsets)
+                hashes, wholes, row, anchor, before, count = pieces(data, offsets)
                 if len(hashes):
-                    rows = by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32), ids[first + row], anchor << 16 | before << 8 | count)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "hashes", "docs", "places"])
+                    rows = by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32), wholes, ids[first + row], anchor << 16 | before << 8 | count)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "hashes", "wholes", "docs", "places"])
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,13 +180,18 @@ def repeated_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     rows = by_bucket(bucket.astype(np.int64), ids[first + of], place, text)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["bucket", "docs", "places", "text"])
 
-    placed = docs.mapInArrow(place_pieces, "bucket long, hashes binary, docs binary, places binary")
+    placed = docs.mapInArrow(place_pieces, "bucket long, hashes binary, wholes binary, docs binary, places binary")
     shared = placed.groupBy("bucket").applyInArrow(shared_places, "doc long, place long")
     shared = stored(shared.groupBy("doc").agg(F.collect_list("place").alias("places")), "shared_places")
-    cut = docs.join(shared, "doc").select("doc", "text", "places")
+    open_places = shared.select("doc", F.filter("places", lambda p: p >= 0).alias("places")).where(F.size("places") > 0)
+    cut = docs.join(open_places, "doc").select("doc", "text", "places")
     cut = cut.mapInArrow(cut_pieces, "bucket long, docs binary, places binary, text binary")
     spans = cut.groupBy("bucket").applyInArrow(repeated_spans, "doc long, start long, end long")
-    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    found = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    start = "shiftright(~p, 16) - (shiftright(~p, 8) & 255)"
+    whole = F.expr(f"transform(filter(places, p -> p < 0), p -> struct({start} AS start, {start} + (~p & 255) + {WINDOW - 1} AS end))")
+    both = found.unionByName(shared.select("doc", whole.alias("ranges")).where(F.size("ranges") > 0))
+    return both.groupBy("doc").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
 def anchor_hashes_at(text: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 
+EXACT_CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values (the finaliser of splitmix64)."""
@@ -80,6 +82,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span."""
+    # A span's sum is the difference of two prefix sums, shifted back to its start.
+    power, inverse = _powers(1 << int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(EXACT_CODE[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each row the sorted distinct hashes of its ``width``-word shingles.
 
