@@ -75,26 +75,40 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def telling_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Sorted hashes of the words that enough texts hold, and toxic ones more often than others.
+
+    Words are counted slice by slice, so memory grows with the vocabulary and not with the texts.
+    """
+    words, seen, toxic = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    n = 0
+    for hashes, number, rows, _, _, k in sentences(texts):
+        if len(hashes):
+            distinct, word = np.unique(hashes, return_inverse=True)
+            in_text = np.unique(rows[number] * len(distinct) + word)
+            word, row = in_text % len(distinct), in_text // len(distinct) + n
+            counts = np.bincount(word, minlength=len(distinct)), np.bincount(word, labels[row], len(distinct))
+            words, where = np.unique(np.concatenate([words, distinct]), return_inverse=True)
+            seen, toxic = (np.bincount(where, np.concatenate(x), len(words)) for x in ((seen, counts[0]), (toxic, counts[1])))
+        n += k
+    return words[(seen >= MIN_TEXTS) & (toxic >= 3 * labels.mean() * seen)] if len(words) else words
+
+
 def fit(texts: pa.Array, labels: np.ndarray) -> SentenceModel:
     """Fits word weights to document labels by gradient descent on the noisy-or."""
-    hashes, number, rows, n, n_sentences = [], [], [], 0, 0
+    vocabulary = telling_words(texts, labels)
+    word, number, rows, n, n_sentences = [], [], [], 0, 0
     for h, s, r, _, _, k in sentences(texts):
-        hashes.append(h)
-        number.append(s + n_sentences)
-        rows.append(r + n)
+        at = np.minimum(np.searchsorted(vocabulary, h), max(len(vocabulary) - 1, 0))
+        known = np.flatnonzero(vocabulary[at] == h) if len(vocabulary) else np.zeros(0, np.int64)
+        word.append(at[known].astype(np.int32))
+        number.append((s[known] + n_sentences).astype(np.int32))
+        rows.append((r + n).astype(np.int32))
         n, n_sentences = n + k, n_sentences + len(r)
     if not n_sentences:
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -20.0)
-    hashes, number, rows = (np.concatenate(x) for x in (hashes, number, rows))
-    vocabulary, word = np.unique(hashes, return_inverse=True)
-    in_text = np.unique(rows[number] * len(vocabulary) + word)
-    seen = np.bincount(in_text % len(vocabulary), minlength=len(vocabulary))
-    toxic = np.bincount(in_text % len(vocabulary), labels[in_text // len(vocabulary)], len(vocabulary))
-    rate = labels.mean()
-    common = (seen >= MIN_TEXTS) & (toxic >= 3 * rate * seen)
-    keep = common[word]
-    word, number = (np.cumsum(common) - 1)[word[keep]], number[keep]
-    weights, bias = np.zeros(common.sum()), -6.0
+    word, number, rows = (np.concatenate(x) for x in (word, number, rows))
+    weights, bias = np.zeros(len(vocabulary)), -6.0
     squares = np.ones(len(weights) + 1)
     for _ in range(STEPS):
         score = sigmoid(bias + np.bincount(number, weights[word], n_sentences))
@@ -105,7 +119,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> SentenceModel:
         pace = 1.0 / np.sqrt(squares)
         weights, bias = weights - pace[:-1] * gradient[:-1], bias - pace[-1] * gradient[-1]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - pace[:-1] * WEIGHT_COST, 0)
-    return SentenceModel(vocabulary[common], weights, float(bias))
+    return SentenceModel(vocabulary, weights, float(bias))
 
 
 def trained(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
