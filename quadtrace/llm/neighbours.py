@@ -79,7 +79,10 @@ def first_neighbours(nodes: DataFrame, dimension: int, seed: int) -> DataFrame:
                     yield edge_batch(np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(score, near, 1).ravel())
 
     placed = nodes.select("id", "vector").mapInArrow(project, "id long, vector array<float>, cell long, along double")
-    placed = placed.repartitionByRange("cell", "along").sortWithinPartitions("cell", "along").select("id", "vector")
+    # Few vectors spread over many partitions would not meet; together they make one block.
+    few = nodes.limit(BLOCK + 1).count() <= BLOCK
+    placed = placed.coalesce(1) if few else placed.repartitionByRange("cell", "along")
+    placed = placed.sortWithinPartitions("cell", "along").select("id", "vector")
     return placed.mapInArrow(compare, "id long, node long, score double")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 READ_BYTES = 1 << 20
 
 
+CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+EXACT_URI = "X-Exact-Target-URI"  # base64 of an address that a header line cannot hold
+
+
 def open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path behind a local path or a URI as Spark writes it."""
     if path.startswith("file:/") and not path.startswith("file://"):
@@ -47,11 +52,13 @@ def record(page: str, url: str, date: str, payload: bytes, digest: str, refers_t
         "WARC/1.1",
         f"WARC-Type: {'revisit' if refers_to else 'response'}",
         f"WARC-Record-ID: <urn:page:{page}>",
-        f"WARC-Target-URI: {url}",
+        f"WARC-Target-URI: {CONTROL.sub(lambda c: f'%{ord(c[0]):02X}', url)}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
     ]
+    if CONTROL.search(url):  # such characters would end the header line
+        head.append(f"{EXACT_URI}: {base64.b64encode(url.encode()).decode()}")
     if refers_to:
         head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
     else:
@@ -89,7 +96,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     refers_to = F.when(F.col("original") != F.col("id"), F.col("original").cast("string")).alias("refers_to")
     rows = rows.select("page", "url", "payload", refers_to)
 
-    sample = rows.orderBy(F.xxhash64("page"), "page").limit(SAMPLE_RECORDS).select("page", "url", F.substring("payload", 1, SAMPLE_CHARS).alias("payload"))
+    # Ids are chosen first, so only the payloads of the chosen ones travel.
+    chosen = stored(pages.select(F.col(id_col).cast("string").alias("page")).orderBy(F.xxhash64("page"), "page").limit(SAMPLE_RECORDS).distinct(), "sample_pages")
+    sample = rows.join(F.broadcast(chosen), "page").select("page", "url", F.substring("payload", 1, SAMPLE_CHARS).alias("payload")).limit(SAMPLE_RECORDS)
     records = [record(r.page, r.url, date, r.payload.encode(), "", None) for r in sample.collect()]
     dictionary = build_dictionary(records)
 
@@ -163,7 +172,8 @@ def read_archives(files: DataFrame, id_type: str = "bigint") -> DataFrame:
                     if not revisit and (len(payload) != size or payload_digest(payload) != digest):
                         raise ValueError(f"{fields['WARC-Record-ID']} in {path} does not match its digest")
                     page, refers = (fields[k][len("<urn:page:") : -1] if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To"))
-                    rows.append((None if page == "None" else page, fields["WARC-Target-URI"], size, digest, fields["WARC-Type"], refers, None if revisit else payload))
+                    url = base64.b64decode(fields[EXACT_URI]).decode() if EXACT_URI in fields else fields["WARC-Target-URI"]
+                    rows.append((None if page == "None" else page, url, size, digest, fields["WARC-Type"], refers, None if revisit else payload))
                     held += len(block)
                     if held >= READ_BYTES * 8:
                         yield batch_of(rows)

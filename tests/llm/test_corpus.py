@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadtrace.llm import (
+    components,
     jobs, language, line_runs, near_duplicates, neighbours, repeated_bytes, shards, source_mix, template_leaks, toxicity, warc,
 )
 
@@ -301,3 +302,51 @@ def test_pipeline_keeps_clean_documents_once(spark, small_folder):
     ids = [r.doc_id for r in out.select("doc_id").collect()]
     assert out.columns == [*documents.columns, "shard", "slot"] and 0.7 * documents.count() < len(ids) == len(set(ids))
     assert os.path.isdir(small_folder)
+
+
+def test_a_chain_of_two_hundred_revisions_is_one_component(spark):
+    links = spark.range(1, 200).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
+    islands = spark.createDataFrame([(900, 1000), (1000, 901), (7, 7)], "a long, b long")
+    got = {r.node: r.component for r in components.connected_components(links.union(islands)).collect()}
+    assert got == {**{i: 1 for i in range(1, 201)}, 900: 900, 901: 900, 1000: 900}
+
+
+def test_components_equal_a_search_over_random_links(spark):
+    rng = random.Random(8)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    near = {}
+    for a, b in links:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    expected = {}
+    for node in sorted(near):
+        todo = [node] if node not in expected else []
+        while todo:
+            x = todo.pop()
+            if x not in expected:
+                expected[x] = node
+                todo += near[x]
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.component for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_few_vectors_all_find_each_other(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        for n in (1, 2, 6):
+            rows = [(i, [float(i + 1), 1.0, float(-i)]) for i in range(n)]
+            found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+            assert len(found) == min(n - 1, 5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_addresses_with_line_breaks_survive_archiving(spark, tmp_path):
+    """Addresses made up for the test; a header line can hold neither of the first two."""
+    urls = ["http://a/\r\nWARC-Type: x", "http://b/\n\r\n\r\nc", "http://c/%0A?d: e", "", None]
+    pages = spark.createDataFrame([(i, u, "<p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.page_id: r.url for r in warc.archived(pages, "2026-05-04T00:00:00Z", str(tmp_path)).collect()}
+    assert got == {i: u or "" for i, u in enumerate(urls)}
