@@ -4,18 +4,22 @@
 
 Keyed results are upserted into a keyed table at the output path (re-running
 overwrites equal keys); other results are written as a new table, the
-document export as one JSON document per line, and event jobs also print
-their event lines.  Jobs that manage their own tables (the complete flow and
-reconciliation) write under the output path.
+document export as one JSON document per line.  Event jobs also print their
+event lines and set aside the invalid lines, with the reason, in a new table
+under ``<output>-rejected``.  Jobs that manage their own tables (the complete
+flow, reconciliation, recordings and compaction) write under the output path;
+``refresh_entries`` keeps the folder's store of decoded lines current.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quadtrace.plans import bumps, ingest, recordings, series, tables
+from quadtrace.plans import bumps, flights, ingest, recordings, series, tables, upkeep
+from quadtrace.plans.common import entry_store
 from quadtrace.session import build_session
 from quadtrace.sinks import files
 
@@ -71,13 +75,29 @@ JOBS = {
     "scan_flight_recordings": (recordings.scan_flight_recordings, None),
     "recorded_flight_bumps": (recordings.recorded_flight_bumps, DRONE_TS),
     "backfill_from_recordings": (recordings.backfill_from_recordings, None),
+    "bump_context": (flights.bump_context, DRONE_TS),
+    "flight_report": (flights.flight_report, ["drone_id", "start_ms"]),
+    "alarm_episodes": (flights.alarm_episodes, ["drone_id", "subsystem", "start_ms"]),
     "recording_reconciliation": (recordings.recording_reconciliation, ["recording_id"]),
 }
 
-SELF_WRITING = {"complete_flow": tables.complete_flow, "late_data_reconcile": tables.late_data_reconcile}
+def compact_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Compacts the six keyed tables below ``out``, where the complete flow wrote them."""
+    return upkeep.compaction_report(spark, tables.open_tables(spark, f"{out}/tables"))
+
+
+SELF_WRITING = {
+    "complete_flow": tables.complete_flow,
+    "late_data_reconcile": tables.late_data_reconcile,
+    "recording_backfill_flow": upkeep.recording_backfill_flow,
+    "compact_tables": compact_tables,
+}
 
 
 def run(spark: SparkSession, job: str, folder: str, out: str) -> None:
+    if job == "refresh_entries":
+        print(f"{entry_store(spark, folder).refresh()} new files decoded")
+        return
     if job in SELF_WRITING:
         SELF_WRITING[job](spark, folder, out).show(truncate=False)
         return
@@ -94,15 +114,16 @@ def run(spark: SparkSession, job: str, folder: str, out: str) -> None:
     else:
         files.upsert_keyed(result, out, key)
     if job.endswith("_events"):
+        files.write_new_table(ingest.rejected_lines(spark, folder), f"{out.rstrip('/')}-rejected/run-{uuid.uuid4().hex}")
         written = files.keyed_table_for(result, out, key).read()
         bumps.print_events(written.orderBy("drone_id", "ts_ms"))
 
 
 def main() -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=sorted([*JOBS, *SELF_WRITING]))
+    p.add_argument("job", choices=sorted([*JOBS, *SELF_WRITING, "refresh_entries"]))
     p.add_argument("folder", help="folder with the input tables (<name>.parquet)")
-    p.add_argument("out", help="output path")
+    p.add_argument("out", nargs="?", default="", help="output path (refresh_entries needs none)")
     p.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     a = p.parse_args()
     spark = build_session(a.master) if a.master else SparkSession.builder.getOrCreate()

@@ -8,6 +8,7 @@ import bruteforce as bf
 from conftest import BASE_MS, accel, field, lines_df, message
 from quadtrace.plans import bumps, ingest, series, tables
 from quadtrace.sources.decode import decode_entries
+from quadtrace.sources.tables import flight_recordings
 
 
 @pytest.fixture(scope="module")
@@ -471,3 +472,44 @@ def test_two_frame_alignment_agrees_with_the_one_pass_job(spark, small_folder):
     assert a == b
     pairs = align.desired_vs_actual(extract.desired_attitude(e), extract.attitude(e), 250)
     assert sorted(pairs.collect()) == sorted(series.desired_actual_attitude_table(spark, small_folder).collect())
+
+
+def test_commands_and_summaries_match_brute_force(spark, odd_folder, odd_entries):
+    ents, _ = odd_entries
+    got = {(r.drone_id, r.ts_ms): (r.roll_cmd, r.pitch_cmd, r.yaw_cmd) for r in series.command_fraction_attitude(spark, odd_folder).collect()}
+    expected = bf.attitude(ents)
+    assert got.keys() == expected.keys()
+    for k, angles in expected.items():
+        assert all(math.isclose(c, a * -2 / 180, rel_tol=1e-12, abs_tol=1e-15) for c, a in zip(got[k], angles))
+    per = defaultdict(list)
+    for (d, ts), z in bf.normalized(ents).items():
+        per[d].append((ts, z))
+    rows = {r.drone_id: r for r in bumps.bump_summary_per_drone(spark, odd_folder).collect()}
+    assert rows.keys() == per.keys()
+    for d, hits in per.items():
+        ts, z = max(hits, key=lambda h: (abs(h[1]), -h[0]))
+        r = rows[d]
+        assert (r.bumps, r.strongest_ts_ms, r.first_ts_ms, r.last_ts_ms) == (len(hits), ts, min(hits)[0], max(hits)[0])
+        assert math.isclose(r.strongest_axis_accel, z, rel_tol=1e-9)
+
+
+def test_recordings_match_brute_force(spark, odd_folder, odd_entries):
+    from quadtrace.plans import recordings
+
+    ents, _ = odd_entries
+    live = {(d, m) for d, _, m in ents}
+    t = pq.read_table(f"{odd_folder}/flight_recordings.parquet").to_pandas()
+    recorded = []
+    for r in t[t.layout == "jsonl"].itertuples():
+        recorded += [(r.recording_id, *e) for e in bf.entries((r.drone_id, r.uploaded_at, line) for line in r.body.split("\n"))]
+    per = defaultdict(set)
+    for i, d, _, m in recorded:
+        per[i].add((d, m))
+    rows = {r.recording_id: r for r in recordings.recording_reconciliation(spark, odd_folder).collect()}
+    assert rows.keys() == set(t.recording_id.tolist())
+    for i in t[t.layout == "jsonl"].recording_id:
+        both = per[i] & live
+        assert (rows[i].recorded, rows[i].also_live, rows[i].only_recorded) == (len(per[i]), len(both), len(per[i]) - len(both))
+    plain = flight_recordings(spark, odd_folder).where("layout = 'jsonl'")
+    found = bumps.normalized(recordings.recorded_entries(plain)).collect()
+    _same(_keyed(found, "axis_accel"), bf.normalized([e[1:] for e in recorded]))
