@@ -16,7 +16,7 @@ rules that out: let x share s shingles with the hub without being linked to
 it.  A text y linked to x shares at least 3/7 (|x| + |y|) shingles with x, and
 all but s of them are missing from the hub.  So edited copies of one text only
 meet where they share enough edits; as in a prefix filter, x looks for partners
-at its rarest ones.
+at its rarest ones, and a partner must leave room for the other edits they share.
 """
 
 from __future__ import annotations
@@ -184,7 +184,9 @@ def unlinked_pairs(members: DataFrame, near_hub: DataFrame, groups: DataFrame) -
     edits = edits.withColumn("place", F.row_number().over(own.orderBy("holders", "shingle"))).withColumn("edits", F.count("*").over(own))
     edits = stored(edits, "shared_edits")
     rare = edits.where("component != main and place <= edits - needed + 1")
-    edited = rare.alias("x").join(edits.alias("y"), ["hub", "shingle"]).where(different).where(may_be_similar("x.", "y."))
+    # Both lists are in the same order, so the first shared edit has all the others behind it on either side.
+    enough_left = "7 * (1 + least(x.edits - x.place, y.edits - y.place)) >= 3 * (x.n_shingles + y.n_shingles) - 7 * least(x.shared, y.shared)"
+    edited = rare.alias("x").join(edits.alias("y"), ["hub", "shingle"]).where(different).where(enough_left).where(may_be_similar("x.", "y."))
 
     pair = [F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")]
     return apart.select(*pair).union(edited.select(*pair)).distinct()
