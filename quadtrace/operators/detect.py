@@ -25,7 +25,7 @@ def naive_bumps(samples: DataFrame, value: str = "z", low: float = -5.0, high: f
     return samples.where(F.col(value).between(F.lit(low), F.lit(high)))
 
 
-def _is_outlier(v: F.Column, n: F.Column, m: F.Column, s: F.Column, threshold: float, n_stdev: float) -> F.Column:
+def is_outlier(v: F.Column, n: F.Column, m: F.Column, s: F.Column, threshold: float, n_stdev: float) -> F.Column:
     return (n > 1) & (F.abs(v - m) >= F.greatest(F.abs(m) * F.lit(threshold), s * F.lit(n_stdev)))
 
 
@@ -53,7 +53,7 @@ def outlier_bumps(
     if scope == DRONE:
         w = Window.partitionBy("drone_id", "window_start_ms")
         flagged = df.withColumn(
-            "_bump", _is_outlier(v, F.count(v).over(w), F.avg(v).over(w), F.stddev_samp(v).over(w), threshold, n_stdev)
+            "_bump", is_outlier(v, F.count(v).over(w), F.avg(v).over(w), F.stddev_samp(v).over(w), threshold, n_stdev)
         )
         return flagged.where("_bump").drop("_bump")
     if scope == FLEET:
@@ -61,7 +61,7 @@ def outlier_bumps(
             F.count(v).alias("_n"), F.avg(v).alias("_m"), F.stddev_samp(v).alias("_s")
         )
         j = df.join(stats, "window_start_ms")
-        return j.where(_is_outlier(v, F.col("_n"), F.col("_m"), F.col("_s"), threshold, n_stdev)).drop("_n", "_m", "_s")
+        return j.where(is_outlier(v, F.col("_n"), F.col("_m"), F.col("_s"), threshold, n_stdev)).drop("_n", "_m", "_s")
     raise ValueError(f"scope must be '{DRONE}' or '{FLEET}'")
 
 

@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadtrace.plans import bumps, flights, ingest, recordings, series, tables, upkeep
+from quadtrace.plans import bumps, flights, ingest, recordings, reviews, series, tables, upkeep
 from quadtrace.plans.common import entry_store
 from quadtrace.session import build_session
 from quadtrace.sinks import files
@@ -78,6 +78,11 @@ JOBS = {
     "bump_context": (flights.bump_context, DRONE_TS),
     "flight_report": (flights.flight_report, ["drone_id", "start_ms"]),
     "alarm_episodes": (flights.alarm_episodes, ["drone_id", "subsystem", "start_ms"]),
+    "fleet_bump_timeline": (reviews.fleet_bump_timeline, ["bucket_start_ms"]),
+    "detector_comparison": (reviews.detector_comparison, ["drone_id", "bucket_start_ms"]),
+    "detector_tuning": (reviews.detector_tuning, ["window_ms", "threshold", "n_stdev"]),
+    "outage_recovery": (reviews.outage_recovery, ["drone_id", "start_ms"]),
+    "signal_rollup": (reviews.signal_rollup, reviews.SIGNAL_KEY),
     "recording_reconciliation": (recordings.recording_reconciliation, ["recording_id"]),
 }
 
