@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import BASE_MS, accel
+from conftest import BASE_MS, accel, lines_df
 from quadtrace.plans import bumps, ingest, tables, upkeep
 from quadtrace.sources.decode import decode_entries, decode_lines, entries
 from quadtrace.sources.tables import telemetry_lines
@@ -123,3 +123,31 @@ def test_quarantine_stream_equals_batch_quarantine(spark, small_folder, tmp_path
     got_late = jobs.read_batches(spark, late).where(F.col("drone_id") != "uav-flush")
     exp_late = ingest.late_line_quarantine(spark, small_folder)
     assert sorted(got_late.collect()) == sorted(exp_late.select(*got_late.columns).collect())
+
+
+@pytest.fixture
+def kept_frames(monkeypatch, spark):
+    """The columns of every DataFrame that a job keeps in memory."""
+    kept, frame = [], type(spark.range(0))
+
+    def persist(self, *args, keep=frame.persist):
+        kept.append(self.columns)
+        return keep(self, *args)
+
+    monkeypatch.setattr(frame, "persist", persist)
+    return kept
+
+
+def _made_up_lines(spark):
+    """Lines made up for the test: two valid ones, of which one is late, and two broken ones."""
+    good, late = accel(BASE_MS, 1.0, 2.0, 3.0), accel(BASE_MS - 60_000, 1.0, 2.0, 3.0)
+    return lines_df(spark, [("a", BASE_MS, good), ("a", BASE_MS, late), ("b", BASE_MS, good[:30]), ("b", BASE_MS, " ")])
+
+
+def test_ingest_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
+    landing, ent, rej, ckpt = (str(tmp_path / n) for n in ("landing", "entries", "rejects", "ckpt"))
+    _made_up_lines(spark).write.parquet(landing)
+    jobs.start_entries_ingest(spark, landing, ent, rej, ckpt).awaitTermination()
+    assert jobs.read_batches(spark, ent).count() == 2
+    assert sorted(r.reason for r in jobs.read_batches(spark, rej).collect()) == ["blank", "not_json"]
+    assert kept_frames == []
