@@ -151,3 +151,12 @@ def test_ingest_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
     assert jobs.read_batches(spark, ent).count() == 2
     assert sorted(r.reason for r in jobs.read_batches(spark, rej).collect()) == ["blank", "not_json"]
     assert kept_frames == []
+
+
+def test_text_feeds_keep_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
+    feeds, ent, rej, ckpt = (str(tmp_path / n) for n in ("feeds", "entries", "rejects", "ckpt"))
+    _made_up_lines(spark).select("drone_id", F.col("line").alias("value")).write.partitionBy("drone_id").text(feeds)
+    jobs.start_text_feeds(spark, feeds, ent, rej, ckpt).awaitTermination()
+    assert [r.drone_id for r in jobs.read_batches(spark, ent).collect()] == ["a", "a"]
+    assert sorted(r.reason for r in jobs.read_batches(spark, rej).collect()) == ["blank", "not_json"]
+    assert kept_frames == []
