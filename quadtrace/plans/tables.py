@@ -241,16 +241,13 @@ def decode_and_stage(spark: SparkSession, lines: DataFrame, folder: str) -> Data
     Each run stages into its own sub-folder, so nothing earlier is replaced.
     Writing the decoded entries cuts the lineage: the six tables read the
     stored entries (filtered on the message type at the scan) instead of
-    parsing the lines again.
+    parsing the lines again.  No decoded line is kept in memory: a cheap second
+    pass finds the invalid ones.
     """
     run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
     entries_path, rejects_path = f"{run}/entries", f"{run}/rejected_lines"
-    decoded = decode.decode_lines(lines).persist()
-    try:
-        decode.entries(decoded).write.mode("errorifexists").parquet(entries_path)
-        decode.rejects(decoded).write.mode("errorifexists").parquet(rejects_path)
-    finally:
-        decoded.unpersist()
+    decode.decode_entries(lines).write.mode("errorifexists").parquet(entries_path)
+    decode.invalid_lines(lines).write.mode("errorifexists").parquet(rejects_path)
     return spark.read.parquet(entries_path).where(F.col("name").isin(FLOW_TYPES))
 
 

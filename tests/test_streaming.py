@@ -160,3 +160,11 @@ def test_text_feeds_keep_no_decoded_lines_in_memory(spark, tmp_path, kept_frames
     assert [r.drone_id for r in jobs.read_batches(spark, ent).collect()] == ["a", "a"]
     assert sorted(r.reason for r in jobs.read_batches(spark, rej).collect()) == ["blank", "not_json"]
     assert kept_frames == []
+
+
+def test_staging_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
+    staged = tables.decode_and_stage(spark, _made_up_lines(spark), str(tmp_path))
+    assert staged.count() == 2
+    (run,) = tmp_path.iterdir()
+    assert sorted(r.reason for r in spark.read.parquet(f"{run}/rejected_lines").collect()) == ["blank", "not_json"]
+    assert kept_frames == []
