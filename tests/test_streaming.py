@@ -162,6 +162,15 @@ def test_text_feeds_keep_no_decoded_lines_in_memory(spark, tmp_path, kept_frames
     assert kept_frames == []
 
 
+def test_quarantine_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
+    landing, late, rej, ckpt = (str(tmp_path / n) for n in ("landing", "late", "rejects", "ckpt"))
+    _made_up_lines(spark).write.parquet(landing)
+    jobs.start_quarantine(spark, landing, rej, late, ckpt).awaitTermination()
+    assert [(r.ts_ms, r.kind) for r in jobs.read_batches(spark, late).collect()] == [(BASE_MS - 60_000, "late")]
+    assert sorted(r.reason for r in jobs.read_batches(spark, rej).collect()) == ["blank", "not_json"]
+    assert kept_frames == []
+
+
 def test_staging_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
     staged = tables.decode_and_stage(spark, _made_up_lines(spark), str(tmp_path))
     assert staged.count() == 2
