@@ -31,6 +31,7 @@ HEADROOM = 4  # the first growth aims at so many times the wanted phrases, the n
 DROP_PERCENT = 50  # a phrase is dropped if a longer one around it is at least so frequent
 SCALE = 1_000_000
 TABLE_BITS = 27  # the bit tables take 16 MB each
+SLICE_BYTES = 1 << 19  # words are hashed in arrays of some 60 bytes for each byte of a slice
 
 BREAK = np.zeros(256, bool)
 BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -50,7 +51,7 @@ class Text:
 
 
 def _texts(batch: pa.RecordBatch, codes: np.ndarray) -> Iterator[Text]:
-    for first, data, offsets in text_slices(batch.column(1)):
+    for first, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
         starts, ends = word_bounds(data, offsets, APART)
         if not len(starts):
             continue

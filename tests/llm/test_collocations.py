@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,10 @@ def test_empty_and_null_texts_and_clashing_columns(spark):
     assert collocations.collocations(docs.limit(0)).isEmpty()
     got = collocations.collocations(docs.withColumns({"w1": F.lit(1), "key": F.lit(2), "n": F.lit("x")})).collect()
     assert sorted(map(tuple, got)) == by_hand([(r.text, r.lang) for r in docs.collect()], 2000)
+
+
+def test_words_are_hashed_in_small_slices():
+    texts = pa.array(["a b c " * 10_000] * 40)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 40), texts], names=["lang", "text"])
+    sizes = [len(t.data) for t in collocations._texts(batch, np.zeros(40, int))]
+    assert sum(sizes) == 40 * 60_000 and max(sizes) <= 1 << 19
