@@ -310,11 +310,12 @@ def recompute_windows(tables: dict[str, KeyedTable], entries: DataFrame, touched
     """Brings some 2 s windows (drone_id, window_start_ms) up to the result over all their entries.
 
     Rows of other windows stay as they were, and peaks that no longer hold are
-    removed.  Idempotent: a re-run rewrites the same rows.
+    removed.  Idempotent: a re-run rewrites the same rows.  Only the few
+    measures of each entry are shuffled to find those windows, not its fields.
     """
-    windowed = entries.withColumn("window_start_ms", window_start(F.col("ts_ms"), FLOW_WINDOW_MS))
-    scoped = windowed.join(touched, ["drone_id", "window_start_ms"], "left_semi").drop("window_start_ms")
-    upsert_keyed(tables, scoped, max(t.next_batch_id() for t in tables.values()), replaced_windows=touched)
+    rows = measures.measure_rows(entries, FLOW_KINDS).withColumn("window_start_ms", window_start(F.col("ts_ms"), FLOW_WINDOW_MS))
+    scoped = rows.join(touched, ["drone_id", "window_start_ms"], "left_semi").drop("window_start_ms")
+    upsert_measure_rows(tables, scoped, max(t.next_batch_id() for t in tables.values()), replaced_windows=touched)
 
 
 def reconcile_late_lines(spark: SparkSession, entries: DataFrame, tables: dict[str, KeyedTable], limit_ms: int = 2000) -> None:

@@ -117,3 +117,14 @@ def test_a_refresh_that_stops_early_leaves_nothing(spark, feed, monkeypatch):
     assert not store.exists()
     assert store.refresh() == 2
     assert store.entries().count() == decode.decode_entries(spark.read.parquet(path)).count()
+
+
+def test_windows_are_picked_from_measures_not_whole_entries(spark, small_folder, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tables, "upsert_measure_rows", lambda flow, rows, *a, **k: seen.append(rows))
+    entries = decode.decode_entries(telemetry_lines(spark, small_folder))
+    entries.write.parquet(str(tmp_path / "entries"))
+    stored = spark.read.parquet(str(tmp_path / "entries"))
+    tables.recompute_windows(tables.open_tables(spark, str(tmp_path / "tables")), stored, tables.off_time_windows(stored))
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join LeftSemi") < plan.index("Generate inline")  # what stands lower runs first
