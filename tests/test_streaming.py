@@ -177,3 +177,13 @@ def test_staging_keeps_no_decoded_lines_in_memory(spark, tmp_path, kept_frames):
     (run,) = tmp_path.iterdir()
     assert sorted(r.reason for r in spark.read.parquet(f"{run}/rejected_lines").collect()) == ["blank", "not_json"]
     assert kept_frames == []
+
+
+def test_open_windows_are_kept_on_disk(spark, tmp_path):
+    landing, events, ckpt = (str(tmp_path / n) for n in ("landing", "events", "ckpt"))
+    _made_up_lines(spark).write.parquet(landing)
+    query = jobs.start_detector(spark, landing, "naive", events, ckpt)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0]["stateOperators"]
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert all(spark.conf.get(key, None) is None for key in jobs.STATE_STORE)
