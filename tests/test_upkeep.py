@@ -128,3 +128,23 @@ def test_windows_are_picked_from_measures_not_whole_entries(spark, small_folder,
     tables.recompute_windows(tables.open_tables(spark, str(tmp_path / "tables")), stored, tables.off_time_windows(stored))
     plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.index("Join LeftSemi") < plan.index("Generate inline")  # what stands lower runs first
+
+
+def test_few_recordings_are_read_at_a_time(spark, tmp_path, monkeypatch):
+    batches, write = [], upkeep.write_new_table
+
+    def watched(df, path):
+        batches.append(int(spark.conf.get(upkeep.READER_BATCH)))
+        write(df, path)
+
+    monkeypatch.setattr(upkeep, "write_new_table", watched)
+    before = spark.conf.get(upkeep.READER_BATCH)
+    # A recording made up for the test: one message and one broken line.
+    body = accel(BASE_MS, 1.0, 2.0, 3.0) + "\n{"
+    schema = "recording_id bigint, drone_id string, layout string, body string"
+    recordings = spark.createDataFrame([(1, "d", "jsonl", body)], schema).withColumn("uploaded_at", F.timestamp_millis(F.lit(BASE_MS)))
+    upkeep.add_recordings(spark, tables.open_tables(spark, str(tmp_path / "tables")), recorded_entries(recordings), recordings, str(tmp_path / "staging"))
+    assert len(batches) == 2 and max(batches) <= 16
+    assert spark.conf.get(upkeep.READER_BATCH) == before
+    assert spark.read.parquet(str(tmp_path / "staging/recorded_entries")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "staging/recording_rejects")).count() == 1
